@@ -5,7 +5,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from widescore.sources.tables import SCHEMAS
 
@@ -41,11 +40,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, absolute: float = 1e-
             np.testing.assert_array_equal(*values, err_msg=name)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, absolute: float = 1e-12) -> None:
-    """A Spark result holds exactly the rows that the SQL gives."""
-    assert_same_rows(result.toArrow(), run_sql(sql, data_dir), absolute)
-
-
 def _describe(field: pa.Field) -> tuple[str, str]:
     if pa.types.is_list(field.type):
         return field.name, f"list of {field.type.value_type}"

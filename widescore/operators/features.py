@@ -14,7 +14,7 @@ from widescore.operators.distributions import EDGE_MARGIN, histogram
 from widescore.operators.lookup import ValueLookup
 from widescore.operators.profile import moments
 from widescore.operators.reshape import pack, to_cells, unpack
-from widescore.runtime import broadcast_if_small
+from widescore.runtime import broadcast_if_small, spread
 
 
 def fill_missing(table: DataFrame, features: Sequence[str], value: float = 0.0) -> DataFrame:
@@ -133,8 +133,8 @@ class DensityEncoding:
             found = density[np.arange(len(density)), np.fmin(position, bins - 1).astype(np.intp)]
             return np.where(np.isnan(rows), np.nan, found)
 
-        self._features = features
-        self._attached = table.withColumn("_density", numpy_column(look_up, "array<double>", vector_of(features)))
+        densities = numpy_column(look_up, "array<double>", vector_of(features))
+        self._features, self._attached = features, spread(table).withColumn("_density", densities)
 
     def wide(self) -> DataFrame:
         """The table with one added density column per feature."""

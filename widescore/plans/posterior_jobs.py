@@ -16,7 +16,7 @@ from widescore.operators.ordering import every_nth
 from widescore.operators.reshape import stack, unpack
 from widescore.operators.scores import fill_template, score_histogram, unshared_ids
 from widescore.plans.support import log_rows, of_split, work_folder
-from widescore.runtime import checkpoint, run_together
+from widescore.runtime import checkpoint, run_together, spread
 from widescore.sources.csv_files import write_csv
 from widescore.sources.files import write_table
 from widescore.sources.score_files import stamped_name, write_score_file
@@ -74,8 +74,8 @@ def bayes_cv_job(
 ) -> DataFrame:
     """Cross-validate the posterior-curve model; each fold fits its own grid and curves.
 
-    Returns ``(split, id_code, fold_no, score)``: the held-out score of every training row and the mean score of
-    every scoring row.
+    Writes and returns ``scores``, ``(split, id_code, fold_no, score)``: the held-out score of every training row and
+    the mean score of every scoring row.
     """
     tables = read_splits(spark, input_dir, ["train", "test"], features)
     work_dir = work_folder(spark, input_dir, output_dir, tables, "bayes_cv", features, curves, folds)
@@ -83,7 +83,8 @@ def bayes_cv_job(
     def fit(_: Fold, seen: DataFrame, __: DataFrame) -> PosteriorModel:
         return PosteriorModel.fit(seen, features, curves)
 
-    return out_of_fold_scores(cross_validate(tables["train"], tables["test"], fit, folds, work_dir))
+    fold_scores = cross_validate(tables["train"], tables["test"], fit, folds, work_dir)
+    return write_table(out_of_fold_scores(fold_scores), f"{output_dir}/scores")
 
 
 def posterior_export_job(
@@ -99,8 +100,8 @@ def posterior_export_job(
     The outputs are the CSV folders ``posteriors`` and ``posterior_correlation``. Returns
     ``(id_code, target, posteriors)``, unrounded.
     """
-    model = PosteriorModel.fit(read_table(spark, input_dir, "train_rows", features), features, curves)
-    rows = checkpoint(model.posteriors(read_table(spark, input_dir, "train_rows", features, spread=True)))
+    train = read_table(spark, input_dir, "train_rows", features)
+    rows = checkpoint(PosteriorModel.fit(train, features, curves).posteriors(spread(train)))
 
     def write_matrix() -> None:
         matrix = as_square_table(correlations(rows, "posteriors"), features)

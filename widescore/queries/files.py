@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from widescore.columns import FEATURES, ID, LABEL, SPLIT, VECTOR
 from widescore.operators.reshape import pack, stack
 from widescore.plans import dataset_jobs
-from widescore.runtime import scratch_path
+from widescore.runtime import scratch_path, spread
 from widescore.sources.csv_files import read_records, write_csv
 from widescore.sources.csv_lines import bad_lines, infer_schemas, parse_lines
 from widescore.sources.tables import available_splits, read_splits, read_table
@@ -27,16 +27,16 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected raw CSV line and why it fails."""
-    return bad_lines(parse_lines(read_table(spark, data_dir, "csv_lines", spread=True))).drop("line_text")
+    return bad_lines(parse_lines(spread(read_table(spark, data_dir, "csv_lines")))).drop("line_text")
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of every raw CSV file, from all of its lines."""
-    return infer_schemas(read_table(spark, data_dir, "csv_lines", spread=True))
+    return infer_schemas(spread(read_table(spark, data_dir, "csv_lines")))
 
 
 def csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table written as CSV with six decimals, and the written records read back as text."""
     path = scratch_path(spark, "csv-write")
-    write_csv(read_table(spark, data_dir, "train_rows", spread=True), path, 6, max_file_rows=ROWS_PER_CSV_FILE)
+    write_csv(read_table(spark, data_dir, "train_rows"), path, 6, max_file_rows=ROWS_PER_CSV_FILE)
     return read_records(spark, path).withColumnRenamed("first_field", ID)

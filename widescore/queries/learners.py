@@ -17,10 +17,10 @@ from widescore.operators import scores
 from widescore.operators.features import Standardizer
 from widescore.operators.reshape import pack
 from widescore.plans import blend_jobs, boosting_jobs, network_jobs
-from widescore.runtime import scratch_path
+from widescore.runtime import scratch_path, spread
 from widescore.sources.tables import read_table
 
-BOOSTING_BUDGET = BoostingParams(max_rounds=500)
+BOOSTING_BUDGET = BoostingParams(max_rounds=300)
 NETWORK_BUDGET = NetworkParams(hidden=2, epochs=10)
 
 
@@ -82,7 +82,7 @@ def booster_staged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored network's logit and probability for every standardised scoring row."""
     scaler = Standardizer(read_table(spark, data_dir, "train_rows"), FEATURES)
-    rows = pack(scaler.transform(read_table(spark, data_dir, "test_rows", spread=True)), FEATURES)
+    rows = pack(scaler.transform(read_table(spark, data_dir, "test_rows")), FEATURES)
     return Network.from_table(read_table(spark, data_dir, "net_weights")).score(rows)
 
 
@@ -90,7 +90,7 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation AUC of every blend of the posterior-curve model with the stored booster, in steps of 2%."""
     curves = PosteriorModel.fit(read_table(spark, data_dir, "train_rows"), FEATURES)
     boosted = sigmoid(_stored_booster(spark, data_dir).logit_column())
-    scored = _packed(spark, data_dir, "valid_rows").select(
+    scored = spread(_packed(spark, data_dir, "valid_rows")).select(
         LABEL, curves.score_column().alias("bayes_score"), boosted.alias("boosted_score")
     )
     return scores.blend_weight_search(scored, "bayes_score", "boosted_score")
@@ -101,4 +101,4 @@ def _stored_booster(spark: SparkSession, data_dir: str) -> Booster:
 
 
 def _packed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return pack(read_table(spark, data_dir, table, spread=True), FEATURES)
+    return pack(read_table(spark, data_dir, table), FEATURES)

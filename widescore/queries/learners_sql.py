@@ -5,7 +5,10 @@ from widescore.queries.shared_sql import CELLS, CROSS_ENTROPY, auc_by
 
 
 def _leaves_of(split: str) -> str:
-    """The table ``leaves``: the leaf value that each row of a split reaches in each stored tree."""
+    """The table ``leaves``: the leaf value that each row of a split reaches in each stored tree.
+
+    Every inner node is one bit, so this serves trees of up to 64 leaves.
+    """
     return f"""
     nodes AS (
         SELECT tree_no, unnest(range(len(threshold))) AS node, unnest(split_feature) AS place,
@@ -13,17 +16,24 @@ def _leaves_of(split: str) -> str:
                unnest(left_child) AS left_child, unnest(right_child) AS right_child
         FROM booster_trees
     ),
-    inputs AS (SELECT id_code, place, value FROM cells WHERE split = '{split}'),
-    walk AS (
-        SELECT id_code, target, unnest((SELECT list(tree_no) FROM booster_trees)) AS tree_no, 0 AS node
-        FROM packed WHERE split = '{split}'
+    paths_to AS (
+        SELECT tree_no, 0 AS node, 0::BIGINT AS passed, 0::BIGINT AS left_turns FROM booster_trees
         UNION ALL
-        SELECT id_code, target, tree_no, if(coalesce(value <= threshold, missing_left), left_child, right_child)
-        FROM walk JOIN nodes USING (tree_no, node) JOIN inputs USING (id_code, place)
+        SELECT tree_no, unnest([left_child, right_child]), passed + bit, unnest([left_turns + bit, left_turns])
+        FROM paths_to JOIN (SELECT *, 1::BIGINT << node AS bit FROM nodes) USING (tree_no, node)
+    ),
+    decisions AS (
+        SELECT id_code, target, tree_no,
+               bit_or(coalesce(value <= threshold, missing_left)::BIGINT << node) AS goes_left
+        FROM cells JOIN nodes USING (place) WHERE split = '{split}' GROUP BY id_code, target, tree_no
     ),
     leaves AS (
-        SELECT id_code, target, tree_no, leaf_value[-node] AS leaf
-        FROM walk JOIN booster_trees USING (tree_no) WHERE node < 0
+        SELECT id_code, target, tree_no, leaf
+        FROM decisions JOIN (
+            SELECT tree_no, passed, left_turns, leaf_value[-node] AS leaf
+            FROM paths_to JOIN booster_trees USING (tree_no) WHERE node < 0
+        ) USING (tree_no)
+        WHERE goes_left & passed = left_turns
     )"""
 
 

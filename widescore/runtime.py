@@ -4,6 +4,7 @@ Everything that is materialised goes to the shared folder named by ``spark.check
 executor costs a task retry and nothing more.
 """
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -22,6 +23,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_MODEL_NUMBERS = 50_000_000
 
+# Bounds on the stored bytes that one task gets when a single file is spread over the cluster.
+MIN_SPREAD_BYTES = 400 * 1024
+MAX_SPREAD_BYTES = 32 * 1024 * 1024
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -64,6 +69,18 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(kept) if kept.count() <= max_rows else kept
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal the rows over the cores if they all come from one file; call it before heavy work per row.
+
+    One Parquet file may be a single row group, which only one task can read. Tables of several files stay as they
+    are, so large inputs are never shuffled for this.
+    """
+    size = files.sole_file_size(table)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, size // MIN_SPREAD_BYTES), math.ceil(size / MAX_SPREAD_BYTES))
+    return table.repartition(tasks) if tasks > 1 else table
+
+
 def collect_model(table: DataFrame, numbers_per_row: Column) -> pa.Table:
     """Fetch a stored model so that it can be sent to every task, after checking that it is small enough for that."""
     numbers = table.agg(F.sum(numbers_per_row)).first()[0] or 0
@@ -121,3 +138,9 @@ def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, par
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent steps of one job side by side and return their results in order."""
     return run_concurrently(spark, lambda action: action(), actions)
+
+
+def map_tables(action: Callable[[str, DataFrame], DataFrame], tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Apply an action to every named table side by side, keeping the names."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, run_concurrently(spark, lambda name: action(name, tables[name]), tables), strict=True))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from widescore.functions.wide import nan_as_null, replace_columns
+from widescore.runtime import spread
 
 DIALECT = {
     "header": True,
@@ -14,6 +15,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The writer quotes a field that starts with the comment character, so that is set to one which needs quotes anyway.
+WRITE_OPTIONS = {"emptyValue": "", "lineSep": "\n", "comment": '"'}
+
 HEADER_PATTERN = r"\A[^\n]*+\n"
 RECORD_PATTERN = r'((?:"[^"]*+")*+[^\n]*+)\n'
 QUOTED_FIELD_PATTERN = r'(?s)\A"(.*)"'
@@ -28,10 +32,10 @@ def write_csv(
     ``single_file`` funnels the rows through one task, so it is meant for small outputs only.
     """
     floating = [field.name for field in table.schema if isinstance(field.dataType, DoubleType | FloatType)]
-    text = replace_columns(table, {name: _number_field(name, decimals) for name in floating})
+    text = replace_columns(spread(table), {name: _number_field(name, decimals) for name in floating})
     if single_file:
         text = text.repartition(1)
-    text.write.options(**DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=max_file_rows).csv(path, mode="overwrite")
+    text.write.options(**DIALECT, **WRITE_OPTIONS, maxRecordsPerFile=max_file_rows).csv(path, mode="overwrite")
 
 
 def read_csv(

@@ -2,11 +2,15 @@
 
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Building dictionaries doubles the time to write hundreds of numeric columns, so wider tables go without.
+MAX_DICTIONARY_COLUMNS = 100
+
 
 class PathStatus(NamedTuple):
     is_file: bool
@@ -33,6 +37,14 @@ def status(spark: SparkSession, path: str) -> PathStatus:
     return PathStatus(found.isFile(), found.getLen(), found.getModificationTime())
 
 
+def sole_file_size(table: DataFrame) -> int:
+    """The size in bytes of the only file behind a table, or 0 if it has none or several."""
+    paths = table._jdf.inputFiles()
+    if len(paths) != 1:
+        return 0
+    return status(table.sparkSession, unquote(paths[0])).size
+
+
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the outputs directly under a folder whose write was committed."""
     file_system, pattern = locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
@@ -41,7 +53,8 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
 
 def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as stored."""
-    table.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer = table.write.option("parquet.enable.dictionary", len(table.columns) <= MAX_DICTIONARY_COLUMNS)
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -3,8 +3,7 @@
 An input folder holds each table as ``<name>.parquet`` or ``<name>.csv``, either one file or a folder of files.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,10 +35,6 @@ SCHEMAS = {
     "net_weights": "layer_no bigint, unit_no bigint, bias double, weights array<double>",
 }
 
-# Bounds on the stored bytes that one task gets when a single file is spread over the cluster.
-MIN_SPREAD_BYTES = 128 * 1024
-MAX_SPREAD_BYTES = 32 * 1024 * 1024
-
 
 def declared_schema(name: str, features: Sequence[str] = FEATURES) -> StructType:
     """The schema that a table must have."""
@@ -55,14 +50,11 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
-def read_table(
-    spark: SparkSession, folder: str, name: str, features: Sequence[str] = FEATURES, spread: bool = False
-) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Read a table with its declared schema, and fail if it lacks a column.
 
     CSV is parsed once into Parquet under the shared folder, because most jobs make several passes over a few
-    columns each. A table that is one Parquet file may be a single row group, which only one task can read; callers
-    with heavy work per row pass ``spread`` to deal such a file's rows over all cores. Folders are never shuffled.
+    columns each.
     """
     path = find_table(spark, folder, name)
     if path is None:
@@ -71,15 +63,14 @@ def read_table(
     if path.endswith(".csv"):
         return files.write_table(_read_csv_by_name(spark, path, schema), scratch_path(spark, name))
     _require_columns(path, spark.read.parquet(path).columns, schema)
-    table = spark.read.schema(schema).parquet(path)
-    return _spread_single_file(table, files.status(spark, path)) if spread else table
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_splits(
-    spark: SparkSession, folder: str, splits: Sequence[str], features: Sequence[str] = FEATURES, spread: bool = False
-) -> Mapping[str, DataFrame]:
+    spark: SparkSession, folder: str, splits: Sequence[str], features: Sequence[str] = FEATURES
+) -> dict[str, DataFrame]:
     """Read the customer tables of the given splits ('train', 'valid', 'test'), keyed by split."""
-    return {split: read_table(spark, folder, SPLIT_TABLES[split], features, spread) for split in splits}
+    return {split: read_table(spark, folder, SPLIT_TABLES[split], features) for split in splits}
 
 
 def available_splits(spark: SparkSession, folder: str) -> list[str]:
@@ -115,11 +106,3 @@ def _read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> Dat
     declared = {field.name.lower(): field for field in schema}
     in_file_order = StructType([declared.get(field.name.lower(), field) for field in header])
     return read_csv(spark, path, in_file_order).selectExpr(*map(quoted, schema.names))
-
-
-def _spread_single_file(table: DataFrame, source: files.PathStatus) -> DataFrame:
-    if not source.is_file:
-        return table
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, source.size // MIN_SPREAD_BYTES), math.ceil(source.size / MAX_SPREAD_BYTES))
-    return table.repartition(tasks) if tasks > 1 else table

@@ -86,5 +86,7 @@ def monitor_loss(spark: SparkSession, input_dir: str, output_dir: str, pace: Pac
         losses = per_customer.join(labels, ID).select(*DAY_KEYS, "n", F.col("by_label")[F.col(LABEL)].alias("loss"))
         stored.merge(losses, batch_no, snapshot=True)
 
-    run_stream(in_batches(log.dropDuplicates(), store), output_dir, "daily_loss", pace)
+    # The state store compares bytes, so negative zero has to become zero first.
+    distinct = log.withColumn("logit", F.col("logit") + 0.0).dropDuplicates()
+    run_stream(in_batches(distinct, store), output_dir, "daily_loss", pace)
     return stored.read()
