@@ -69,7 +69,7 @@ def test_fold_sets_leak_nothing_and_a_restart_keeps_finished_ones(spark, planted
     assert len(account) == 4000 and account[account.role == "valid"].id_code.is_unique
     assert (account.n_written == np.where(account.role == "valid", 1, 2 + account.target)).all()
 
-    (sets,) = tmp_path.glob("work/*/sets")
+    (sets,) = tmp_path.glob("fold_sets-*")
     original = pd.read_parquet(f"{planted_dir}/train_rows.parquet")
     seen, held_out = (pd.read_parquet(sets / "repeat_no=0/fold_no=1" / f"role={role}") for role in ("train", "valid"))
     assert list(seen.columns) == list(held_out.columns) == ["id_code", "target", *PLANTED, *excess_names(PLANTED)]
@@ -88,14 +88,15 @@ def test_score_upsert_continues_after_the_last_finished_delivery(spark, data_dir
     arrivals, output = tmp_path / "score_files.parquet", tmp_path / "out"
     arrivals.mkdir()
     pq.write_table(deliveries.filter(is_early), arrivals / "early.parquet")
-    score_upsert_job(spark, str(tmp_path), str(output))
+    score_upsert_job(spark, str(tmp_path), str(output), max_commits=2)
     early_files = files_under(output)
+    assert len({path.parent for path in early_files}) == 2
 
     pq.write_table(deliveries.filter(~is_early), arrivals / "late.parquet")
     expected = tuples(current_scores(read_table(spark, data_dir, "score_files")))
     assert tuples(score_upsert_job(spark, str(tmp_path), str(output))) == expected
     all_files = files_under(output)
-    assert early_files.items() < all_files.items()
+    assert early_files.items() < all_files.items() and len({path.parent for path in all_files}) == 2 + 7
     assert tuples(score_upsert_job(spark, str(tmp_path), str(output))) == expected and files_under(output) == all_files
 
 

@@ -60,21 +60,30 @@ def test_density_encoding_uses_the_bin_that_a_value_was_counted_in(spark):
 def test_a_value_absent_from_the_baseline_has_no_difference(spark):
     observed, drawn = cells_of(spark, [1.0, 1.0, 1.0, 2.0, 3.0]), cells_of(spark, [1.0, 2.0, 2.0, 4.0, 4.0])
     lookup = ValueLookup(compare_counts(value_counts(observed), value_counts(drawn)))
-    assert column(lookup.attach_to_cells(observed), "diff") == [2, 2, 2, -1, None]
+    attached = lookup.attach_to_cells(observed.selectExpr("id_code", "value AS x"), ["x"])
+    assert column(attached, "diff") == [2, 2, 2, -1, None]
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_broadcast_rows": 0, "min_slice_cells": 100}], ids=["broadcast", "salted"])
+@pytest.mark.parametrize("limits", [{}, {"max_broadcast_rows": 0, "block_rows": 400}], ids=["broadcast", "blocks"])
 def test_lookup_matches_brute_force_however_it_is_joined(spark, planted, configure, limits):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     table, local = planted
     other = planted_rows(1000, seed=9)
     lookup = ValueLookup(value_counts(to_cells(spark.createDataFrame(other), PLANTED)), **limits)
     expected = pd.DataFrame({name: local[name].map(other[name].to_pandas().value_counts()) for name in PLANTED})
-    cells = to_cells(table, PLANTED, ["id_code"])
-    np.testing.assert_array_equal(by_feature(lookup.attach_to_cells(cells), "n"), expected)
+    np.testing.assert_array_equal(by_feature(lookup.attach_to_cells(table, PLANTED), "n"), expected)
     np.testing.assert_array_equal(np.array(column(lookup.attach_to_rows(table, PLANTED, "n"), "n"), float), expected)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [10, 0])
+def test_both_zeros_match_and_missing_never_does(spark, max_broadcast_rows):
+    counts = value_counts(cells_of(spark, [-0.0, 0.0, None]), keep_missing=True)
+    lookup = ValueLookup(counts, max_broadcast_rows, block_rows=1)
+    rows = one_feature(spark, [-0.0, 0.0, NAN, None, 1.0])
+    assert column(lookup.attach_to_cells(rows, ["x"]), "n") == [2, 2, None, None, None]
+    assert column(lookup.attach_to_rows(rows, ["x"], "n"), "n") == [[2], [2], [None], [None], [None]]
+
+
 def test_draws_follow_each_features_normal_and_nothing_else(planted):
     table, local = planted
     draws = by_feature(normal_sample(to_cells(table, PLANTED, ["id_code"])), "draw")

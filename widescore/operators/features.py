@@ -13,20 +13,21 @@ from widescore.functions.wide import double_literal, nan_as_null, replace_column
 from widescore.operators.distributions import EDGE_MARGIN, histogram
 from widescore.operators.lookup import ValueLookup
 from widescore.operators.profile import moments
-from widescore.operators.reshape import pack, to_cells, unpack
+from widescore.operators.reshape import append_vector, pack, to_cells, unpack
 from widescore.runtime import broadcast_if_small, spread
 
 
 def fill_missing(table: DataFrame, features: Sequence[str], value: float = 0.0) -> DataFrame:
     """Replace null and NaN features by ``value`` and count the replacements of each row in ``n_filled``."""
+    filler = double_literal(value)
     counted = table.withColumn("n_filled", F.size(F.filter(vector_of(features), F.isnull)))
-    return replace_columns(counted, {name: f"nvl({nan_as_null(name)}, {double_literal(value)})" for name in features})
+    return replace_columns(counted, {name: f"coalesce({nan_as_null(name)}, {filler})" for name in features})
 
 
 def assemble_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the feature columns by one single-precision vector with 0 for missing values."""
-    filled = F.transform(VECTOR, lambda value: F.coalesce(value, F.lit(0.0)).cast("float"))
-    return pack(table, features).withColumn(VECTOR, filled)
+    elements = ", ".join(f"float(coalesce({nan_as_null(name)}, 0D))" for name in features)
+    return table.selectExpr("*", f"array({elements}) AS {VECTOR}").drop(*features)
 
 
 def xlog(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -81,8 +82,7 @@ class FrequencyExcess:
 
     def __init__(self, table: DataFrame, features: Sequence[str], decimals: int = 4, seed: int = 0):
         self._table, self._features = table, features
-        self._cells = to_cells(table, features, [ID])
-        sightings = normal_sample(self._cells, decimals, seed).select(
+        sightings = normal_sample(to_cells(table, features, [ID]), decimals, seed).select(
             FEATURE, F.posexplode(F.array(VALUE, "draw")).alias("_is_draw", VALUE)
         )
         n_drawn = F.sum("_is_draw")
@@ -94,16 +94,16 @@ class FrequencyExcess:
 
     def cells(self) -> DataFrame:
         """``(id_code, feature, n_observed, n_drawn, excess)`` for every cell of the table."""
-        return self._lookup.attach_to_cells(self._cells).select(ID, FEATURE, "n_observed", "n_drawn", "excess")
+        return self._lookup.attach_to_cells(self._table, self._features)
 
     def wide(self) -> DataFrame:
         """The table with one added excess column per feature."""
         whole_numbers = self._attached().withColumn("excess", F.col("excess").cast("array<bigint>"))
-        return unpack(whole_numbers, excess_names(self._features), "excess")
+        return unpack(unpack(whole_numbers, self._features), excess_names(self._features), "excess")
 
     def packed(self) -> DataFrame:
         """The table as packed rows whose vector holds the features and then their excesses."""
-        return pack(self._attached(), self._features, append="excess")
+        return append_vector(self._attached(), "excess")
 
     def _attached(self) -> DataFrame:
         return self._lookup.attach_to_rows(self._table, self._features, "excess")
@@ -133,13 +133,13 @@ class DensityEncoding:
             found = density[np.arange(len(density)), np.fmin(position, bins - 1).astype(np.intp)]
             return np.where(np.isnan(rows), np.nan, found)
 
-        densities = numpy_column(look_up, "array<double>", vector_of(features))
-        self._features, self._attached = features, spread(table).withColumn("_density", densities)
+        densities = numpy_column(look_up, "array<double>", VECTOR)
+        self._features, self._attached = features, spread(pack(table, features)).withColumn("_density", densities)
 
     def wide(self) -> DataFrame:
         """The table with one added density column per feature."""
-        return unpack(self._attached, density_names(self._features), "_density")
+        return unpack(unpack(self._attached, self._features), density_names(self._features), "_density")
 
     def packed(self) -> DataFrame:
         """The table as packed rows whose vector holds the features and then their densities."""
-        return pack(self._attached, self._features, append="_density")
+        return append_vector(self._attached, "_density")

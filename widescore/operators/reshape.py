@@ -44,15 +44,16 @@ def stack(tables: Mapping[str, DataFrame], tag: str = SPLIT) -> DataFrame:
     return union_all(table.select(F.lit(name).alias(tag), "*") for name, table in tables.items())
 
 
-def pack(table: DataFrame, features: Sequence[str], append: str | None = None) -> DataFrame:
-    """Replace the feature columns by one vector, with null for missing values.
-
-    ``append`` names a vector of derived features to put behind them.
-    """
-    packed = {*features, append}
+def pack(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace the feature columns by one vector, with null for missing values."""
+    packed = set(features)
     others = [quoted(name) for name in table.columns if name not in packed]
-    vector = vector_of(features) if append is None else F.concat(vector_of(features), append)
-    return table.select(*others, vector.alias(VECTOR))
+    return table.select(*others, vector_of(features).alias(VECTOR))
+
+
+def append_vector(rows: DataFrame, extra: str) -> DataFrame:
+    """Move a vector of derived features to the end of the packed rows' own vector."""
+    return rows.withColumn(VECTOR, F.concat(VECTOR, extra)).drop(extra)
 
 
 def unpack(table: DataFrame, names: Sequence[str], vector: str = VECTOR) -> DataFrame:
@@ -86,7 +87,7 @@ def to_cells(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
 
     ``feature`` is the position in ``features``, since integer keys aggregate about twice as fast as names;
     ``name_features`` turns it into the name afterwards. Pass ``striped=False`` for an input that would be computed
-    again for every stripe, such as a join or a stream.
+    again for every stripe, such as a join.
     """
     kept = list(map(quoted, keep))
     return (

@@ -16,17 +16,25 @@ from widescore.sources.tables import read_table
 COUNTS_SCHEMA = f"{FEATURE} string, {VALUE} double, n_before bigint, n_added bigint, n bigint"
 
 
-def score_upsert_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def score_upsert_job(spark: SparkSession, input_dir: str, output_dir: str, max_commits: int = 64) -> DataFrame:
     """Merge the delivered score files, in order of arrival, into the stored table ``current_scores``.
 
     A late, older file fills gaps but never replaces a newer score. Each delivery is committed on its own, so a
-    restart continues after the last finished one. Returns ``(model_name, id_code, target, written_at, delivery_no)``.
+    restart continues after the last finished one; a backlog of more than ``max_commits`` is merged in that many
+    groups. Returns ``(model_name, id_code, target, written_at, delivery_no)``.
     """
     deliveries = read_table(spark, input_dir, "score_files")
     stored = StoredTable(spark, f"{output_dir}/current_scores", deliveries.schema, current_scores)
-    numbers = sorted(row["delivery_no"] for row in deliveries.select("delivery_no").distinct().collect())
-    for number in numbers:
-        stored.merge(deliveries.where(F.col("delivery_no") == number), number, snapshot=number == numbers[-1])
+    number = F.col("delivery_no")
+
+    def pending() -> DataFrame:
+        done = stored.last_batch()
+        return deliveries if done is None else deliveries.where(number > done)
+
+    shares = [commit / max_commits for commit in range(1, max_commits + 1)]
+    ends = sorted(set(pending().select(number).distinct().agg(F.percentile_approx(number, shares)).first()[0] or []))
+    for end in ends:
+        stored.merge(pending().where(number <= end), end, snapshot=end == ends[-1])
     return stored.read()
 
 

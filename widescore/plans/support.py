@@ -1,7 +1,7 @@
 """What the jobs share: restart folders, log reports and the final score file."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +16,17 @@ from widescore.sources.tables import SPLIT_TABLES, find_table
 log = logging.getLogger(__name__)
 
 
-def work_folder(spark: SparkSession, input_dir: str, output_dir: str, splits: Sequence[str], *settings: object) -> str:
+def work_folder(
+    spark: SparkSession, input_dir: str, output_dir: str, splits: Iterable[str], name: str, *settings: object
+) -> str:
     """Where a job keeps its finished steps.
 
-    The name is a digest of the settings and of the inputs' paths, sizes and times, so a restart finds its earlier
-    work while a run with other settings or newer inputs starts afresh.
+    The name ends in a digest of the settings and of the inputs' paths, sizes and times, so a restart finds its
+    earlier work while a run with other settings or newer inputs starts afresh.
     """
     paths = [find_table(spark, input_dir, SPLIT_TABLES[split]) for split in splits]
     inputs = [(path, tuple(files.status(spark, path))) for path in paths]
-    return f"{output_dir}/work/{derive_seed(repr(inputs), repr(settings)):016x}"
+    return f"{output_dir}/{name}-{derive_seed(repr(inputs), repr(settings)):016x}"
 
 
 def log_rows(title: str, report: DataFrame) -> None:

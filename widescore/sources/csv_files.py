@@ -1,10 +1,12 @@
 """CSV files with a header, in the RFC 4180 dialect: text is kept as it is and quotes are doubled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from widescore.functions.wide import nan_as_null, replace_columns
+from widescore.functions.wide import nan_as_null, replace_columns, vector_of
 from widescore.runtime import spread
 
 DIALECT = {
@@ -32,7 +34,10 @@ def write_csv(
     ``single_file`` funnels the rows through one task, so it is meant for small outputs only.
     """
     floating = [field.name for field in table.schema if isinstance(field.dataType, DoubleType | FloatType)]
-    text = replace_columns(spread(table), {name: _number_field(name, decimals) for name in floating})
+    if decimals is None or not floating:
+        text = replace_columns(spread(table), {name: nan_as_null(name) for name in floating})
+    else:
+        text = _with_fixed_decimals(spread(table), floating, decimals)
     if single_file:
         text = text.repartition(1)
     text.write.options(**DIALECT, **WRITE_OPTIONS, maxRecordsPerFile=max_file_rows).csv(path, mode="overwrite")
@@ -63,8 +68,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return records.select(first_field.alias("first_field"), line)
 
 
-def _number_field(name: str, decimals: int | None) -> str:
-    number = nan_as_null(name)
-    if decimals is None:
-        return number
-    return f"if({number} IS NULL, NULL, format_string('%.{decimals}f', {number}))"
+def _with_fixed_decimals(table: DataFrame, names: Sequence[str], decimals: int) -> DataFrame:
+    def as_text(number: Column) -> Column:
+        # The cast gives the same text at twice the speed, but it has no negative zero and a limited range.
+        can_cast = F.abs(number).between(10.0 ** -min(decimals, 6), 10.0 ** (17 - decimals))
+        by_cast = number.try_cast(f"decimal(18, {decimals})").cast("string")
+        return F.when(can_cast, by_cast).when(number.isNotNull(), F.format_string(f"%.{decimals}f", number))
+
+    formatted = table.withColumn("_texts", F.transform(vector_of(names), as_text))
+    return replace_columns(formatted, {name: f"_texts[{place}]" for place, name in enumerate(names)}).drop("_texts")

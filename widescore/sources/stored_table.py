@@ -34,9 +34,9 @@ class StoredTable:
         self._spark, self._path, self._schema = spark, path, schema
         self._combine, self._max_changes = combine, max_changes
 
-    def has_batch(self, batch_no: int) -> bool:
-        """Whether this batch is already in the table. Batches must come in ascending order."""
-        return any(part.batch_no >= batch_no for part in self._live_parts())
+    def last_batch(self) -> int | None:
+        """The number of the last finished batch. Batches must come in ascending order."""
+        return max((part.batch_no for part in self._live_parts()), default=None)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current content, one row per key. ``only`` holds values of some key columns to restrict it to."""
@@ -46,7 +46,7 @@ class StoredTable:
 
     def merge(self, batch: DataFrame, batch_no: int, snapshot: bool = False) -> None:
         """Insert the batch's new keys and update its old ones. ``snapshot`` also folds in all earlier changes."""
-        if self.has_batch(batch_no):
+        if self._has_batch(batch_no):
             return
         parts = self._live_parts()
         if snapshot or sum(part.kind == CHANGES for part in parts) >= self._max_changes:
@@ -56,9 +56,12 @@ class StoredTable:
 
     def replace(self, content: DataFrame, batch_no: int) -> None:
         """Store the whole content as of a batch, for callers that work it out from ``read`` themselves."""
-        if not self.has_batch(batch_no):
+        if not self._has_batch(batch_no):
             self._write(content, Part(batch_no, SNAPSHOT))
 
+    def _has_batch(self, batch_no: int) -> bool:
+        return any(part.batch_no >= batch_no for part in self._live_parts())
+
     def _live_parts(self) -> list[Part]:
         names = (name.split("_") for name in files.finished_children(self._spark, self._path))
         parts = sorted(Part(int(number), kind) for kind, number in names)

@@ -19,6 +19,7 @@ from widescore.models.posterior import (
 from widescore.operators.ordering import keep_greatest
 from widescore.operators.profile import moments
 from widescore.operators.reshape import name_features, to_cells, unpack
+from widescore.runtime import WorkingTable, spread
 from widescore.sources import files
 from widescore.sources.csv_lines import LINE_KEY, bad_lines, good_rows, parse_lines
 from widescore.sources.stored_table import LatestTable, StoredTable
@@ -44,13 +45,16 @@ def ingest_csv_lines(
     def latest_lines(rows: DataFrame) -> DataFrame:
         return keep_greatest(rows, [SPLIT, ID], LINE_KEY)
 
-    lines = parse_lines(stream_table(spark, input_dir, "csv_lines", max_files=pace.max_files), features)
-    customers = StoredTable(spark, f"{output_dir}/customers", typed_rows(lines).schema, latest_lines)
-    quarantine = StoredTable(spark, f"{output_dir}/quarantine", bad_lines(lines).schema, lambda rows: rows.distinct())
+    lines = stream_table(spark, input_dir, "csv_lines", max_files=pace.max_files)
+    shape = parse_lines(lines, features)
+    customers = StoredTable(spark, f"{output_dir}/customers", typed_rows(shape).schema, latest_lines)
+    quarantine = StoredTable(spark, f"{output_dir}/quarantine", bad_lines(shape).schema, lambda rows: rows.distinct())
 
-    def store(parsed: DataFrame, batch_no: int) -> None:
-        customers.merge(typed_rows(parsed), batch_no)
-        quarantine.merge(bad_lines(parsed), batch_no)
+    def store(batch: DataFrame, batch_no: int) -> None:
+        with WorkingTable(spark, "parsed-lines") as staging:
+            parsed = staging.advance(parse_lines(spread(batch), features))
+            customers.merge(typed_rows(parsed), batch_no)
+            quarantine.merge(bad_lines(parsed), batch_no)
 
     run_stream(in_batches(lines, store), output_dir, "customers", pace)
     return customers.read()
@@ -88,7 +92,7 @@ def profile_features(
     """
     rows = stream_table(spark, input_dir, "train_rows", features, pace.max_files)
     keys = [FEATURE, LABEL]
-    profile = name_features(moments(to_cells(rows, features, [LABEL], striped=False), keys), features)
+    profile = name_features(moments(to_cells(rows, features, [LABEL]), keys), features)
     stored = LatestTable(spark, f"{output_dir}/feature_profile", profile.schema, keys)
     run_stream(in_batches(profile, stored.replace, "complete"), output_dir, "feature_profile", pace)
     return stored.read()
@@ -128,5 +132,5 @@ def refresh_posteriors(
 
     merge_cells(train_cells, batch_no=0)
     arrivals = stream_table(spark, input_dir, "valid_rows", features, pace.max_files)
-    run_stream(in_batches(arrivals, store), output_dir, "posterior_curves", pace)
+    run_stream(arrivals.writeStream.foreachBatch(store), output_dir, "posterior_curves", pace)
     return stored.read()
