@@ -40,7 +40,7 @@ def test_metrics_by_position_match_brute_force_for_any_number_of_ranges(spark, m
     logits = np.column_stack([smooth, smooth.round(), np.zeros(600), 800 * np.sign(smooth)])
     rows = list(zip(labels.tolist(), logits.tolist(), strict=True))
     scored = spark.createDataFrame(rows, "target int, scores array<double>")
-    found = metrics_by_position(scored, 600, True, rows_per_range).toPandas().sort_values("position")
+    found = metrics_by_position(scored, 600, None, True, rows_per_range).toPandas().sort_values("position")
     assert list(found.auc) == pytest.approx([pair_auc(labels, scores) for scores in logits.T], abs=1e-15)
     assert list(found.loss) == pytest.approx(np.mean(np.logaddexp(0, logits.T) - labels * logits.T, axis=1))
 

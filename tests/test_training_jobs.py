@@ -58,30 +58,33 @@ def test_boosted_fit_delivers_a_model_that_scores_other_tables(spark, planted_di
 
 
 def test_boosted_cv_augments_training_rows_only_and_resumes(spark, planted_dir, tmp_path, monkeypatch):
-    calls = spy_on(monkeypatch, boosting_jobs, "boost", stop_at=4)
+    calls = spy_on(monkeypatch, boosting_jobs, "boost", stop_at=2)
     scheme = FoldScheme(n_folds=2, n_repeats=2)
 
     def run():
-        return boosting_jobs.boosted_cv_job(spark, planted_dir, str(tmp_path), PLANTED, BOOSTING, scheme, now=NOW)
+        return boosting_jobs.boosted_cv_job(spark, planted_dir, str(tmp_path), PLANTED, BOOSTING, scheme, 3, NOW)
 
     with pytest.raises(Stopped):
         run()
     scores = run().toPandas()
-    assert len(calls) == 5
+    assert [list(call[1]) for call in calls] == [[0, 1, 2], [3], [3]]
     assert scores.groupby("split").n_models.agg(set).to_dict() == {"test": {4}, "train": {2}}
     assert auc_against(scores, planted_dir, "train") > 0.8
     assert_fills_template(spark, tmp_path / "2025-04-03_09_05_sub", scores)
 
-    enlarged, held_out = (rows.toPandas() for rows in calls[-1][:2])
-    assert len(held_out) == 1000 and set(held_out.id_code).isdisjoint(enlarged.id_code)
-    assert (enlarged.groupby("id_code").size() == 2 + enlarged.groupby("id_code").target.max()).all()
+    for _, rows in calls[0][0].toPandas().groupby("model_no"):
+        enlarged, held_out = rows[rows.role == "train"], rows[rows.role == "valid"]
+        assert len(held_out) == 1000 and set(held_out.id_code).isdisjoint(enlarged.id_code)
+        for label, of_class in enlarged.groupby("target"):
+            copies = [np.sort([list(codes) for codes in copy.codes], axis=0) for _, copy in of_class.groupby("copy_no")]
+            np.testing.assert_array_equal(copies, [copies[0]] * (2 + label))
 
 
-def test_boosted_holdout_averages_different_models(spark, planted_dir, tmp_path, monkeypatch):
-    calls = spy_on(monkeypatch, boosting_jobs, "boost")
+def test_boosted_holdout_averages_different_models(spark, planted_dir, tmp_path, job_log):
     scores = boosting_jobs.boosted_holdout_job(spark, planted_dir, str(tmp_path), PLANTED, BOOSTING, now=NOW).toPandas()
-    assert len({call[3].seed for call in calls}) == 3 and set(scores.n_models) == {3}
-    assert auc_against(scores, planted_dir, "valid") > 0.8 and scores.score.between(0, 1).all()
+    assert len({record.args[-1] for record in job_log.records if "keeps round" in record.msg}) == 3
+    assert set(scores.n_models) == {3} and scores.score.between(0, 1).all()
+    assert auc_against(scores, planted_dir, "valid") > 0.8
     assert_fills_template(spark, tmp_path / "2025-04-03_09_05_sub", scores)
 
 

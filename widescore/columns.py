@@ -13,5 +13,7 @@ VECTOR = "features"
 FEATURE = "feature"
 VALUE = "value"
 SPLIT = "split"
+ROLE = "role"
+MODEL_NO = "model_no"
 
 FEATURES = tuple(f"var_{position}" for position in range(200))

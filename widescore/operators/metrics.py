@@ -21,6 +21,9 @@ from widescore.operators.ordering import RANGE, cut_into_ranges, sum_before
 
 ROWS_PER_RANGE = 2_000_000
 SAMPLES_PER_RANGE = 200
+RUN_KEYS = ["_group", "position", RANGE]
+
+Boundaries = dict[tuple[int, int], np.ndarray]
 
 
 def log_loss(scored: DataFrame, by: Sequence[str] = (), logit: str = "logit") -> DataFrame:
@@ -50,33 +53,35 @@ def auc_and_loss(scored: DataFrame, by: Sequence[str] = (), logit: str = "logit"
 
 
 def metrics_by_position(
-    scored: DataFrame, n_rows: int, with_loss: bool = False, rows_per_range: int = ROWS_PER_RANGE
+    scored: DataFrame, n_rows: int, by: str | None = None, with_loss: bool = False, rows_per_range: int = ROWS_PER_RANGE
 ) -> DataFrame:
     """``(position, n_pos, n_neg, auc)`` for every position of the vector ``scores``, and ``loss`` if they are logits.
 
     It gives what ``auc_and_loss`` gives on the exploded vectors, for hundreds of boosting rounds or blend weights at
-    once. Tasks shuffle one sorted run per position, class and range instead of one record per score. ``n_rows``
-    only sizes the ranges, so an estimate will do.
+    once. Tasks shuffle one sorted run per position, class and range instead of one record per score. ``by`` may name
+    an integer column with a few groups. ``n_rows``, the rows per group, only sizes the ranges; an estimate will do.
     """
+    scored = scored.select((F.col(by) if by else F.lit(0)).alias("_group"), LABEL, "scores")
     boundaries = _range_boundaries(scored, n_rows, rows_per_range)
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, matrix = map(to_numpy, batch.columns)
-            for label in np.unique(labels):
-                yield _sorted_runs(int(label), matrix[labels == label].T.copy(), boundaries)
+            groups, labels, matrix = map(to_numpy, batch.columns)
+            for group, label in set(zip(groups.tolist(), labels.tolist(), strict=True)):
+                yield _sorted_runs(group, label, matrix[(groups == group) & (labels == label)].T.copy(), boundaries)
 
-    def count_pairs(key: tuple[pa.Scalar, ...], runs: pa.Table) -> pa.Table:
-        position, range_no = (part.as_py() for part in key)
-        return pa.Table.from_pylist([{"position": position, RANGE: range_no, **_range_totals(runs, with_loss)}])
+    def count_pairs(runs: pa.Table) -> pa.Table:
+        listed = runs.to_pylist()
+        return pa.Table.from_pylist([{key: listed[0][key] for key in RUN_KEYS} | _range_totals(listed, with_loss)])
 
+    keys = ", ".join(f"{key} long" for key in RUN_KEYS)
     ranges = (
-        scored.select(LABEL, "scores")
-        .mapInArrow(sort_runs, f"position long, {RANGE} long, {LABEL} long, scores binary, counts binary")
-        .groupBy("position", RANGE)
-        .applyInArrow(count_pairs, f"position long, {RANGE} long, n_pos long, n_neg long, _wins double, _loss double")
+        scored.mapInArrow(sort_runs, f"{keys}, {LABEL} long, scores binary, counts binary")
+        .groupBy(*RUN_KEYS)
+        .applyInArrow(count_pairs, f"{keys}, n_pos long, n_neg long, _wins double, _loss double")
     )
-    metrics = _across_ranges(ranges, ["position"]).withColumn("position", F.col("position").cast("int"))
+    metrics = _across_ranges(ranges, ["_group", "position"]).withColumn("position", F.col("position").cast("int"))
+    metrics = metrics.withColumnRenamed("_group", by) if by else metrics.drop("_group")
     return metrics if with_loss else metrics.drop("loss")
 
 
@@ -141,7 +146,7 @@ def _across_ranges(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _range_boundaries(scored: DataFrame, n_rows: int, rows_per_range: int) -> dict[int, np.ndarray]:
+def _range_boundaries(scored: DataFrame, n_rows: int, rows_per_range: int) -> Boundaries:
     """Per position, scores that cut the rows into ranges of similar size. They affect balance, never the result."""
     n_ranges = math.ceil(n_rows / rows_per_range)
     if n_ranges <= 1:
@@ -149,33 +154,32 @@ def _range_boundaries(scored: DataFrame, n_rows: int, rows_per_range: int) -> di
     shares = F.expr(f"array({', '.join(f'{cut / n_ranges}D' for cut in range(1, n_ranges))})")
     cuts = (
         scored.sample(min(1.0, SAMPLES_PER_RANGE * n_ranges / n_rows), seed=0)
-        .select(F.posexplode_outer("scores").alias("position", "score"))
-        .groupBy("position")
+        .select("_group", F.posexplode_outer("scores").alias("position", "score"))
+        .groupBy("_group", "position")
         .agg(F.percentile_approx("score", shares, 10 * n_ranges))
     )
-    return {position: np.unique(found) for position, found in cuts.collect()}
+    return {(group, position): np.unique(found) for group, position, found in cuts.collect()}
 
 
-def _sorted_runs(label: int, columns: np.ndarray, boundaries: dict[int, np.ndarray]) -> pa.RecordBatch:
+def _sorted_runs(group: int, label: int, columns: np.ndarray, boundaries: Boundaries) -> pa.RecordBatch:
     runs = []
     for position, column in enumerate(columns):
         scores, counts = np.unique(column, return_counts=True)
-        edges = [0, *np.searchsorted(scores, boundaries.get(position, [])), len(scores)]
+        edges = [0, *np.searchsorted(scores, boundaries.get((group, position), [])), len(scores)]
         for range_no in np.flatnonzero(np.diff(edges)):
             run = slice(edges[range_no], edges[range_no + 1])
-            runs.append((position, int(range_no), label, scores[run].tobytes(), counts[run].tobytes()))
-    return pa.record_batch(list(zip(*runs, strict=True)), names=["position", RANGE, LABEL, "scores", "counts"])
+            runs.append((group, position, int(range_no), label, scores[run].tobytes(), counts[run].tobytes()))
+    return pa.record_batch(list(zip(*runs, strict=True)), names=[*RUN_KEYS, LABEL, "scores", "counts"])
 
 
-def _range_totals(runs: pa.Table, with_loss: bool) -> dict[str, float]:
+def _range_totals(runs: list[dict], with_loss: bool) -> dict[str, float]:
     def merged(label: int) -> tuple[np.ndarray, np.ndarray]:
-        own = [run for run in listed if run[LABEL] == label]
+        own = [run for run in runs if run[LABEL] == label]
         scores = np.frombuffer(b"".join(run["scores"] for run in own), np.float64)
         counts = np.frombuffer(b"".join(run["counts"] for run in own), np.int64)
         order = np.argsort(scores, kind="stable")
         return scores[order], counts[order]
 
-    listed = runs.to_pylist()
     (positives, n_pos), (negatives, n_neg) = merged(1), merged(0)
     negatives_up_to = np.concatenate([[0.0], np.cumsum(n_neg)])
     below, not_above = (negatives_up_to[np.searchsorted(negatives, positives, side)] for side in ("left", "right"))

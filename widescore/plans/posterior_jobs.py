@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widescore.columns import FEATURES
-from widescore.models.cross_validation import cross_validate, out_of_fold_scores
+from widescore.models.cross_validation import CrossValidation, out_of_fold_scores
 from widescore.models.posterior import DEFAULT_CURVES, CurveParams, PosteriorModel
 from widescore.operators.correlation import as_square_table, correlations
-from widescore.operators.folds import FOUR_FOLDS, Fold, FoldScheme
+from widescore.operators.folds import FOUR_FOLDS, FoldScheme
 from widescore.operators.metrics import roc_auc
 from widescore.operators.ordering import every_nth
 from widescore.operators.reshape import stack, unpack
@@ -79,12 +79,9 @@ def bayes_cv_job(
     """
     tables = read_splits(spark, input_dir, ["train", "test"], features)
     work_dir = work_folder(spark, input_dir, output_dir, tables, "bayes_cv", features, curves, folds)
-
-    def fit(_: Fold, seen: DataFrame, __: DataFrame) -> PosteriorModel:
-        return PosteriorModel.fit(seen, features, curves)
-
-    fold_scores = cross_validate(tables["train"], tables["test"], fit, folds, work_dir)
-    return write_table(out_of_fold_scores(fold_scores), f"{output_dir}/scores")
+    validation = CrossValidation(tables["train"], tables["test"], folds, work_dir)
+    validation.fit_each(lambda fold, seen, held_out: PosteriorModel.fit(seen, features, curves))
+    return write_table(out_of_fold_scores(validation.scores()), f"{output_dir}/scores")
 
 
 def posterior_export_job(

@@ -7,11 +7,12 @@ executor costs a task retry and nothing more.
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +90,16 @@ def collect_model(table: DataFrame, numbers_per_row: Column) -> pa.Table:
     return table.toArrow()
 
 
+@contextmanager
+def shared_value(spark: SparkSession, model: object) -> Iterator[Broadcast]:
+    """Broadcast a model's current state for one step of an iterative job, and free it everywhere afterwards."""
+    shared = spark.sparkContext.broadcast(model)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 class WorkingTable:
     """The changing state of an iterative job, kept as Parquet in the shared folder.
 

@@ -45,6 +45,11 @@ def sole_file_size(table: DataFrame) -> int:
     return status(table.sparkSession, unquote(paths[0])).size
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the write of an output was committed."""
+    return exists(spark, f"{path}/{SUCCESS_MARKER}")
+
+
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the outputs directly under a folder whose write was committed."""
     file_system, pattern = locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
@@ -58,13 +63,11 @@ def write_table(table: DataFrame, path: str, partition_by: str | None = None) ->
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def write_once(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: str | None = None
-) -> DataFrame:
+def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Return the table at ``path``, building and writing it only if no earlier attempt finished it.
 
     This is what makes jobs restartable: a finished step is reused, and a half-written one is replaced.
     """
-    if exists(spark, f"{path}/{SUCCESS_MARKER}"):
+    if is_finished(spark, path):
         return spark.read.parquet(path)
-    return write_table(build(), path, partition_by)
+    return write_table(build(), path)
