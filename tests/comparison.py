@@ -11,7 +11,7 @@ from widescore.sources.tables import SCHEMAS
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL with every table of the folder registered as a view."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():

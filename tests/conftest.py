@@ -3,19 +3,25 @@ import os
 
 import pytest
 
-from tests.samples import write_planted_tables
+from tests.samples import MANY_PIECES, write_planted_tables
 from widescore.runtime import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs end before the optimising compiler or call-site tracking could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = build_session("widescore-tests", settings)
+    # Started outside the project, the workers cannot import the package, just like executors on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = build_session("widescore-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -47,9 +53,8 @@ def configure(spark):
 
 @pytest.fixture
 def many_pieces(configure):
-    """Keep small inputs in several partitions and Arrow batches, as large ones would be."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    for name, value in MANY_PIECES.items():
+        configure(name, value)
 
 
 @pytest.fixture

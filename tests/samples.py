@@ -13,6 +13,12 @@ from widescore.sources.tables import declared_schema
 
 NAN = float("nan")
 
+# Settings that keep small inputs in several partitions and Arrow batches, as large ones would be.
+MANY_PIECES = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+}
+
 PLANTED = ("shifted", "spread", "coarse", "gappy", "noise", "narrow", "constant", "empty")
 
 

@@ -52,6 +52,15 @@ def test_xlog_files_hold_the_returned_rows(spark, planted_dir, tmp_path):
         np.testing.assert_allclose(written.loc[rows.id_code, list(PLANTED)], np.stack(rows.features).astype(float))
 
 
+def test_real_files_are_numbered_line_by_line_across_blocks(spark, data_dir, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20000")
+    lines = pd.read_parquet(f"{data_dir}/csv_lines.parquet").sort_values("line_no")
+    for name, of_file in lines.groupby("file_name"):
+        (tmp_path / name).write_bytes("".join(of_file.line_text + "\n").encode())
+    dataset_jobs.csv_import_job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(read_table(spark, f"{tmp_path}/out", "csv_lines")) == tuples(read_table(spark, data_dir, "csv_lines"))
+
+
 def test_csv_scan_accounts_for_every_line(spark, data_dir, tmp_path):
     dataset_jobs.csv_scan_job(spark, data_dir, str(tmp_path))
     lines = pd.read_parquet(f"{data_dir}/csv_lines.parquet")
@@ -119,7 +128,7 @@ def test_a_dotted_parameter_changes_one_field_of_the_jobs_own_defaults():
     assert (arguments["network"].rate.policy, arguments["now"].minute) == ("triangular2", 5)
 
 
-@pytest.mark.parametrize("assignment", ["colour=1", "network.colour=1", "parallelism.x=1", "network.rate.policy=cosine"])
+@pytest.mark.parametrize("assignment", ["hue=1", "network.hue=1", "parallelism.x=1", "network.rate.policy=cosine"])
 def test_wrong_parameters_are_refused(assignment):
     with pytest.raises(ValueError, match="Unknown"):
         job_arguments(JOBS["network-cv"], [assignment])

@@ -32,15 +32,17 @@ def test_auc_is_exact_when_one_score_holds_a_third_of_the_rows(spark, many_piece
     assert roc_auc(scored).first().auc == pytest.approx(pair_auc(labels, scores), abs=1e-15)
 
 
-@pytest.mark.parametrize("rows_per_range", [10_000, 70])
-def test_metrics_by_position_match_brute_force_for_any_number_of_ranges(spark, many_pieces, rows_per_range):
+@pytest.mark.parametrize("declared_rows", [600, 10**9], ids=["merged", "ranged"])
+def test_metrics_by_position_match_brute_force_at_any_size(spark, many_pieces, declared_rows):
     random = np.random.default_rng(1)
     labels = random.integers(2, size=600)
     smooth = random.normal(size=600) + labels
     logits = np.column_stack([smooth, smooth.round(), np.zeros(600), 800 * np.sign(smooth)])
-    rows = list(zip(labels.tolist(), logits.tolist(), strict=True))
-    scored = spark.createDataFrame(rows, "target int, scores array<double>")
-    found = metrics_by_position(scored, 600, None, True, rows_per_range).toPandas().sort_values("position")
+    rows = [(7, *row) for row in zip(labels.tolist(), logits.tolist(), strict=True)] + [(8, 1, [0.0] * 4)]
+    scored = spark.createDataFrame(rows, "model int, target int, scores array<double>")
+    metrics = metrics_by_position(scored, declared_rows, by="model", with_loss=True)
+    assert tuples(metrics.where("model = 8")) == [(8, position, None, math.log(2)) for position in range(4)]
+    found = metrics.where("model = 7").toPandas().sort_values("position")
     assert list(found.auc) == pytest.approx([pair_auc(labels, scores) for scores in logits.T], abs=1e-15)
     assert list(found.loss) == pytest.approx(np.mean(np.logaddexp(0, logits.T) - labels * logits.T, axis=1))
 

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_tables import ODD_IDS
 from tests.samples import column, tuples
 from widescore.operators.augment import MAX_BLOCK_ROWS, augment, mixing_plan, shuffle_in_class
 from widescore.operators.folds import SEVEN_FOLDS_TWICE, FoldScheme, assign_folds, fold_roles, with_folds
@@ -63,6 +64,14 @@ def test_a_folds_two_sides_agree_with_the_roles(spark):
         assert sorted(seen + held_out) == column(rows, "id_code")
 
 
+def test_folds_are_found_again_for_any_id(spark):
+    ids = [*ODD_IDS, "it's", "${spark.app.name}", "100%_\\"]
+    rows = spark.createDataFrame([(name, 0) for name in ids], "id_code string, target int")
+    scheme = FoldScheme(n_folds=len(ids))
+    assigned = column(assign_folds(rows, scheme), "fold_no")
+    assert column(with_folds(rows, scheme), "fold_nos") == [[fold_no] for fold_no in assigned]
+
+
 def test_augment_keeps_each_class_values_in_every_copy(spark):
     holes = F.transform("features", lambda value, place: F.when((value + place) % 3 > 0, value))
     rows = numbered(spark, 18, 2).withColumn("features", holes)

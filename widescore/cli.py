@@ -1,4 +1,4 @@
-"""The command line: ``widescore JOB INPUT_DIR OUTPUT_DIR [--set NAME=VALUE ...]``."""
+"""The command line: ``widescore JOB INPUT_DIR OUTPUT_DIR [--set NAME=VALUE ...] [--conf KEY=VALUE ...]``."""
 
 import argparse
 import dataclasses
@@ -15,6 +15,7 @@ from widescore.streaming import customers, scores
 
 JOBS = {
     "feature-report": feature_report,
+    "csv-import": dataset_jobs.csv_import_job,
     "csv-scan": dataset_jobs.csv_scan_job,
     "holdout-split": dataset_jobs.holdout_split_job,
     "xlog-export": dataset_jobs.xlog_export_job,
@@ -67,6 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("input_dir", help="folder with the input tables")
     parser.add_argument("output_dir", help="folder for the results; give the same one to continue a stopped run")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     options = parser.parse_args(argv)
     job = JOBS[options.job]
     try:
@@ -75,7 +77,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("widescore").setLevel(logging.INFO)
-    job(build_session(f"widescore {options.job}"), options.input_dir, options.output_dir, **arguments)
+    spark = build_session(f"widescore {options.job}", dict(setting.split("=", 1) for setting in options.conf))
+    job(spark, options.input_dir, options.output_dir, **arguments)
 
 
 def _parsed(name: str, text: str) -> object:

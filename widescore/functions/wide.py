@@ -4,6 +4,7 @@ They are built as SQL text and parsed in one call, which is much cheaper than on
 column.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,11 @@ def double_literal(number: float | None) -> str:
     return "double(NULL)" if number is None else f"double('{number!r}')"
 
 
+def string_literal(text: str) -> str:
+    """SQL for exactly this text. Braces are escaped so that nothing is taken for a variable to substitute."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
+
+
 def vector_of(names: Sequence[str]) -> Column:
     """The columns as one array, in the given order, with null for missing values."""
     return F.expr(f"array({', '.join(map(nan_as_null, names))})")
@@ -32,8 +38,7 @@ def vector_of(names: Sequence[str]) -> Column:
 
 def name_at(position: Column, names: Sequence[str]) -> Column:
     """The name that stands at a 0-based position."""
-    literals = ("'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" for name in names)
-    return F.get(F.expr(f"array({', '.join(literals)})"), position)
+    return F.get(F.expr(f"array({', '.join(map(string_literal, names))})"), position)
 
 
 def replace_columns(table: DataFrame, formulas: Mapping[str, str]) -> DataFrame:

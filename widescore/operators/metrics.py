@@ -15,15 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widescore.columns import LABEL
-from widescore.functions.matrices import to_numpy
+from widescore.functions.matrices import to_arrow, to_numpy
 from widescore.functions.scalars import cross_entropy, is_number, softplus
 from widescore.operators.ordering import RANGE, cut_into_ranges, sum_before
 
-ROWS_PER_RANGE = 2_000_000
-SAMPLES_PER_RANGE = 200
-RUN_KEYS = ["_group", "position", RANGE]
-
-Boundaries = dict[tuple[int, int], np.ndarray]
+# One task may merge the sorted scores of a position up to this many rows, which is 64 MB at most.
+MAX_MERGED_ROWS = 4_000_000
 
 
 def log_loss(scored: DataFrame, by: Sequence[str] = (), logit: str = "logit") -> DataFrame:
@@ -49,40 +46,35 @@ def auc_and_loss(scored: DataFrame, by: Sequence[str] = (), logit: str = "logit"
             F.sum(F.when(is_number(value), n_pos * softplus(-value) + n_neg * softplus(value))).alias("_loss"),
         )
     )
-    return _across_ranges(ranges, by)
+    lower_negatives = sum_before(n_neg, by, [RANGE]).cast("double")
+    return (
+        ranges.withColumn("_wins", F.col("_wins") + n_pos * lower_negatives)
+        .groupBy(*by)
+        .agg(
+            F.coalesce(F.sum(n_pos), F.lit(0)).alias("n_pos"),
+            F.coalesce(F.sum(n_neg), F.lit(0)).alias("n_neg"),
+            _auc().alias("auc"),
+            F.try_divide(F.sum("_loss"), F.sum(n_pos + n_neg)).alias("loss"),
+        )
+    )
 
 
-def metrics_by_position(
-    scored: DataFrame, n_rows: int, by: str | None = None, with_loss: bool = False, rows_per_range: int = ROWS_PER_RANGE
-) -> DataFrame:
-    """``(position, n_pos, n_neg, auc)`` for every position of the vector ``scores``, and ``loss`` if they are logits.
+def metrics_by_position(scored: DataFrame, n_rows: int, by: str | None = None, with_loss: bool = False) -> DataFrame:
+    """``(position, auc)`` for every position of the vector ``scores``, and ``loss`` on request if they are logits.
 
-    It gives what ``auc_and_loss`` gives on the exploded vectors, for hundreds of boosting rounds or blend weights at
-    once. Tasks shuffle one sorted run per position, class and range instead of one record per score. ``by`` may name
-    an integer column with a few groups. ``n_rows``, the rows per group, only sizes the ranges; an estimate will do.
+    This judges hundreds of boosting rounds or blend weights in one pass. ``by`` may name an integer column with a
+    few groups, and ``n_rows`` is the size of the largest. Up to ``MAX_MERGED_ROWS``, tasks shuffle one sorted run per
+    position and class instead of one record per score; larger tables are exploded and ranked in ranges.
     """
     scored = scored.select((F.col(by) if by else F.lit(0)).alias("_group"), LABEL, "scores")
-    boundaries = _range_boundaries(scored, n_rows, rows_per_range)
-
-    def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups, labels, matrix = map(to_numpy, batch.columns)
-            for group, label in set(zip(groups.tolist(), labels.tolist(), strict=True)):
-                yield _sorted_runs(group, label, matrix[(groups == group) & (labels == label)].T.copy(), boundaries)
-
-    def count_pairs(runs: pa.Table) -> pa.Table:
-        listed = runs.to_pylist()
-        return pa.Table.from_pylist([{key: listed[0][key] for key in RUN_KEYS} | _range_totals(listed, with_loss)])
-
-    keys = ", ".join(f"{key} long" for key in RUN_KEYS)
-    ranges = (
-        scored.mapInArrow(sort_runs, f"{keys}, {LABEL} long, scores binary, counts binary")
-        .groupBy(*RUN_KEYS)
-        .applyInArrow(count_pairs, f"{keys}, n_pos long, n_neg long, _wins double, _loss double")
-    )
-    metrics = _across_ranges(ranges, ["_group", "position"]).withColumn("position", F.col("position").cast("int"))
-    metrics = metrics.withColumnRenamed("_group", by) if by else metrics.drop("_group")
-    return metrics if with_loss else metrics.drop("loss")
+    if n_rows <= MAX_MERGED_ROWS:
+        metrics = _metrics_from_runs(scored, with_loss)
+    else:
+        exploded = scored.select("_group", LABEL, F.posexplode_outer("scores").alias("position", "logit"))
+        metrics = auc_and_loss(exploded, ["_group", "position"])
+    keys = {"_group": by, "position": "position"}
+    wanted = ["auc", "loss"] if with_loss else ["auc"]
+    return metrics.select(*(F.col(key).cast("int").alias(name) for key, name in keys.items() if name), *wanted)
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = "score", error: float = 0.005) -> DataFrame:
@@ -132,57 +124,42 @@ def _auc() -> Column:
     return F.try_divide(F.sum("_wins"), F.sum("n_pos").cast("double") * F.sum("n_neg"))
 
 
-def _across_ranges(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
-    lower_negatives = sum_before(F.col("n_neg"), by, [RANGE]).cast("double")
-    return (
-        ranges.withColumn("_wins", F.col("_wins") + F.col("n_pos") * lower_negatives)
-        .groupBy(*by)
-        .agg(
-            F.coalesce(F.sum("n_pos"), F.lit(0)).alias("n_pos"),
-            F.coalesce(F.sum("n_neg"), F.lit(0)).alias("n_neg"),
-            _auc().alias("auc"),
-            F.try_divide(F.sum("_loss"), F.sum("n_pos") + F.sum("n_neg")).alias("loss"),
-        )
-    )
+def _metrics_from_runs(scored: DataFrame, with_loss: bool) -> DataFrame:
+    def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups, labels, matrix = map(to_numpy, batch.columns)
+            for group, label in set(zip(groups.tolist(), labels.tolist(), strict=True)):
+                columns = matrix[(groups == group) & (labels == label)].T.copy()
+                runs = [
+                    {"_group": group, "position": position, LABEL: label, "run": _sorted_run(column).tobytes()}
+                    for position, column in enumerate(columns)
+                ]
+                yield pa.RecordBatch.from_pylist(runs)
 
+    def count_pairs(runs: pa.Table) -> pa.Table:
+        listed = runs.to_pylist()
+        (negatives, n_neg), (positives, n_pos) = (_merged_runs(listed, label) for label in (0, 1))
+        negatives_up_to = np.concatenate([[0], np.cumsum(n_neg)])
+        below, not_above = (negatives_up_to[np.searchsorted(negatives, positives, side)] for side in ("left", "right"))
+        n_pairs = n_pos.sum() * n_neg.sum()
+        auc = n_pos @ (below + not_above) / 2 / n_pairs if n_pairs else np.nan
+        loss = n_pos @ np.logaddexp(0, -positives) + n_neg @ np.logaddexp(0, negatives) if with_loss else np.nan
+        figures = (to_arrow(np.array([figure])) for figure in (auc, loss / (n_pos.sum() + n_neg.sum())))
+        return pa.table([runs["_group"][:1], runs["position"][:1], *figures], ["_group", "position", "auc", "loss"])
 
-def _range_boundaries(scored: DataFrame, n_rows: int, rows_per_range: int) -> Boundaries:
-    """Per position, scores that cut the rows into ranges of similar size. They affect balance, never the result."""
-    n_ranges = math.ceil(n_rows / rows_per_range)
-    if n_ranges <= 1:
-        return {}
-    shares = F.expr(f"array({', '.join(f'{cut / n_ranges}D' for cut in range(1, n_ranges))})")
-    cuts = (
-        scored.sample(min(1.0, SAMPLES_PER_RANGE * n_ranges / n_rows), seed=0)
-        .select("_group", F.posexplode_outer("scores").alias("position", "score"))
+    return (
+        scored.mapInArrow(sort_runs, f"_group long, position long, {LABEL} long, run binary")
         .groupBy("_group", "position")
-        .agg(F.percentile_approx("score", shares, 10 * n_ranges))
+        .applyInArrow(count_pairs, "_group long, position long, auc double, loss double")
     )
-    return {(group, position): np.unique(found) for group, position, found in cuts.collect()}
-
-
-def _sorted_runs(group: int, label: int, columns: np.ndarray, boundaries: Boundaries) -> pa.RecordBatch:
-    runs = []
-    for position, column in enumerate(columns):
-        scores, counts = np.unique(column, return_counts=True)
-        edges = [0, *np.searchsorted(scores, boundaries.get((group, position), [])), len(scores)]
-        for range_no in np.flatnonzero(np.diff(edges)):
-            run = slice(edges[range_no], edges[range_no + 1])
-            runs.append((group, position, int(range_no), label, scores[run].tobytes(), counts[run].tobytes()))
-    return pa.record_batch(list(zip(*runs, strict=True)), names=[*RUN_KEYS, LABEL, "scores", "counts"])
-
-
-def _range_totals(runs: list[dict], with_loss: bool) -> dict[str, float]:
-    def merged(label: int) -> tuple[np.ndarray, np.ndarray]:
-        own = [run for run in runs if run[LABEL] == label]
-        scores = np.frombuffer(b"".join(run["scores"] for run in own), np.float64)
-        counts = np.frombuffer(b"".join(run["counts"] for run in own), np.int64)
-        order = np.argsort(scores, kind="stable")
-        return scores[order], counts[order]
-
-    (positives, n_pos), (negatives, n_neg) = merged(1), merged(0)
-    negatives_up_to = np.concatenate([[0.0], np.cumsum(n_neg)])
-    below, not_above = (negatives_up_to[np.searchsorted(negatives, positives, side)] for side in ("left", "right"))
-    loss = n_pos @ np.logaddexp(0, -positives) + n_neg @ np.logaddexp(0, negatives) if with_loss else 0
-    wins = n_pos @ (below + not_above) / 2
-    return {"n_pos": int(n_pos.sum()), "n_neg": int(n_neg.sum()), "_wins": float(wins), "_loss": float(loss)}
+
+
+def _sorted_run(scores: np.ndarray) -> np.ndarray:
+    """Pairs of a distinct score and its count, ascending."""
+    return np.column_stack(np.unique(scores.astype(float), return_counts=True))
+
+
+def _merged_runs(runs: list[dict], label: int) -> np.ndarray:
+    """One class's scores in ascending order as the first row, and their counts as the second."""
+    pairs = np.frombuffer(b"".join(run["run"] for run in runs if run[LABEL] == label)).reshape(-1, 2)
+    return pairs.T.take(np.argsort(pairs[:, 0], kind="stable"), axis=1)

@@ -26,6 +26,7 @@ def approx_column_profile(cells: DataFrame, by: Sequence[str] = (FEATURE,)) -> D
     Missing counts as one value, as in the exact profile.
     """
     value = F.col(VALUE)
+    # Adding 0 turns negative zero into zero, and null has a hash of its own.
     fingerprint = F.xxhash64(value + 0.0)
     return cells.groupBy(*by).agg(
         F.count_if(value.isNull()).alias("num_missing"),

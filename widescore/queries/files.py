@@ -38,5 +38,5 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table written as CSV with six decimals, and the written records read back as text."""
     path = scratch_path(spark, "csv-write")
-    write_csv(read_table(spark, data_dir, "train_rows"), path, 6, max_file_rows=ROWS_PER_CSV_FILE)
+    write_csv(spread(read_table(spark, data_dir, "train_rows")), path, decimals=6, max_file_rows=ROWS_PER_CSV_FILE)
     return read_records(spark, path).withColumnRenamed("first_field", ID)

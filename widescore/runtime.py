@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Column stripes and wide projections generate many classes, which every later pass can use again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -76,7 +78,7 @@ def spread(table: DataFrame) -> DataFrame:
     One Parquet file may be a single row group, which only one task can read. Tables of several files stay as they
     are, so large inputs are never shuffled for this.
     """
-    size = files.sole_file_size(table)
+    size = 0 if table.isStreaming else files.sole_file_size(table)
     cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, size // MIN_SPREAD_BYTES), math.ceil(size / MAX_SPREAD_BYTES))
     return table.repartition(tasks) if tasks > 1 else table
@@ -90,10 +92,20 @@ def collect_model(table: DataFrame, numbers_per_row: Column) -> pa.Table:
     return table.toArrow()
 
 
+class _WithCode:
+    """Unpickles as the wrapped value, and unlike a plain broadcast brings the code of its classes along."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
 @contextmanager
 def shared_value(spark: SparkSession, model: object) -> Iterator[Broadcast]:
     """Broadcast a model's current state for one step of an iterative job, and free it everywhere afterwards."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(_WithCode(model))
     try:
         yield shared
     finally:

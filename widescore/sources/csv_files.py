@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from widescore.functions.wide import nan_as_null, replace_columns, vector_of
-from widescore.runtime import spread
 
 DIALECT = {
     "header": True,
@@ -35,9 +34,9 @@ def write_csv(
     """
     floating = [field.name for field in table.schema if isinstance(field.dataType, DoubleType | FloatType)]
     if decimals is None or not floating:
-        text = replace_columns(spread(table), {name: nan_as_null(name) for name in floating})
+        text = replace_columns(table, {name: nan_as_null(name) for name in floating})
     else:
-        text = _with_fixed_decimals(spread(table), floating, decimals)
+        text = _with_fixed_decimals(table, floating, decimals)
     if single_file:
         text = text.repartition(1)
     text.write.options(**DIALECT, **WRITE_OPTIONS, maxRecordsPerFile=max_file_rows).csv(path, mode="overwrite")

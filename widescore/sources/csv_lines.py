@@ -7,11 +7,13 @@ then exactly the declared features, each missing or a finite decimal number.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widescore.columns import FEATURE, FEATURES, ID, LABEL, SPLIT, VECTOR
 from widescore.functions.wide import name_at
+from widescore.operators.ordering import RANGE, with_positions
+from widescore.runtime import checkpoint
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -19,12 +21,30 @@ LINE_KEY = ["file_name", "line_no"]
 MISSING_SPELLINGS = ("", "NA", "NaN", "null")
 
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+FILE_NAME_PATTERN = r".*/((?:train|valid|test)[^/]*\.csv(?:/[^/]+)?)\z"
 INTEGER_PATTERN = r"\A[+-]?[0-9]{1,18}\z"
 
 # No valid field is infinite, so infinity can mark the fields that are not numbers.
 BAD_NUMBER = float("inf")
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines of a folder's ``train*.csv``, ``valid*.csv`` and ``test*.csv``, each a file or a folder.
+
+    A large file is read by many tasks: lines are numbered within each block and offset by the blocks before it.
+    """
+    file_name = F.regexp_extract("_metadata.file_path", FILE_NAME_PATTERN, 1)
+    blocks = spark.read.text(f"{folder}/{{train,valid,test}}*.csv", lineSep="\n").select(
+        file_name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias(RANGE),
+        F.monotonically_increasing_id().alias("_order"),
+        F.regexp_extract(file_name, "^(train|valid|test)", 1).alias(SPLIT),
+        F.col("value").alias("line_text"),
+    )
+    numbered = with_positions(checkpoint(blocks), ["_order"], by=["file_name"])
+    return numbered.select("file_name", (F.col("row_pos") + 1).alias("line_no"), SPLIT, "line_text")
+
+
 def parse_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Type and judge every line but headers and blanks; take the result apart with ``good_rows`` and ``bad_lines``."""
     is_labelled = F.col(SPLIT) != "test"

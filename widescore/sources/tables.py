@@ -1,6 +1,7 @@
 """The input tables and their declared schemas.
 
-An input folder holds each table as ``<name>.parquet`` or ``<name>.csv``, either one file or a folder of files.
+An input folder holds each table as ``<name>.parquet`` or ``<name>.csv``, either one file or a folder of files. The
+customer tables may also be named ``train.csv``, ``valid.csv`` and ``test.csv``.
 """
 
 from collections.abc import Sequence
@@ -46,7 +47,7 @@ def declared_schema(name: str, features: Sequence[str] = FEATURES) -> StructType
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of a table, or None if the folder does not hold it. Parquet wins over CSV."""
-    candidates = (f"{folder}/{name}.{extension}" for extension in ("parquet", "csv"))
+    candidates = (f"{folder}/{name}.parquet", f"{folder}/{name}.csv", f"{folder}/{name.removesuffix('_rows')}.csv")
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
