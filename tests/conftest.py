@@ -14,9 +14,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs end before the optimising compiler or call-site tracking could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     # Started outside the project, the workers cannot import the package, just like executors on a cluster.
     with pytest.MonkeyPatch.context() as patch:

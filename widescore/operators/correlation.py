@@ -46,5 +46,6 @@ def correlations(rows: DataFrame, vector: str) -> DataFrame:
 def as_square_table(pairs: DataFrame, features: Sequence[str]) -> DataFrame:
     """The result of ``correlations`` with one named row and one column per feature, in feature order."""
     rows = pairs.groupBy("feature_a").agg(gather_vector("feature_b", "corr").alias("corr"))
+    # The limit drops nothing. It tells Spark how few rows there are, so they end up sorted in one file.
     in_order = rows.orderBy("feature_a").limit(len(features))
     return unpack(in_order.select(name_at(F.col("feature_a"), features).alias(FEATURE), "corr"), features, "corr")
