@@ -1,5 +1,6 @@
 """Streaming jobs must end with the batch result, however rows arrive and wherever a run is cut off."""
 
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -68,6 +69,14 @@ def test_a_restart_loses_and_doubles_nothing(spark, data_dir, tmp_path, job):
         assert_same_rows(quarantined.toArrow(), run_sql(files_sql.BAD_LINES_SQL, data_dir))
 
 
+def test_a_log_file_that_arrives_twice_counts_once(spark, data_dir, tmp_path):
+    Arrivals(data_dir, tmp_path / "in", "fold_scores")
+    for copy in ("first", "second"):
+        shutil.copyfile(f"{data_dir}/fold_scores.parquet", tmp_path / "in" / "fold_scores.parquet" / f"{copy}.parquet")
+    daily = scores.monitor_loss(spark, f"{tmp_path}/in", f"{tmp_path}/out", Pace(max_files=1))
+    assert_same_rows(daily.toArrow(), run_sql(streams_sql.DAILY_LOSS_SQL, data_dir))
+
+
 def test_a_job_can_start_before_anything_has_arrived(spark, data_dir, tmp_path):
     Arrivals(data_dir, tmp_path / "in", "score_files")
     assert scores.blend_scores(spark, f"{tmp_path}/in", f"{tmp_path}/out").isEmpty()

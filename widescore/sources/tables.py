@@ -7,7 +7,7 @@ customer tables may also be named ``train.csv``, ``valid.csv`` and ``test.csv``.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from widescore.columns import FEATURES, ID, LABEL
 from widescore.functions.wide import quoted
@@ -39,10 +39,8 @@ SCHEMAS = {
 
 def declared_schema(name: str, features: Sequence[str] = FEATURES) -> StructType:
     """The schema that a table must have."""
-    columns = [SCHEMAS[name]]
-    if name in SPLIT_TABLES.values():
-        columns += [f"{quoted(feature)} double" for feature in features]
-    return StructType.fromDDL(", ".join(columns))
+    numeric = features if name in SPLIT_TABLES.values() else ()
+    return StructType([*StructType.fromDDL(SCHEMAS[name]), *(StructField(column, DoubleType()) for column in numeric)])
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:

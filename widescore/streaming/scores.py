@@ -86,7 +86,19 @@ def monitor_loss(spark: SparkSession, input_dir: str, output_dir: str, pace: Pac
         losses = per_customer.join(labels, ID).select(*DAY_KEYS, "n", F.col("by_label")[F.col(LABEL)].alias("loss"))
         stored.merge(losses, batch_no, snapshot=True)
 
-    # The state store compares bytes, so negative zero has to become zero first.
-    distinct = log.withColumn("logit", F.col("logit") + 0.0).dropDuplicates()
-    run_stream(in_batches(distinct, store), output_dir, "daily_loss", pace)
+    run_stream(in_batches(_first_sightings(log), store, "update"), output_dir, "daily_loss", pace)
     return stored.read()
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it, for update mode.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them reaches no task.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
