@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -72,6 +73,19 @@ def cells_of(spark: SparkSession, values: list, labels: list | None = None) -> D
     return spark.createDataFrame(rows, "id_code string, target int, feature int, value double")
 
 
+def failing_once(table: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after emitting them and whose retry reverses them."""
+
+    def emit(batches):
+        is_retry = TaskContext.get().attemptNumber() > 0
+        for batch in batches:
+            yield batch[::-1] if is_retry else batch
+        if not is_retry:
+            raise RuntimeError("made-up loss of an executor")
+
+    return table.mapInArrow(emit, table.schema)
+
+
 def column(table: DataFrame, name: str, order: str = "id_code") -> list:
     """One column's values in the order of another."""
     return [row[name] for row in sorted(table.collect(), key=lambda row: row[order])]

@@ -40,9 +40,10 @@ def test_xlog(spark):
     assert column(transformed, "x") == [-math.log(2), None, None, 0.0, math.log(2), None, None]
 
 
-def test_fill_missing_with_another_value(spark):
-    filled = fill_missing(one_feature(spark, [2.0, NAN, None]), ["x"], value=-1.0)
-    assert tuples(filled) == [("r000", 2.0, 0), ("r001", -1.0, 1), ("r002", -1.0, 1)]
+def test_fill_missing_with_another_value_and_indicators(spark):
+    filled = fill_missing(one_feature(spark, [2.0, NAN, None]), ["x"], value=-1.0, indicator=True)
+    assert filled.columns == ["id_code", "x", "n_filled", "x_missing"]
+    assert tuples(filled) == [("r000", 2.0, 0, 0), ("r001", -1.0, 1, 1), ("r002", -1.0, 1, 1)]
 
 
 def test_other_tables_are_scaled_by_the_training_moments(spark):

@@ -9,6 +9,7 @@ from tests.samples import NAN, cells_of, column, pair_auc, tuples
 from widescore.functions.scalars import clip, sigmoid, snap
 from widescore.operators.metrics import approx_roc_auc, log_loss, mark_best, metrics_by_position, roc_auc
 from widescore.operators.score_log import early_stopping
+from widescore.operators.scores import RECIPES, blend
 
 
 @pytest.mark.parametrize(
@@ -85,6 +86,12 @@ def test_score_formulas_at_their_edges(spark, formula, scores, expected):
     assert column(cells_of(spark, scores).withColumn("result", formula(F.col("value"))), "result") == expected
 
 
+@pytest.mark.parametrize(("normalize", "expected"), [(False, 0.47), (True, 0.47 / 0.9)])
+def test_blend_weights_are_normalised_only_on_request(spark, normalize, expected):
+    aligned = spark.createDataFrame([("c1", 0.2, 0.4, 0.6)], ["id_code", "model_a", "model_b", "model_c"])
+    assert tuples(blend(aligned, {1: RECIPES[1]}, normalize)) == [(1, "c1", pytest.approx(expected))]
+
+
 def test_early_stopping_ignores_ties_gaps_and_everything_after_the_stop(spark):
     curves = {
         "stops": [0.6, 0.7, 0.7, 0.65, 0.99],

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import ODD_IDS
-from tests.samples import column, tuples
+from tests.samples import column, failing_once, tuples
 from widescore.operators.augment import MAX_BLOCK_ROWS, augment, mixing_plan, shuffle_in_class
 from widescore.operators.folds import SEVEN_FOLDS_TWICE, FoldScheme, assign_folds, fold_roles, with_folds
 from widescore.operators.ordering import every_nth, range_holdout
@@ -109,5 +109,16 @@ def test_copies_depend_on_the_seed_and_not_on_partitioning(spark):
     assert np.mean(np.equal(first, second)) < 0.05
 
 
+def test_grouped_features_move_together(spark):
+    shuffled = np.array(column(shuffle_in_class(numbered(spark, 3000, 0), groups=[0, 1, 0, 1]), "features"))
+    assert (shuffled[:, :2] == shuffled[:, 2:]).all() and np.mean(shuffled[:, 0] == shuffled[:, 1]) < 0.01
+
+
+def test_retried_tasks_change_neither_folds_nor_copies(spark):
+    rows = numbered(spark, 300, 30).coalesce(2)
+    assert tuples(assign_folds(failing_once(rows))) == tuples(assign_folds(rows))
+    assert tuples(failing_once(augment(failing_once(rows)))) == tuples(augment(rows))
+
+
 def test_blocks_stay_bounded_for_a_huge_class():
     assert mixing_plan(60_000_000_000) == (MAX_BLOCK_ROWS, 3)

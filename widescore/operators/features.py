@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from widescore.columns import FEATURE, ID, VALUE, VECTOR
 from widescore.functions.hashing import standard_normal
 from widescore.functions.matrices import numpy_column, to_numpy
-from widescore.functions.wide import double_literal, nan_as_null, replace_columns, vector_of
+from widescore.functions.wide import double_literal, nan_as_null, quoted, replace_columns, vector_of
 from widescore.operators.distributions import EDGE_MARGIN, histogram
 from widescore.operators.lookup import ValueLookup
 from widescore.operators.profile import moments
@@ -17,10 +17,16 @@ from widescore.operators.reshape import append_vector, pack, to_cells, unpack
 from widescore.runtime import broadcast_if_small, spread
 
 
-def fill_missing(table: DataFrame, features: Sequence[str], value: float = 0.0) -> DataFrame:
-    """Replace null and NaN features by ``value`` and count the replacements of each row in ``n_filled``."""
-    filler = double_literal(value)
+def fill_missing(table: DataFrame, features: Sequence[str], value: float = 0.0, indicator: bool = False) -> DataFrame:
+    """Replace null and NaN features by ``value`` and count the replacements of each row in ``n_filled``.
+
+    ``indicator`` also adds a 0-or-1 column ``<feature>_missing`` per feature, for learners that take no gaps.
+    """
     counted = table.withColumn("n_filled", F.size(F.filter(vector_of(features), F.isnull)))
+    if indicator:
+        flags = (f"int({nan_as_null(name)} IS NULL) AS {quoted(name + '_missing')}" for name in features)
+        counted = counted.selectExpr("*", *flags)
+    filler = double_literal(value)
     return replace_columns(counted, {name: f"coalesce({nan_as_null(name)}, {filler})" for name in features})
 
 

@@ -6,7 +6,7 @@ score for an id is the latest one written, ties going to the greater. Ids and na
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widescore.columns import ID, LABEL
@@ -58,12 +58,15 @@ def align_scores(template: DataFrame, deliveries: DataFrame, models: Sequence[st
     return template.select(ID).join(scores_by_model(deliveries, models).drop("as_of"), ID, "left")
 
 
-def blend(aligned: DataFrame, recipes: Mapping[int, Mapping[str, float]] = RECIPES) -> DataFrame:
-    """``(recipe_no, id_code, score)``: every recipe's weighted sum of aligned scores."""
-    blends = [
-        F.struct(F.lit(number).alias("recipe_no"), weighted_sum(weights).alias("score"))
-        for number, weights in recipes.items()
-    ]
+def blend(
+    aligned: DataFrame, recipes: Mapping[int, Mapping[str, float]] = RECIPES, normalize: bool = False
+) -> DataFrame:
+    """``(recipe_no, id_code, score)``: every recipe's weighted sum of aligned scores, or on request their mean."""
+
+    def score(weights: Mapping[str, float]) -> Column:
+        return weighted_sum(weights) / sum(weights.values()) if normalize else weighted_sum(weights)
+
+    blends = [F.struct(F.lit(number).alias("recipe_no"), score(recipes[number]).alias("score")) for number in recipes]
     return aligned.select(ID, F.inline(F.array(*blends))).select("recipe_no", ID, "score")
 
 
