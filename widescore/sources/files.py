@@ -1,6 +1,7 @@
 """Parquet outputs and path checks on any file system that Spark can reach."""
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -37,6 +38,18 @@ def status(spark: SparkSession, path: str) -> PathStatus:
     return PathStatus(found.isFile(), found.getLen(), found.getModificationTime())
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """``(path, modified, size)`` of every data file at or below a path. Spark lists large folders in parallel."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return found.selectExpr("path", "modificationTime AS modified", "length AS size")
+
+
+def version(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short digest that changes whenever a file below one of the paths is added, removed or rewritten."""
+    summaries = [listing(spark, path).selectExpr("count(*)", "bit_xor(xxhash64(*))").first()[:] for path in paths]
+    return hashlib.sha256(repr(summaries).encode()).hexdigest()[:16]
+
+
 def sole_file_size(table: DataFrame) -> int:
     """The size in bytes of the only file behind a table, or 0 if it has none or several."""
     paths = table._jdf.inputFiles()
