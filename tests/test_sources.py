@@ -66,7 +66,7 @@ def test_write_once_redoes_a_half_written_step_and_keeps_a_finished_one(spark, t
 
 def test_stored_table_counts_each_batch_once_across_snapshots_and_restarts(spark, tmp_path):
     def opened():
-        return StoredTable(spark, str(tmp_path), TOTALS, add_up, max_changes=2)
+        return StoredTable(spark, str(tmp_path), TOTALS, add_up, max_parts=3)
 
     assert tuples(opened().read()) == []
     for batch_no in range(5):
@@ -75,11 +75,29 @@ def test_stored_table_counts_each_batch_once_across_snapshots_and_restarts(spark
         opened().merge(batch, batch_no)
         opened().merge(batch, 0)
     assert tuples(opened().read()) == [("all", 10), *((f"only {number}", 1) for number in range(5))]
-    assert {path.split("/")[-2] for path in opened().read().inputFiles()} == {
-        "snapshot_000002",
-        "changes_000003",
-        "changes_000004",
-    }
+    assert {int(path.split("/")[-3].removeprefix("batch_")) for path in opened().read().inputFiles()} == {3, 4}
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    def buckets(table):
+        return {path.split("/")[-2] for path in table.inputFiles()}
+
+    stored = StoredTable(spark, str(tmp_path), TOTALS, add_up, ["key"], n_buckets=8, max_parts=1)
+    stored.merge(spark.range(200).selectExpr("string(id) AS key", "1L AS n"), 0)
+    small = spark.createDataFrame([("7", 5)], TOTALS)
+    stored.merge(small, 1)
+    own = stored.read(only=small.select("key"))
+    assert tuples(own) == [("7", 6)] and len(buckets(own)) == 1 and len(buckets(stored.read())) == 8
+    assert {path.name for path in tmp_path.glob("batch_*1/bucket=*")} == buckets(own)
+    assert stored.read().agg(F.count("*"), F.sum("n")).first()[:] == (200, 205)
+
+
+def test_written_csv_reads_back_whatever_the_ids_hold(spark, tmp_path):
+    # Deliberately awkward ids, made up for the test.
+    ids = ["plain", "line\nbreak", "both\r\nkinds", 'a "quote', "com,ma", " padded ", "#hash", "\ufeffmark"]
+    table = spark.createDataFrame([(id_code, 1, 0.5) for id_code in ids], "id_code string, target int, x double")
+    write_csv(table, f"{tmp_path}/valid_rows.csv")
+    assert tuples(read_table(spark, str(tmp_path), "valid_rows", ["x"])) == tuples(table)
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):

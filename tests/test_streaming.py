@@ -64,8 +64,10 @@ def test_a_restart_loses_and_doubles_nothing(spark, data_dir, tmp_path, job):
     arrivals.deliver(2)
     run_and_compare()
 
+    if job is scores.blend_scores:
+        assert any(output.glob("progress/blends/state/**/*.changelog"))
     if job is customers.ingest_csv_lines:
-        quarantined = spark.read.parquet(*map(str, output.glob("quarantine/*"))).drop("line_text")
+        quarantined = spark.read.parquet(*map(str, output.glob("quarantine/*/bucket=*"))).drop("line_text")
         assert_same_rows(quarantined.toArrow(), run_sql(files_sql.BAD_LINES_SQL, data_dir))
 
 

@@ -1,6 +1,7 @@
-"""Batch jobs that bring a stored table up to date. Running one again changes nothing."""
+"""Batch jobs that bring a stored table up to date. A rerun takes in whatever is new and doubles nothing."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,54 +11,80 @@ from widescore.columns import FEATURE, FEATURES, ID, VALUE
 from widescore.operators.profile import add_counts, value_counts
 from widescore.operators.reshape import name_features, to_cells
 from widescore.operators.scores import current_scores
+from widescore.sources import files
+from widescore.sources.score_files import read_deliveries, source_of
 from widescore.sources.stored_table import LatestTable, StoredTable
-from widescore.sources.tables import read_table
+from widescore.sources.tables import SCHEMAS, read_splits, read_table
 
 COUNTS_SCHEMA = f"{FEATURE} string, {VALUE} double, n_before bigint, n_added bigint, n bigint"
 
 
-def score_upsert_job(spark: SparkSession, input_dir: str, output_dir: str, max_commits: int = 64) -> DataFrame:
-    """Merge the delivered score files, in order of arrival, into the stored table ``current_scores``.
+def score_import_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    model_name: str | None = None,
+    written_at: datetime | None = None,
+    delivery_no: int | None = None,
+) -> DataFrame:
+    """Add the ``id_code,target`` files at or below ``input_dir`` to the table ``score_files``, which blending reads.
 
-    A late, older file fills gaps but never replaces a newer score. Each delivery is committed on its own, so a
-    restart continues after the last finished one; a backlog of more than ``max_commits`` is merged in that many
-    groups. Returns ``(model_name, id_code, target, written_at, delivery_no)``.
+    A path tells its file's model and delivery by ``model_name=...`` and ``delivery_no=...`` folders and its UTC time
+    by a stamp; the parameters stand in for what it does not tell. Every record is kept. Each file gets a partition of
+    its own, so the table itself shows which files it holds, and a rerun reads only new or rewritten ones.
     """
-    deliveries = read_table(spark, input_dir, "score_files")
-    stored = StoredTable(spark, f"{output_dir}/current_scores", deliveries.schema, current_scores)
-    number = F.col("delivery_no")
+    path = f"{output_dir}/score_files.parquet"
 
-    def pending() -> DataFrame:
-        done = stored.last_batch()
-        return deliveries if done is None else deliveries.where(number > done)
+    def stored() -> DataFrame:
+        reader = spark.read.schema(f"{SCHEMAS['score_files']}, source string")
+        return reader.parquet(path) if files.exists(spark, path) else reader.parquet()
 
-    shares = [commit / max_commits for commit in range(1, max_commits + 1)]
-    ends = sorted(set(pending().select(number).distinct().agg(F.percentile_approx(number, shares)).first()[0] or []))
-    for end in ends:
-        stored.merge(pending().where(number <= end), end, snapshot=end == ends[-1])
-    return stored.read()
+    found = files.listing(spark, input_dir).withColumn("source", source_of("path", "modified", "size"))
+    new = found.join(stored().select("source").distinct(), "source", "left_anti")
+    deliveries = read_deliveries(spark, [file.path for file in new.collect()], model_name, written_at, delivery_no)
+    deliveries.write.parquet(path, mode="append", partitionBy="source")
+    return stored().drop("source")
 
 
-def stored_counts(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The stored table ``value_counts``: each value's total ``n``, and what the last batch found and added."""
-    return LatestTable(spark, f"{output_dir}/value_counts", StructType.fromDDL(COUNTS_SCHEMA), [FEATURE, VALUE])
+def score_upsert_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Merge the delivered score files, in order of arrival, into the stored table ``current_scores``.
 
+    A late, older file fills gaps but never replaces a newer score. Each delivery is committed on its own, together
+    with a digest of its rows. So a restart continues after the last finished one, and a delivery that has gained a
+    file is merged again. Returns ``(model_name, id_code, target, written_at, delivery_no)``.
+    """
+    deliveries = read_table(spark, input_dir, "score_files")
+    stored = StoredTable(spark, f"{output_dir}/current_scores", deliveries.schema, current_scores, ["model_name"])
+    digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*deliveries.columns).cast("decimal(20)")))
+    for number, content in deliveries.groupBy("delivery_no").agg(digest).orderBy("delivery_no").toLocalIterator():
+        if stored.notes.get(str(number)) != content:
+            stored.merge(deliveries.where(F.col("delivery_no") == number), stored.next_batch, {str(number): content})
+    return stored.read()
+
+
+def merge_counts(rows: DataFrame, output_dir: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the rows whose ids were not counted yet to the stored table ``value_counts``, and return that table.
 
-def merge_counts(stored: StoredTable, cells: DataFrame, features: Sequence[str], batch_no: int) -> None:
-    """Add one numbered batch of cells to the stored counts without reading the earlier rows again."""
-    stored.replace(add_counts(stored.read(), name_features(value_counts(cells), features)), batch_no)
+    It holds each value's total ``n``, and what the last batch with new rows found and added. Of the earlier rows only
+    the ids are read again. A batch's ids are written first and count from the moment that its counts are committed.
+    """
+    spark = rows.sparkSession
+    stored = LatestTable(spark, f"{output_dir}/value_counts", StructType.fromDDL(COUNTS_SCHEMA), [FEATURE, VALUE])
+    *earlier, own = (f"{output_dir}/counted_ids/batch_{number}" for number in range(stored.next_batch + 1))
+    fresh = rows.join(spark.read.parquet(*earlier), ID, "left_anti") if earlier else rows
+    if not files.write_table(fresh.select(ID), own).isEmpty():
+        added = name_features(value_counts(to_cells(fresh, features, striped=not earlier)), features)
+        stored.replace(add_counts(stored.read(), added), stored.next_batch)
+    return stored.read()
 
 
 def value_counts_merge_job(
     spark: SparkSession, input_dir: str, output_dir: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Store the training table's value counts, then merge in the validation rows that it does not hold.
+    """Merge first the training table and then the validation table into the stored counts, each customer once.
 
     Returns ``(feature, value, n_before, n_added, n)``.
     """
-    train = read_table(spark, input_dir, "train_rows", features)
-    new_rows = read_table(spark, input_dir, "valid_rows", features).join(train.select(ID), ID, "left_anti")
-    stored = stored_counts(spark, output_dir)
-    merge_counts(stored, to_cells(train, features), features, batch_no=0)
-    merge_counts(stored, to_cells(new_rows, features, striped=False), features, batch_no=1)
-    return stored.read()
+    train, valid = read_splits(spark, input_dir, ["train", "valid"], features).values()
+    merge_counts(train, output_dir, features)
+    return merge_counts(valid, output_dir, features)

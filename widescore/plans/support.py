@@ -1,6 +1,9 @@
 """What the jobs share: restart folders, log reports and the final score file."""
 
+import dataclasses
+import inspect
 import logging
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from widescore.operators.scores import fill_template
 from widescore.sources import files
 from widescore.sources.score_files import write_score_file
 from widescore.sources.tables import SPLIT_TABLES, find_table
+from widescore.sources.training_log import read_log
 
 log = logging.getLogger(__name__)
 
@@ -21,12 +25,22 @@ def work_folder(
 ) -> str:
     """Where a job keeps its finished steps.
 
-    The name ends in a digest of the settings and of the inputs' paths, sizes and times, so a restart finds its
-    earlier work while a run with other settings or newer inputs starts afresh.
+    The name ends in a digest of the settings and of the paths, sizes and times of all input files, so a restart
+    finds its earlier work while a run with other settings or newer inputs starts afresh.
     """
-    paths = [find_table(spark, input_dir, SPLIT_TABLES[split]) for split in splits]
-    inputs = [(path, tuple(files.status(spark, path))) for path in paths]
-    return f"{output_dir}/{name}-{derive_seed(repr(inputs), repr(settings)):016x}"
+    inputs = files.version(spark, [find_table(spark, input_dir, SPLIT_TABLES[split]) for split in splits])
+    return f"{output_dir}/{name}-{derive_seed(inputs, *map(describe, settings)):016x}"
+
+
+def describe(setting: object) -> str:
+    """A text for a setting that is the same in every process. A function is its code and the values that it uses."""
+    if dataclasses.is_dataclass(setting):
+        return repr({name: describe(value) for name, value in vars(setting).items()})
+    if inspect.isfunction(setting):
+        code, used = setting.__code__, inspect.getclosurevars(setting)
+        values = sorted({**used.globals, **used.nonlocals}.items())
+        setting = code.co_code, code.co_consts, code.co_names, setting.__defaults__, values
+    return re.sub(" at 0x[0-9a-f]+", "", repr(setting))
 
 
 def log_rows(title: str, report: DataFrame) -> None:
@@ -45,6 +59,11 @@ def of_split(table: DataFrame, split: str) -> DataFrame:
     return table.where(F.col(SPLIT) == split)
 
 
+def publish_log(spark: SparkSession, steps_dir: str, output_dir: str) -> DataFrame:
+    """Store what the trainers logged step by step as the one table ``fold_scores``."""
+    return files.write_table(read_log(spark, steps_dir), f"{output_dir}/fold_scores.parquet")
+
+
 def publish_test_scores(
     template: DataFrame, scores: DataFrame, output_dir: str, name: str, single_file: bool
 ) -> DataFrame:

@@ -66,6 +66,15 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table that many jobs read on the executors, in its partitioning. Lost parts are read again."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a table once, count it, and mark it for broadcast only if it is small; otherwise joins shuffle."""
     kept = checkpoint(table)

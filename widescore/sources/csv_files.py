@@ -25,7 +25,12 @@ QUOTED_FIELD_PATTERN = r'(?s)\A"(.*)"'
 
 
 def write_csv(
-    table: DataFrame, path: str, decimals: int | None = None, single_file: bool = False, max_file_rows: int = 0
+    table: DataFrame,
+    path: str,
+    decimals: int | None = None,
+    single_file: bool = False,
+    max_file_rows: int = 0,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Write a folder of CSV files, each with a header, replacing an earlier one.
 
@@ -39,11 +44,18 @@ def write_csv(
         text = _with_fixed_decimals(table, floating, decimals)
     if single_file:
         text = text.repartition(1)
-    text.write.options(**DIALECT, **WRITE_OPTIONS, maxRecordsPerFile=max_file_rows).csv(path, mode="overwrite")
+    writer = text.write.options(**DIALECT, **WRITE_OPTIONS, maxRecordsPerFile=0 if single_file else max_file_rows)
+    writer.partitionBy(list(partition_by)).csv(path, mode="overwrite")
+
+
+def has_line_breaks(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether some quoted field goes on over a line end. This is one parallel scan that parses nothing."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, line_breaks: bool = False
+    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, line_breaks: bool = False
 ) -> DataFrame:
     """Read CSV files, failing on a malformed record. Without a schema the types are inferred in an extra pass.
 

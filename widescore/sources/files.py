@@ -1,13 +1,16 @@
 """Parquet outputs and path checks on any file system that Spark can reach."""
 
 import hashlib
+import re
 from collections.abc import Callable, Iterable
+from contextlib import closing
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+PARQUET_MAGIC = b"PAR1"
 
 # Building dictionaries doubles the time to write hundreds of numeric columns, so wider tables go without.
 MAX_DICTIONARY_COLUMNS = 100
@@ -16,7 +19,6 @@ MAX_DICTIONARY_COLUMNS = 100
 class PathStatus(NamedTuple):
     is_file: bool
     size: int
-    modified: int
 
 
 def locate(spark: SparkSession, path: str):
@@ -32,16 +34,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def status(spark: SparkSession, path: str) -> PathStatus:
-    """Kind, size in bytes and modification time of an existing path."""
+    """Kind and size in bytes of an existing path."""
     file_system, hadoop_path = locate(spark, path)
     found = file_system.getFileStatus(hadoop_path)
-    return PathStatus(found.isFile(), found.getLen(), found.getModificationTime())
+    return PathStatus(found.isFile(), found.getLen())
 
 
 def listing(spark: SparkSession, path: str) -> DataFrame:
     """``(path, modified, size)`` of every data file at or below a path. Spark lists large folders in parallel."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return found.selectExpr("path", "modificationTime AS modified", "length AS size")
+    return found.selectExpr("_metadata.file_path AS path", "modificationTime AS modified", "length AS size")
 
 
 def version(spark: SparkSession, paths: Iterable[str]) -> str:
@@ -69,6 +71,50 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a glob pattern."""
+    file_system, hadoop_path = locate(spark, pattern)
+    return [found.getPath().getName() for found in file_system.globStatus(hadoop_path) or []]
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest path that matches a glob pattern, if any does."""
+    file_system, hadoop_path = locate(spark, pattern)
+    found = file_system.globStatus(hadoop_path)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
+def literal_path(uri: str) -> str:
+    """A URI from ``listing`` as a pattern that matches just that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the first data file at or below a path starts like a Parquet file."""
+    first = listing(spark, path).first()
+    if first is None:
+        return False
+    file_system, hadoop_path = locate(spark, unquote(first.path))
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readNBytes(len(PARQUET_MAGIC))) == PARQUET_MAGIC
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that is either whole or absent, whenever the writer is stopped."""
+    (file_system, draft), (_, final) = locate(spark, f"{path}.draft"), locate(spark, path)
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, final):
+        raise OSError(f"Could not create {path}")
+
+
 def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as stored."""
     writer = table.write.option("parquet.enable.dictionary", len(table.columns) <= MAX_DICTIONARY_COLUMNS)

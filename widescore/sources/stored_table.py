@@ -1,7 +1,7 @@
 """A keyed Parquet table that numbered batches are merged into exactly once."""
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,80 +12,98 @@ from widescore.sources import files
 
 Combine = Callable[[DataFrame], DataFrame]
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
-
-
-class Part(NamedTuple):
-    batch_no: int
-    kind: str
+MANIFEST = "_manifest.json"
 
 
 class StoredTable:
-    """The table is its latest snapshot and the changes since, each a folder committed by an ordinary Spark write.
+    """Rows are hashed into buckets by some of their key columns, and a bucket is a short list of Parquet folders.
 
     ``combine`` reduces the rows that share a key to one, for example by adding them or by keeping the newest. A merge
-    writes only the batch's own rows, so its cost follows the batch and not the table; after ``max_changes`` batches
-    they are folded into a new snapshot. A batch counts once its folder is committed: a repeated batch is ignored and
-    a half-written one is redone. There must be one writer at a time. Folders older than the latest snapshot are no
-    longer read and are left to the storage's retention rules.
+    adds a folder to each bucket that the batch touches, and folds a touched bucket into one folder once it has
+    ``max_parts``. Other buckets are neither read nor written, so the cost follows the batch and not the table.
+
+    A batch counts once its manifest, which lists the live folders, is in place: a repeated batch is ignored and a
+    half-written one is redone. There must be one writer at a time. Folders that the latest manifest does not list are
+    no longer read and are left to the storage's retention rules.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Combine, max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        combine: Combine,
+        bucket_by: Sequence[str] = (),
+        n_buckets: int = 32,
+        max_parts: int = 16,
+    ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._combine, self._max_changes = combine, max_changes
-
-    def last_batch(self) -> int | None:
-        """The number of the last finished batch. Batches must come in ascending order."""
-        return max((part.batch_no for part in self._live_parts()), default=None)
+        self._combine, self._max_parts = combine, max_parts
+        self._bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(n_buckets)) if bucket_by else F.lit(0)
+        latest = files.last_match(spark, f"{path}/batch_*/{MANIFEST}")
+        manifest = json.loads(files.read_text(spark, latest)) if latest else {}
+        self._parts: dict[int, list[int]] = dict(manifest.get("parts", []))
+        self.last_batch: int | None = manifest.get("batch_no")
+        self.notes: dict[str, object] = manifest.get("notes", {})
+
+    @property
+    def next_batch(self) -> int:
+        """The first number that no batch has had. Batches must come in ascending order, from 0."""
+        return 0 if self.last_batch is None else self.last_batch + 1
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current content, one row per key. ``only`` holds values of some key columns to restrict it to."""
-        parts = self._live_parts()
-        rows = self._rows_of(parts) if only is None else self._rows_of(parts).join(only, only.columns, "left_semi")
-        return self._combine(rows) if len(parts) > 1 else rows
-
-    def merge(self, batch: DataFrame, batch_no: int, snapshot: bool = False) -> None:
-        """Insert the batch's new keys and update its old ones. ``snapshot`` also folds in all earlier changes."""
-        if self._has_batch(batch_no):
-            return
-        parts = self._live_parts()
-        if snapshot or sum(part.kind == CHANGES for part in parts) >= self._max_changes:
-            self._write(self._combine(self._rows_of(parts).unionByName(batch)), Part(batch_no, SNAPSHOT))
-        else:
-            self._write(self._combine(batch), Part(batch_no, CHANGES))
+        """The current content, one row per key.
+
+        ``only`` holds values of some key columns, among them all of ``bucket_by``; only their buckets are read.
+        """
+        buckets = self._parts.keys() if only is None else self._touched_by(only, self._parts)
+        rows = self._rows_of(buckets) if only is None else self._rows_of(buckets).join(only, only.columns, "left_semi")
+        return self._combine(rows) if any(len(self._parts[bucket]) > 1 for bucket in buckets) else rows
+
+    def merge(self, batch: DataFrame, batch_no: int, notes: Mapping[str, object] | None = None) -> None:
+        """Insert the batch's new keys and update its old ones. ``notes`` are committed along with it."""
+        if batch_no >= self.next_batch:
+            full = [bucket for bucket, parts in self._parts.items() if len(parts) >= self._max_parts]
+            folded = self._touched_by(batch, full)
+            self._commit(self._combine(self._rows_of(folded).unionByName(batch)), batch_no, folded, notes or {})
 
     def replace(self, content: DataFrame, batch_no: int) -> None:
         """Store the whole content as of a batch, for callers that work it out from ``read`` themselves."""
-        if not self._has_batch(batch_no):
-            self._write(content, Part(batch_no, SNAPSHOT))
-
-    def _has_batch(self, batch_no: int) -> bool:
-        return any(part.batch_no >= batch_no for part in self._live_parts())
+        if batch_no >= self.next_batch:
+            self._commit(content, batch_no, self._parts, {})
 
-    def _live_parts(self) -> list[Part]:
-        names = (name.split("_") for name in files.finished_children(self._spark, self._path))
-        parts = sorted(Part(int(number), kind) for kind, number in names)
-        return parts[max((place for place, part in enumerate(parts) if part.kind == SNAPSHOT), default=0) :]
+    def _touched_by(self, rows: DataFrame, buckets: Collection[int]) -> list[int]:
+        if not buckets:
+            return []
+        return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect() if bucket in buckets]
 
-    def _folder(self, part: Part) -> str:
-        return f"{self._path}/{part.kind}_{part.batch_no:06d}"
+    def _folder(self, batch_no: int) -> str:
+        return f"{self._path}/batch_{batch_no:012d}"
 
-    def _rows_of(self, parts: Sequence[Part]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder, parts))
+    def _rows_of(self, buckets: Collection[int]) -> DataFrame:
+        folders = [f"{self._folder(part)}/bucket={bucket}" for bucket in buckets for part in self._parts[bucket]]
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, part: Part) -> None:
-        rows.write.parquet(self._folder(part), mode="overwrite")
+    def _commit(self, rows: DataFrame, batch_no: int, replaced: Collection[int], notes: Mapping[str, object]) -> None:
+        folder = self._folder(batch_no)
+        rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket").write.parquet(folder, "overwrite", "bucket")
+        parts = {bucket: list(own) for bucket, own in self._parts.items() if bucket not in replaced}
+        for name in files.matching_names(self._spark, f"{folder}/bucket=*"):
+            parts.setdefault(int(name.removeprefix("bucket=")), []).append(batch_no)
+        manifest = {"batch_no": batch_no, "parts": list(parts.items()), "notes": {**self.notes, **notes}}
+        files.publish_text(self._spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
+        self.last_batch, self._parts, self.notes = batch_no, parts, manifest["notes"]
 
 
 class LatestTable(StoredTable):
     """A stored table in which a batch's row replaces whatever an earlier batch said about the same keys."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], **layout):
         versioned = StructType([*schema, StructField("batch_no", LongType())])
-        super().__init__(spark, path, versioned, lambda rows: keep_greatest(rows, keys, ["batch_no"]))
+        super().__init__(spark, path, versioned, lambda rows: keep_greatest(rows, keys, ["batch_no"]), **layout)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         return super().read(only).drop("batch_no")
 
-    def merge(self, batch: DataFrame, batch_no: int, snapshot: bool = False) -> None:
-        super().merge(batch.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no, snapshot)
+    def merge(self, batch: DataFrame, batch_no: int, notes: Mapping[str, object] | None = None) -> None:
+        super().merge(batch.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no, notes)

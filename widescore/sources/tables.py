@@ -1,7 +1,8 @@
 """The input tables and their declared schemas.
 
 An input folder holds each table as ``<name>.parquet`` or ``<name>.csv``, either one file or a folder of files. The
-customer tables may also be named ``train.csv``, ``valid.csv`` and ``test.csv``.
+customer tables may also be named ``train.csv``, ``valid.csv`` and ``test.csv``, and the score template
+``sample_submission.csv``.
 """
 
 from collections.abc import Sequence
@@ -13,9 +14,10 @@ from widescore.columns import FEATURES, ID, LABEL
 from widescore.functions.wide import quoted
 from widescore.runtime import scratch_path
 from widescore.sources import files
-from widescore.sources.csv_files import read_csv
+from widescore.sources.csv_files import has_line_breaks, read_csv
 
 SPLIT_TABLES = {"train": "train_rows", "valid": "valid_rows", "test": "test_rows"}
+OTHER_NAMES = {table: split for split, table in SPLIT_TABLES.items()} | {"score_template": "sample_submission"}
 
 # The three customer tables continue with one double column per feature.
 SCHEMAS = {
@@ -34,6 +36,8 @@ SCHEMAS = {
         "left_child array<int>, right_child array<int>, leaf_value array<double>"
     ),
     "net_weights": "layer_no bigint, unit_no bigint, bias double, weights array<double>",
+    "model_curves": "feature int, k int, mean double, std_pop double, p double, prior double, z_max double, points int",
+    "model_features": "feature int, name string, mean double, deviation double",
 }
 
 
@@ -45,24 +49,35 @@ def declared_schema(name: str, features: Sequence[str] = FEATURES) -> StructType
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of a table, or None if the folder does not hold it. Parquet wins over CSV."""
-    candidates = (f"{folder}/{name}.parquet", f"{folder}/{name}.csv", f"{folder}/{name.removesuffix('_rows')}.csv")
+    candidates = (f"{folder}/{name}.parquet", f"{folder}/{name}.csv", f"{folder}/{OTHER_NAMES.get(name, name)}.csv")
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Read a table with its declared schema, and fail if it lacks a column.
+    """Read a table of a folder with its declared schema, and fail if it lacks a column."""
+    path = find_table(spark, folder, name)
+    if path is None:
+        raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+    return read_path(spark, path, name, features)
+
+
+def read_template(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The score template at ``path``, or else the one in the folder."""
+    return read_path(spark, path, "score_template") if path else read_table(spark, folder, "score_template")
+
+
+def read_path(spark: SparkSession, path: str, name: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Read a Parquet or CSV file or folder of any name as the table ``name``, and fail if it lacks a column.
 
     CSV is parsed once into Parquet under the shared folder, because most jobs make several passes over a few
     columns each.
     """
-    path = find_table(spark, folder, name)
-    if path is None:
-        raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
     schema = declared_schema(name, features)
-    if path.endswith(".csv"):
+    if not path.endswith(".parquet") and not files.holds_parquet(spark, path):
         return files.write_table(_read_csv_by_name(spark, path, schema), scratch_path(spark, name))
     _require_columns(path, spark.read.parquet(path).columns, schema)
-    return spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(path)
+    return table if table.columns == schema.names else table.selectExpr(*map(quoted, schema.names))
 
 
 def read_splits(
@@ -104,4 +119,4 @@ def _read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> Dat
     _require_columns(path, header.names, schema)
     declared = {field.name.lower(): field for field in schema}
     in_file_order = StructType([declared.get(field.name.lower(), field) for field in header])
-    return read_csv(spark, path, in_file_order).selectExpr(*map(quoted, schema.names))
+    return read_csv(spark, path, in_file_order, has_line_breaks(spark, path)).selectExpr(*map(quoted, schema.names))

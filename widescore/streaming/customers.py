@@ -19,7 +19,7 @@ from widescore.models.posterior import (
 from widescore.operators.ordering import keep_greatest
 from widescore.operators.profile import moments
 from widescore.operators.reshape import name_features, to_cells, unpack
-from widescore.runtime import WorkingTable, spread
+from widescore.runtime import WorkingTable, cached, spread
 from widescore.sources import files
 from widescore.sources.csv_lines import LINE_KEY, bad_lines, good_rows, parse_lines
 from widescore.sources.stored_table import LatestTable, StoredTable
@@ -47,8 +47,8 @@ def ingest_csv_lines(
 
     lines = stream_table(spark, input_dir, "csv_lines", max_files=pace.max_files)
     shape = parse_lines(lines, features)
-    customers = StoredTable(spark, f"{output_dir}/customers", typed_rows(shape).schema, latest_lines)
-    quarantine = StoredTable(spark, f"{output_dir}/quarantine", bad_lines(shape).schema, lambda rows: rows.distinct())
+    customers = StoredTable(spark, f"{output_dir}/customers", typed_rows(shape).schema, latest_lines, [ID], 8)
+    quarantine = StoredTable(spark, f"{output_dir}/quarantine", bad_lines(shape).schema, _once, ["file_name"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
         with WorkingTable(spark, "parsed-lines") as staging:
@@ -120,17 +120,22 @@ def refresh_posteriors(
         return with_posteriors(rows.groupBy(FEATURE, "k", "x").agg(*totals), curves)
 
     schema = StructType.fromDDL(CURVES_SCHEMA)
-    stored = StoredTable(spark, f"{output_dir}/posterior_curves", schema, add_bands)
+    stored = StoredTable(spark, f"{output_dir}/posterior_curves", schema, add_bands, max_parts=1)
 
     def merge_cells(cells: DataFrame, batch_no: int) -> None:
         bands = with_posteriors(band_counts(cells, scales, curves), curves)
-        stored.merge(name_features(bands, features).select(schema.names), batch_no, snapshot=True)
+        stored.merge(name_features(bands, features).select(schema.names), batch_no)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        new_rows = batch.join(train.select(ID), ID, "left_anti")
+        new_rows = batch.join(known_ids, ID, "left_anti")
         merge_cells(to_cells(new_rows, features, [LABEL], striped=False), batch_no + 1)
 
     merge_cells(train_cells, batch_no=0)
     arrivals = stream_table(spark, input_dir, "valid_rows", features, pace.max_files)
-    run_stream(arrivals.writeStream.foreachBatch(store), output_dir, "posterior_curves", pace)
+    with cached(train.select(ID).repartition(ID)) as known_ids:
+        run_stream(arrivals.writeStream.foreachBatch(store), output_dir, "posterior_curves", pace)
     return stored.read()
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    return rows.distinct()

@@ -1,9 +1,10 @@
 """Running a streaming query to its end, or for good."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from widescore.runtime import WorkingTable
@@ -23,6 +24,27 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# State is kept on disk and checkpointed as changes, unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Give the queries that start in this block a state store for state that grows with the keys."""
+    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def in_batches(stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
     """A writer that hands every batch and its number to ``store``, which may read it many times or not at all.

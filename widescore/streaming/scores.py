@@ -1,7 +1,8 @@
 """Streams of delivered scores and of the training log.
 
-Reports can arrive days late and must still count, so these queries set no watermark and their state grows with the
-number of keys. On a cluster, keep it in the RocksDB state store.
+Reports can arrive days late and must still count, so these queries set no watermark and what they remember grows
+with the number of keys. It is kept on disk: in the RocksDB state store, or in stored tables of which a batch touches
+only the buckets of its own runs.
 """
 
 from collections.abc import Mapping
@@ -14,9 +15,10 @@ from widescore.columns import ID, LABEL, SPLIT
 from widescore.functions.scalars import softplus, utc_date, weighted_sum
 from widescore.operators.score_log import LABELLED_SPLITS, final_reports, fold_average, usable_reports
 from widescore.operators.scores import RECIPES, scores_by_model
+from widescore.runtime import WorkingTable, cached
 from widescore.sources.stored_table import LatestTable, StoredTable
 from widescore.sources.tables import read_table, stream_table
-from widescore.streaming.runner import CATCH_UP, Pace, in_batches, run_stream
+from widescore.streaming.runner import CATCH_UP, Pace, in_batches, run_stream, state_off_heap
 
 DAY_KEYS = ["run_id", "log_day", SPLIT]
 DAILY_LOSS_SCHEMA = f"run_id bigint, log_day date, {SPLIT} string, n bigint, loss double"
@@ -36,9 +38,10 @@ def blend_scores(
     """
     deliveries = stream_table(spark, input_dir, "score_files", max_files=pace.max_files)
     blends = scores_by_model(deliveries, list(weights)).select(ID, weighted_sum(weights).alias("score"), "as_of")
-    stored = LatestTable(spark, f"{output_dir}/blends", blends.schema, [ID])
+    stored = LatestTable(spark, f"{output_dir}/blends", blends.schema, [ID], bucket_by=[ID], n_buckets=8)
     complete = blends.where(F.col("score").isNotNull())
-    run_stream(in_batches(complete, stored.merge, "update"), output_dir, "blends", pace)
+    with state_off_heap(spark):
+        run_stream(in_batches(complete, stored.merge, "update"), output_dir, "blends", pace)
     return stored.read()
 
 
@@ -50,8 +53,8 @@ def average_folds(spark: SparkSession, input_dir: str, output_dir: str, pace: Pa
     """
     keys = ["run_id", ID]
     log = usable_reports(stream_table(spark, input_dir, "fold_scores", max_files=pace.max_files), ["test"])
-    reports = StoredTable(spark, f"{output_dir}/final_reports", log.schema, final_reports)
-    averages = LatestTable(spark, f"{output_dir}/fold_averages", fold_average(log).schema, keys)
+    reports = StoredTable(spark, f"{output_dir}/final_reports", log.schema, final_reports, ["run_id"])
+    averages = LatestTable(spark, f"{output_dir}/fold_averages", fold_average(log).schema, keys, bucket_by=["run_id"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
         reports.merge(batch, batch_no)
@@ -64,41 +67,30 @@ def average_folds(spark: SparkSession, input_dir: str, output_dir: str, pace: Pa
 def monitor_loss(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep ``daily_loss`` current: ``(run_id, log_day, split, n, loss)`` by the UTC day on which rows were logged.
 
-    Exact repeats count once. A batch is reduced per customer, for either label, before it meets the labels, so an
-    id that floods the log does not flood a task.
+    Exact repeats count once: the table ``seen_reports`` holds the rows counted so far, bucketed by run and day. A
+    batch is reduced per customer, for either label, before it meets the labels, so an id that floods the log does not
+    flood a task. The labels are read and partitioned once.
     """
-    labels = read_table(spark, input_dir, "train_rows", features=())
     log = usable_reports(stream_table(spark, input_dir, "fold_scores", max_files=pace.max_files), LABELLED_SPLITS)
+    log = log.withColumn("log_day", utc_date(F.col("logged_at")))
 
     def pool(rows: DataFrame) -> DataFrame:
         mean = F.sum(F.col("n") * F.col("loss")) / F.sum("n")
         return rows.groupBy(*DAY_KEYS).agg(F.sum("n").alias("n"), mean.alias("loss"))
 
-    stored = StoredTable(spark, f"{output_dir}/daily_loss", StructType.fromDDL(DAILY_LOSS_SCHEMA), pool)
+    stored = StoredTable(spark, f"{output_dir}/daily_loss", StructType.fromDDL(DAILY_LOSS_SCHEMA), pool, max_parts=1)
+    seen = StoredTable(spark, f"{output_dir}/seen_reports", log.schema, lambda rows: rows, ["run_id", "log_day"], 1024)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        logit = F.col("logit")
-        per_customer = (
-            batch.withColumn("log_day", utc_date(F.col("logged_at")))
-            .groupBy(*DAY_KEYS, ID)
-            .agg(F.count("*").alias("n"), F.array(F.avg(softplus(logit)), F.avg(softplus(-logit))).alias("by_label"))
-        )
-        losses = per_customer.join(labels, ID).select(*DAY_KEYS, "n", F.col("by_label")[F.col(LABEL)].alias("loss"))
-        stored.merge(losses, batch_no, snapshot=True)
-
-    run_stream(in_batches(_first_sightings(log), store, "update"), output_dir, "daily_loss", pace)
+        with WorkingTable(spark, "new-reports") as staging:
+            earlier = seen.read(only=batch.select("run_id", "log_day").distinct())
+            new = staging.advance(batch.distinct().join(earlier, batch.columns, "left_anti"))
+            by_label = F.array(F.avg(softplus(F.col("logit"))), F.avg(softplus(-F.col("logit")))).alias("by_label")
+            per_customer = new.groupBy(*DAY_KEYS, ID).agg(F.count("*").alias("n"), by_label).join(labels, ID)
+            # In this order, a batch that is repeated after a stop finds the same new rows or has been counted.
+            stored.merge(per_customer.select(*DAY_KEYS, "n", F.col("by_label")[F.col(LABEL)].alias("loss")), batch_no)
+            seen.merge(new, batch_no)
+
+    with cached(read_table(spark, input_dir, "train_rows", features=()).repartition(ID)) as labels:
+        run_stream(log.writeStream.foreachBatch(store), output_dir, "daily_loss", pace)
     return stored.read()
-
-
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it, for update mode.
-
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them reaches no task.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
