@@ -47,7 +47,7 @@ def test_fill_missing_with_another_value_and_indicators(spark):
 
 
 def test_other_tables_are_scaled_by_the_training_moments(spark):
-    scaler = Standardizer(one_feature(spark, [1.0, 2.0, 3.0, NAN]), ["x"])
+    scaler = Standardizer.fit(one_feature(spark, [1.0, 2.0, 3.0, NAN]), ["x"])
     scaled = scaler.transform(one_feature(spark, [1.0, 2.0, 5.0]))
     assert column(scaled, "x") == pytest.approx([-(1.5**0.5), 0, 3 * 1.5**0.5])
 

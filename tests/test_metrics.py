@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.samples import NAN, cells_of, column, pair_auc, tuples
 from widescore.functions.scalars import clip, sigmoid, snap
 from widescore.operators.metrics import approx_roc_auc, log_loss, mark_best, metrics_by_position, roc_auc
-from widescore.operators.score_log import early_stopping
+from widescore.operators.score_log import early_stopping, labelled_rows
 from widescore.operators.scores import RECIPES, blend
 
 
@@ -33,15 +33,16 @@ def test_auc_is_exact_when_one_score_holds_a_third_of_the_rows(spark, many_piece
     assert roc_auc(scored).first().auc == pytest.approx(pair_auc(labels, scores), abs=1e-15)
 
 
-@pytest.mark.parametrize("declared_rows", [600, 10**9], ids=["merged", "ranged"])
-def test_metrics_by_position_match_brute_force_at_any_size(spark, many_pieces, declared_rows):
+@pytest.mark.parametrize("merged_rows", [10**6, 70], ids=["one range", "nine ranges"])
+def test_metrics_by_position_match_brute_force_at_any_size(spark, many_pieces, monkeypatch, merged_rows):
+    monkeypatch.setattr("widescore.operators.metrics.MAX_MERGED_ROWS", merged_rows)
     random = np.random.default_rng(1)
     labels = random.integers(2, size=600)
     smooth = random.normal(size=600) + labels
     logits = np.column_stack([smooth, smooth.round(), np.zeros(600), 800 * np.sign(smooth)])
     rows = [(7, *row) for row in zip(labels.tolist(), logits.tolist(), strict=True)] + [(8, 1, [0.0] * 4)]
     scored = spark.createDataFrame(rows, "model int, target int, scores array<double>")
-    metrics = metrics_by_position(scored, declared_rows, by="model", with_loss=True)
+    metrics = metrics_by_position(scored, 600, by="model", with_loss=True)
     assert tuples(metrics.where("model = 8")) == [(8, position, None, math.log(2)) for position in range(4)]
     found = metrics.where("model = 7").toPandas().sort_values("position")
     assert list(found.auc) == pytest.approx([pair_auc(labels, scores) for scores in logits.T], abs=1e-15)
@@ -69,6 +70,19 @@ def test_estimated_auc_is_within_its_error(spark):
         assert row.approx_auc == pytest.approx(pair_auc(y, scores), abs=0.005)
 
 
+def test_an_id_with_a_third_of_the_log_is_spread_over_the_label_join(spark, many_pieces, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    log = spark.range(90_000).selectExpr(
+        "1 AS run_id", "'valid' AS split", "string(if(id % 3 = 0, 0, id % 5000)) AS id_code", "sin(id div 6) AS logit"
+    )
+    labels = spark.range(4000).selectExpr("string(id) AS id_code", "int(id % 10 = 0) AS target")
+    rows = labelled_rows(log, labels, "valid", ["run_id"], slice_rows=500)
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.2 * sum(sizes)
+    exact = roc_auc(log.join(labels, "id_code"), ["run_id"], "logit").first()
+    assert tuple(approx_roc_auc(rows, ["run_id"], "logit").first()) == pytest.approx(tuple(exact), abs=0.005)
+
+
 def test_loss_does_not_overflow(spark):
     losses = log_loss(cells_of(spark, [0.0, 800.0, -800.0, 800.0], [1, 0, 1, 1]), ["id_code"], "value")
     assert column(losses, "loss") == [math.log(2), 800, 800, 0]

@@ -224,7 +224,7 @@ def smoothing_search(
 
     scored = pack(valid, features).select(LABEL, numpy_column(score_all, "array<double>", VECTOR).alias("scores"))
     setting = F.array(*(F.struct(F.lit(c).alias("c"), F.lit(n).alias("min_support")) for c, n in settings))
-    aucs = metrics_by_position(scored, valid.count())
+    aucs = metrics_by_position(scored, valid.count(), n_positions=len(settings))
     return aucs.withColumn("_setting", setting[F.col("position")]).select("_setting.*", "auc")
 
 

@@ -1,6 +1,7 @@
 """Transforms of wide tables: filled, scaled and derived features."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from widescore.operators.distributions import EDGE_MARGIN, histogram
 from widescore.operators.lookup import ValueLookup
 from widescore.operators.profile import moments
 from widescore.operators.reshape import append_vector, pack, to_cells, unpack
-from widescore.runtime import broadcast_if_small, spread
+from widescore.runtime import broadcast_if_small, checkpoint, spread
 
 
 def fill_missing(table: DataFrame, features: Sequence[str], value: float = 0.0, indicator: bool = False) -> DataFrame:
@@ -41,16 +42,18 @@ def xlog(table: DataFrame, features: Sequence[str]) -> DataFrame:
     return replace_columns(table, {name: "{0} * ln(abs(2D * {0}))".format(nan_as_null(name)) for name in features})
 
 
+@dataclass(frozen=True)
 class Standardizer:
-    """Z-scores by the mean and population deviation of one table, applicable to any other.
+    """Z-scores by the mean and population deviation of one table, applicable to any other."""
 
-    A constant feature is divided by 1, and a feature without training values becomes null.
-    """
+    scales: dict[str, tuple[float | None, float]]
 
-    def __init__(self, train: DataFrame, features: Sequence[str]):
+    @classmethod
+    def fit(cls, train: DataFrame, features: Sequence[str]) -> "Standardizer":
+        """A constant feature is divided by 1, and a feature without training values becomes null."""
         per_feature = moments(to_cells(train, features)).select(FEATURE, "mean", "std_pop").collect()
         fitted = {features[position]: (mean, deviation or 1.0) for position, mean, deviation in per_feature}
-        self.scales = {name: fitted.get(name, (None, 1.0)) for name in features}
+        return cls({name: fitted.get(name, (None, 1.0)) for name in features})
 
     def transform(self, table: DataFrame) -> DataFrame:
         """Replace every feature by its z-score; missing values become null."""
@@ -83,11 +86,12 @@ class FrequencyExcess:
     """How much more often each value of a table occurs than in an equally large normal sample of its feature.
 
     Values that recur more than a smooth distribution explains, such as defaults, stand out in this feature. A value
-    that the sample never drew has no excess.
+    that the sample never drew has no excess. Both counts are joined to the rows once, within the ``limits`` of
+    ``ValueLookup``, and every form of the result is read from that.
     """
 
-    def __init__(self, table: DataFrame, features: Sequence[str], decimals: int = 4, seed: int = 0):
-        self._table, self._features = table, features
+    def __init__(self, table: DataFrame, features: Sequence[str], decimals: int = 4, seed: int = 0, **limits: int):
+        self._features = features
         sightings = normal_sample(to_cells(table, features, [ID]), decimals, seed).select(
             FEATURE, F.posexplode(F.array(VALUE, "draw")).alias("_is_draw", VALUE)
         )
@@ -95,12 +99,14 @@ class FrequencyExcess:
         counts = sightings.groupBy(FEATURE, VALUE).agg(
             (F.count("*") - n_drawn).alias("n_observed"), F.when(n_drawn > 0, n_drawn).alias("n_drawn")
         )
-        observed = counts.where(F.col("n_observed") > 0)
-        self._lookup = ValueLookup(observed.withColumn("excess", F.col("n_observed") - F.col("n_drawn")))
+        lookup = ValueLookup(counts.where(F.col("n_observed") > 0), **limits)
+        self._counted = checkpoint(lookup.attach_to_rows(table, features, "n_observed", "n_drawn"))
 
     def cells(self) -> DataFrame:
         """``(id_code, feature, n_observed, n_drawn, excess)`` for every cell of the table."""
-        return self._lookup.attach_to_cells(self._table, self._features)
+        cells = self._counted.select(ID, F.posexplode_outer(F.arrays_zip("n_observed", "n_drawn")).alias(FEATURE, "_n"))
+        counts = cells.selectExpr(ID, FEATURE, "bigint(_n.n_observed) AS n_observed", "bigint(_n.n_drawn) AS n_drawn")
+        return counts.withColumn("excess", F.col("n_observed") - F.col("n_drawn"))
 
     def wide(self) -> DataFrame:
         """The table with one added excess column per feature."""
@@ -112,7 +118,8 @@ class FrequencyExcess:
         return append_vector(self._attached(), "excess")
 
     def _attached(self) -> DataFrame:
-        return self._lookup.attach_to_rows(self._table, self._features, "excess")
+        excess = F.zip_with("n_observed", "n_drawn", lambda observed, drawn: observed - drawn)
+        return self._counted.withColumn("excess", excess).drop("n_observed", "n_drawn")
 
 
 def density_names(features: Sequence[str]) -> list[str]:

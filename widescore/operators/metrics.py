@@ -8,6 +8,8 @@ the ranges' class totals.
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from widescore.operators.ordering import RANGE, cut_into_ranges, sum_before
 
 # One task may merge the sorted scores of a position up to this many rows, which is 64 MB at most.
 MAX_MERGED_ROWS = 4_000_000
+MAX_BUNDLED_POSITIONS = 32
+SAMPLED_ROWS_PER_RANGE = 200
 
 
 def log_loss(scored: DataFrame, by: Sequence[str] = (), logit: str = "logit") -> DataFrame:
@@ -46,35 +50,26 @@ def auc_and_loss(scored: DataFrame, by: Sequence[str] = (), logit: str = "logit"
             F.sum(F.when(is_number(value), n_pos * softplus(-value) + n_neg * softplus(value))).alias("_loss"),
         )
     )
-    lower_negatives = sum_before(n_neg, by, [RANGE]).cast("double")
-    return (
-        ranges.withColumn("_wins", F.col("_wins") + n_pos * lower_negatives)
-        .groupBy(*by)
-        .agg(
-            F.coalesce(F.sum(n_pos), F.lit(0)).alias("n_pos"),
-            F.coalesce(F.sum(n_neg), F.lit(0)).alias("n_neg"),
-            _auc().alias("auc"),
-            F.try_divide(F.sum("_loss"), F.sum(n_pos + n_neg)).alias("loss"),
-        )
-    )
+    return _pool_ranges(ranges, by)
 
 
-def metrics_by_position(scored: DataFrame, n_rows: int, by: str | None = None, with_loss: bool = False) -> DataFrame:
+def metrics_by_position(
+    scored: DataFrame, n_rows: int, by: str | None = None, with_loss: bool = False, n_positions: int = 0
+) -> DataFrame:
     """``(position, auc)`` for every position of the vector ``scores``, and ``loss`` on request if they are logits.
 
     This judges hundreds of boosting rounds or blend weights in one pass. ``by`` may name an integer column with a
-    few groups, and ``n_rows`` is the size of the largest. Up to ``MAX_MERGED_ROWS``, tasks shuffle one sorted run per
-    position and class instead of one record per score; larger tables are exploded and ranked in ranges.
+    few groups, and ``n_rows`` is the size of the largest. Tasks shuffle sorted runs instead of one record per score,
+    cut into as many score ranges as keep a merge within ``MAX_MERGED_ROWS``. Without rows, the first ``n_positions``
+    get null metrics.
     """
+    keys, wanted = ["_group", "position"], ["auc", "loss"] if with_loss else ["auc"]
     scored = scored.select((F.col(by) if by else F.lit(0)).alias("_group"), LABEL, "scores")
-    if n_rows <= MAX_MERGED_ROWS:
-        metrics = _metrics_from_runs(scored, with_loss)
-    else:
-        exploded = scored.select("_group", LABEL, F.posexplode_outer("scores").alias("position", "logit"))
-        metrics = auc_and_loss(exploded, ["_group", "position"])
-    keys = {"_group": by, "position": "position"}
-    wanted = ["auc", "loss"] if with_loss else ["auc"]
-    return metrics.select(*(F.col(key).cast("int").alias(name) for key, name in keys.items() if name), *wanted)
+    metrics = _pool_ranges(_ranges_from_runs(scored, n_rows, with_loss), keys)
+    if n_rows == 0:
+        metrics = metrics.unionByName(scored.sparkSession.range(n_positions).toDF("position"), allowMissingColumns=True)
+    named = (F.col(key).cast("int").alias(name) for key, name in zip(keys, [by, "position"], strict=True) if name)
+    return metrics.select(*named, *wanted)
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = "score", error: float = 0.005) -> DataFrame:
@@ -124,39 +119,77 @@ def _auc() -> Column:
     return F.try_divide(F.sum("_wins"), F.sum("n_pos").cast("double") * F.sum("n_neg"))
 
 
-def _metrics_from_runs(scored: DataFrame, with_loss: bool) -> DataFrame:
+def _pool_ranges(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(*by, n_pos, n_neg, auc, loss)`` from the class totals, won pairs and summed loss of each score range."""
+    n_pos, n_neg = F.col("n_pos"), F.col("n_neg")
+    lower_negatives = sum_before(n_neg, by, [RANGE]).cast("double")
+    return (
+        ranges.withColumn("_wins", F.col("_wins") + n_pos * lower_negatives)
+        .groupBy(*by)
+        .agg(
+            F.coalesce(F.sum(n_pos), F.lit(0)).alias("n_pos"),
+            F.coalesce(F.sum(n_neg), F.lit(0)).alias("n_neg"),
+            _auc().alias("auc"),
+            F.try_divide(F.sum("_loss"), F.sum(n_pos + n_neg)).alias("loss"),
+        )
+    )
+
+
+def _range_bounds(scored: DataFrame, n_rows: int) -> dict[tuple[int, int], np.ndarray]:
+    """Where the score ranges of each group and position meet. They only balance the work, so a sample will do."""
+    n_ranges = math.ceil(n_rows / MAX_MERGED_ROWS)
+    if n_ranges < 2:
+        return {}
+    sample = scored.sample(min(1.0, SAMPLED_ROWS_PER_RANGE * n_ranges / n_rows), seed=0)
+    cells = sample.select("_group", F.posexplode("scores").alias("position", "score")).groupBy("_group", "position")
+    bounds = cells.agg(F.percentile_approx("score", [cut / n_ranges for cut in range(1, n_ranges)]))
+    return {(group, position): np.array(found) for group, position, found in bounds.collect()}
+
+
+def _ranges_from_runs(scored: DataFrame, n_rows: int, with_loss: bool) -> DataFrame:
+    bounds = _range_bounds(scored, n_rows)
+    # The positions of a small table are merged several at a time, since each call of a function has its price.
+    bundle = max(1, min(MAX_BUNDLED_POSITIONS, MAX_MERGED_ROWS // max(n_rows, 1)))
+    key_of = itemgetter("_group", "position", RANGE)
+
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups, labels, matrix = map(to_numpy, batch.columns)
             for group, label in set(zip(groups.tolist(), labels.tolist(), strict=True)):
-                columns = matrix[(groups == group) & (labels == label)].T.copy()
                 runs = [
-                    {"_group": group, "position": position, LABEL: label, "run": _sorted_run(column).tobytes()}
-                    for position, column in enumerate(columns)
+                    {"_group": group, "position": position, RANGE: range_no, LABEL: label, "run": run.tobytes()}
+                    for position, scores in enumerate(matrix[(groups == group) & (labels == label)].T.copy())
+                    for range_no, run in enumerate(_sorted_runs(scores, bounds.get((group, position), ())))
+                    if len(run)
                 ]
                 yield pa.RecordBatch.from_pylist(runs)
 
     def count_pairs(runs: pa.Table) -> pa.Table:
-        listed = runs.to_pylist()
-        (negatives, n_neg), (positives, n_pos) = (_merged_runs(listed, label) for label in (0, 1))
-        negatives_up_to = np.concatenate([[0], np.cumsum(n_neg)])
-        below, not_above = (negatives_up_to[np.searchsorted(negatives, positives, side)] for side in ("left", "right"))
-        n_pairs = n_pos.sum() * n_neg.sum()
-        auc = n_pos @ (below + not_above) / 2 / n_pairs if n_pairs else np.nan
-        loss = n_pos @ np.logaddexp(0, -positives) + n_neg @ np.logaddexp(0, negatives) if with_loss else np.nan
-        figures = (to_arrow(np.array([figure])) for figure in (auc, loss / (n_pos.sum() + n_neg.sum())))
-        return pa.table([runs["_group"][:1], runs["position"][:1], *figures], ["_group", "position", "auc", "loss"])
+        listed = groupby(sorted(runs.to_pylist(), key=key_of), key_of)
+        rows = [(*key, *_range_totals(list(own), with_loss)) for key, own in listed]
+        return pa.table(list(zip(*rows)), ["_group", "position", RANGE, "n_pos", "n_neg", "_wins", "_loss"])
 
+    keys = f"_group long, position long, {RANGE} long"
     return (
-        scored.mapInArrow(sort_runs, f"_group long, position long, {LABEL} long, run binary")
-        .groupBy("_group", "position")
-        .applyInArrow(count_pairs, "_group long, position long, auc double, loss double")
+        scored.mapInArrow(sort_runs, f"{keys}, {LABEL} long, run binary")
+        .groupBy("_group", F.expr(f"position div {bundle}"), RANGE)
+        .applyInArrow(count_pairs, f"{keys}, n_pos long, n_neg long, _wins double, _loss double")
     )
 
 
-def _sorted_run(scores: np.ndarray) -> np.ndarray:
-    """Pairs of a distinct score and its count, ascending."""
-    return np.column_stack(np.unique(scores.astype(float), return_counts=True))
+def _range_totals(runs: list[dict], with_loss: bool) -> tuple[int, int, float, float]:
+    """Positives, negatives, pairs won by the positives and summed loss of one range."""
+    (negatives, n_neg), (positives, n_pos) = (_merged_runs(runs, label) for label in (0, 1))
+    negatives_up_to = np.concatenate([[0], np.cumsum(n_neg)])
+    below, not_above = (negatives_up_to[np.searchsorted(negatives, positives, side)] for side in ("left", "right"))
+    loss = n_pos @ np.logaddexp(0, -positives) + n_neg @ np.logaddexp(0, negatives) if with_loss else 0.0
+    return int(n_pos.sum()), int(n_neg.sum()), n_pos @ (below + not_above) / 2, loss
+
+
+def _sorted_runs(scores: np.ndarray, bounds: Sequence[float]) -> list[np.ndarray]:
+    """Per range, pairs of a distinct score and its count, ascending."""
+    pairs = np.column_stack(np.unique(scores.astype(float), return_counts=True))
+    return np.split(pairs, np.searchsorted(pairs[:, 0], bounds))
 
 
 def _merged_runs(runs: list[dict], label: int) -> np.ndarray:

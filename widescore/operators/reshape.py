@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widescore.columns import FEATURE, ID, LABEL, SPLIT, VALUE, VECTOR
@@ -97,6 +97,11 @@ def to_cells(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
     )
 
 
+def all_features(spark: SparkSession, features: Sequence[str]) -> DataFrame:
+    """One row with the position of each feature, for results that list features even if a table has no rows."""
+    return spark.range(0, len(features), 1, 1).select(F.col("id").cast("int").alias(FEATURE))
+
+
 def name_features(table: DataFrame, features: Sequence[str], columns: Sequence[str] = (FEATURE,)) -> DataFrame:
     """Replace feature positions by feature names."""
     return table.withColumns({column: name_at(F.col(column), features) for column in columns})

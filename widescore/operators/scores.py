@@ -75,7 +75,7 @@ def blend_weight_search(scored: DataFrame, first: str, second: str, step_pct: in
     weights = [pct / 100 for pct in range(0, 101, step_pct)]
     blends = F.transform(F.lit(weights), lambda weight: weight * F.col(first) + (1 - weight) * F.col(second))
     scored = checkpoint(scored.select(LABEL, first, second))
-    aucs = metrics_by_position(scored.select(LABEL, blends.alias("scores")), scored.count())
+    aucs = metrics_by_position(scored.select(LABEL, blends.alias("scores")), scored.count(), n_positions=len(weights))
     return mark_best(aucs.select((F.col("position") * step_pct).alias("weight_pct"), "auc"), "weight_pct")
 
 

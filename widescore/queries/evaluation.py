@@ -21,8 +21,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same AUC within 0.005, straight from the log without removing repeats or ranking rows."""
-    rows = score_log.usable_reports(read_table(spark, data_dir, "fold_scores"), ["valid"])
-    return metrics.approx_roc_auc(rows.join(_labels(spark, data_dir), ID), ["run_id", "step"], "logit")
+    log, by = read_table(spark, data_dir, "fold_scores"), ["run_id", "step"]
+    return metrics.approx_roc_auc(score_log.labelled_rows(log, _labels(spark, data_dir), "valid", by), by, "logit")
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The posterior-curve model: its curves, scores, checks and tuning."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from widescore.columns import FEATURES, ID, LABEL, SPLIT, VALUE
 from widescore.models import posterior
@@ -62,7 +63,8 @@ def every_nth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bayes_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's exact AUC on its own training rows and on the validation rows."""
-    return roc_auc(bayes_score(spark, data_dir), [SPLIT])
+    splits = spark.range(1).select(F.explode(F.lit(["train", "valid"])).alias(SPLIT))
+    return splits.join(roc_auc(bayes_score(spark, data_dir), [SPLIT]), SPLIT, "left").fillna(0, ["n_pos", "n_neg"])
 
 
 def bayes_smoothing_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from widescore.columns import FEATURE, FEATURES, ID, LABEL, SPLIT, VALUE
-from widescore.operators import distributions, metrics, profile, sketches
-from widescore.operators.reshape import name_features, stack, to_cells
+from widescore.operators import distributions, drift, metrics, profile, sketches
+from widescore.operators.reshape import all_features, name_features, stack, to_cells
 from widescore.plans import feature_report as report_plan
 from widescore.plans.incremental_jobs import value_counts_merge_job
 from widescore.runtime import scratch_path
@@ -35,12 +35,18 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowest_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 training features with the fewest distinct values."""
-    return profile.lowest_cardinality(_named(_exact_profile(_cells(spark, data_dir))))
+    return profile.lowest_cardinality(_per_feature(read_table(spark, data_dir, "train_rows"), _exact_profile))
 
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and both standard deviations of every training feature."""
-    return _named(profile.moments(_cells(spark, data_dir)).select(FEATURE, "n", "mean", "std_pop", "std_samp"))
+    moments = _per_feature(read_table(spark, data_dir, "train_rows"), profile.moments)
+    return moments.select(FEATURE, "n", "mean", "std_pop", "std_samp")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every feature's distribution and share of missing cells moved from the training to the scoring table."""
+    return _named(drift.feature_drift(*read_splits(spark, data_dir, ["train", "test"]).values(), FEATURES))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +104,8 @@ def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each raw training feature alone separates the classes."""
-    return _named(metrics.roc_auc(_cells(spark, data_dir, [LABEL]), [FEATURE], VALUE))
+    train = read_table(spark, data_dir, "train_rows")
+    return _per_feature(train, lambda cells: metrics.roc_auc(cells, [FEATURE], VALUE), [LABEL])
 
 
 def feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +127,13 @@ def _exact_profile(cells: DataFrame) -> DataFrame:
 
 def _for_train_and_test(spark: SparkSession, data_dir: str, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
     tables = read_splits(spark, data_dir, ["train", "test"])
-    return _named(stack({split: describe(to_cells(table, FEATURES)) for split, table in tables.items()}))
+    return stack({split: _per_feature(table, describe) for split, table in tables.items()})
+
+
+def _per_feature(table: DataFrame, describe: Callable[[DataFrame], DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """One named row per feature from a table's cells. Without rows, its counts are 0 and its other figures null."""
+    described = describe(to_cells(table, FEATURES, keep))
+    if table.isEmpty():
+        counts = [name for name, kind in described.dtypes if kind == "bigint"]
+        described = all_features(table.sparkSession, FEATURES).join(described, FEATURE, "left").fillna(0, counts)
+    return _named(described)

@@ -116,3 +116,20 @@ SELECT * FROM (
 )
 WHERE feature IN (SELECT feature FROM coarsest)
 """
+
+FEATURE_DRIFT_SQL = f"""
+WITH {CELLS},
+shares AS (
+    SELECT feature, split, value,
+        count(value) FILTER (split = 'train') OVER so_far / nullif(count(value) FILTER (split = 'train') OVER whole, 0)
+        - count(value) FILTER (split = 'test') OVER so_far / nullif(count(value) FILTER (split = 'test') OVER whole, 0)
+        AS gap
+    FROM cells WHERE split <> 'valid'
+    WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value)
+)
+SELECT feature, count(value) FILTER (split = 'train') AS n_train, count(value) FILTER (split = 'test') AS n_test,
+       avg((value IS NULL)::INT) FILTER (split = 'test') - avg((value IS NULL)::INT) FILTER (split = 'train')
+           AS missing_shift,
+       max(abs(gap)) AS distance
+FROM shares GROUP BY feature
+"""
