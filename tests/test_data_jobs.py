@@ -1,11 +1,15 @@
+import json
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import PLANTED, csv_lines_in, tuples
+from tests.samples import PLANTED, csv_lines_in, planted_rows, tuples
 from widescore.cli import JOBS, job_arguments, main
 from widescore.columns import FEATURES
+from widescore.models.network_training import CyclicRate, NetworkParams
 from widescore.operators.features import excess_names
 from widescore.operators.folds import FoldScheme
 from widescore.operators.reshape import pack
@@ -13,7 +17,9 @@ from widescore.operators.scores import current_scores
 from widescore.plans import dataset_jobs
 from widescore.plans.boosting_jobs import LABEL_BOOSTING
 from widescore.plans.feature_report import feature_report
-from widescore.plans.incremental_jobs import score_upsert_job, value_counts_merge_job
+from widescore.plans.incremental_jobs import score_import_job, score_upsert_job, value_counts_merge_job
+from widescore.plans.posterior_jobs import bayes_cv_job
+from widescore.plans.support import work_folder
 from widescore.sources.tables import read_table
 
 
@@ -97,15 +103,15 @@ def test_score_upsert_continues_after_the_last_finished_delivery(spark, data_dir
     arrivals, output = tmp_path / "score_files.parquet", tmp_path / "out"
     arrivals.mkdir()
     pq.write_table(deliveries.filter(is_early), arrivals / "early.parquet")
-    score_upsert_job(spark, str(tmp_path), str(output), max_commits=2)
+    score_upsert_job(spark, str(tmp_path), str(output))
     early_files = files_under(output)
-    assert len({path.parent for path in early_files}) == 2
+    assert len({path.parent.parent for path in early_files}) == 5
 
     pq.write_table(deliveries.filter(~is_early), arrivals / "late.parquet")
     expected = tuples(current_scores(read_table(spark, data_dir, "score_files")))
     assert tuples(score_upsert_job(spark, str(tmp_path), str(output))) == expected
     all_files = files_under(output)
-    assert early_files.items() < all_files.items() and len({path.parent for path in all_files}) == 2 + 7
+    assert early_files.items() < all_files.items() and len({path.parent.parent for path in all_files}) == 5 + 7
     assert tuples(score_upsert_job(spark, str(tmp_path), str(output))) == expected and files_under(output) == all_files
 
 
@@ -114,6 +120,90 @@ def test_merging_the_same_counts_again_changes_nothing(spark, planted_dir, tmp_p
     assert first == second and ("constant", 0.1, 2000, 600, 2600) in first
 
 
+def test_a_delivery_may_arrive_over_two_runs(spark, data_dir, tmp_path):
+    deliveries = pd.read_parquet(f"{data_dir}/score_files.parquet").query("delivery_no <= 2")
+    (tmp_path / "score_files.parquet").mkdir()
+    for half in (0, 1):
+        deliveries[half::2].to_parquet(tmp_path / "score_files.parquet" / f"{half}.parquet", index=False)
+        stored = score_upsert_job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(stored) == tuples(current_scores(read_table(spark, str(tmp_path), "score_files")))
+
+
+def test_every_new_batch_is_counted_and_no_customer_twice(spark, tmp_path):
+    def merged_after(name, rows):
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+        return tuples(value_counts_merge_job(spark, str(tmp_path), f"{tmp_path}/out", ["constant"]))
+
+    pq.write_table(planted_rows(50, 0), tmp_path / "train_rows.parquet")
+    assert merged_after("valid_rows", planted_rows(60, 1)) == [("constant", 0.1, 50, 10, 60)]
+    assert merged_after("valid_rows", planted_rows(7, 2, "new")) == [("constant", 0.1, 60, 7, 67)]
+    assert merged_after("valid_rows", planted_rows(7, 2, "new")) == [("constant", 0.1, 60, 7, 67)]
+    assert merged_after("train_rows", planted_rows(63, 3)) == [("constant", 0.1, 67, 3, 70)]
+
+
+def test_a_file_added_inside_a_partition_folder_is_not_missed(spark, tmp_path):
+    partition = tmp_path / "train_rows.parquet" / "day=1"
+    partition.mkdir(parents=True)
+    pq.write_table(planted_rows(5, 0, "u").drop_columns("target"), tmp_path / "test_rows.parquet")
+    for name, n_rows, total in (("a", 40, 40), ("b", 60, 100)):
+        pq.write_table(planted_rows(n_rows, 0, name), partition / f"{name}.parquet")
+        scores = bayes_cv_job(spark, str(tmp_path), f"{tmp_path}/out", ["shifted"], folds=FoldScheme(n_folds=2))
+        assert scores.where("split = 'train'").count() == total
+
+
+def test_a_restart_knows_a_callers_rate_function_by_what_it_does(spark, planted_dir):
+    def settings(scale):
+        return NetworkParams(rate=CyclicRate(policy=lambda cycle, batch: scale / cycle))
+
+    kept = [settings(1), settings(1), settings(2)]
+    first, same, other = (work_folder(spark, planted_dir, "out", ["train"], "job", own) for own in kept)
+    assert first == same != other
+
+
+def test_score_files_are_imported_once_each_as_they_arrive(spark, tmp_path):
+    def deliver(path, text):
+        (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / path).write_text("id_code,target\n" + text)
+
+    def imported(**given):
+        rows = score_import_job(spark, f"{tmp_path}/in", f"{tmp_path}/out", **given)
+        return tuples(rows.selectExpr("model_name", "id_code", "target", "string(written_at)", "delivery_no"))
+
+    described = "delivery_no=3/model_name=a+b%2F[c] d/2025-04-03_09_05_sub"
+    deliver(f"{described}/first.csv", 'x,0.5\nx,0.5\n,\n"two\nlines",NaN\n')
+    assert len(imported()) == len(imported()) == 4
+    deliver(f"{described}/second.csv", " y,7\n")
+    deliver("blend.csv", "z,-1\n")
+    with pytest.raises(Exception, match="this path does not tell it"):
+        imported()
+    records = [("x", 0.5), ("x", 0.5), (None, None), ("two\nlines", None), (" y", 7.0)]
+    expected = [("a+b/[c] d", *record, "2025-04-03 09:05:00", 3) for record in records]
+    expected += [("mix", "z", -1.0, "2025-05-01 00:00:00", 9)]
+    assert imported(model_name="mix", written_at=datetime(2025, 5, 1), delivery_no=9) == sorted(expected, key=repr)
+
+
+def test_from_csv_files_through_two_stored_models_to_a_blend_by_command_line(spark, planted_dir, tmp_path):
+    def run(job, source, target, *settings):
+        main([job, f"{tmp_path}/{source}", f"{tmp_path}/{target}", *(f"--set={setting}" for setting in settings)])
+
+    (tmp_path / "labelled").mkdir()
+    files = {"train_rows": "labelled/train.csv", "valid_rows": "labelled/valid.csv"}
+    for name, path in (files | {"test_rows": "new customers", "score_template": "wanted.txt"}).items():
+        pd.read_parquet(f"{planted_dir}/{name}.parquet").to_csv(tmp_path / path, index=False)
+    features = f"features={json.dumps(PLANTED)}"
+    run("bayes-fit", "labelled", "curves", features, "curves.min_support=50")
+    run("boosted-fit", "labelled", "trees", features, "boosting.max_rounds=100")
+    for number, model in enumerate(["curves", "trees"]):
+        run("model-score", model, f"{model}-scores", f"table={tmp_path}/new customers")
+        run("score-import", f"{model}-scores", "delivered", f"model_name={model}", f"delivery_no={number}")
+    weights = 'first_weights={"trees": 1}', 'second_weights={"curves": 0.25, "trees": 0.75}'
+    run("blend", "delivered", "final", f"template_path={tmp_path}/wanted.txt", *weights)
+    folders = *tmp_path.glob("curves-scores/*"), *tmp_path.glob("trees-scores/*"), tmp_path / "final" / "blend"
+    curves, trees, blend = (read_csv_folder(folder).set_index("id_code").target for folder in folders)
+    assert len(blend) == 300 and blend.count() == 299 and blend.nunique() > 200
+    np.testing.assert_allclose(blend, (0.25 * curves + 0.75 * trees).reindex(blend.index))
+
+
 def test_the_command_line_runs_a_job_with_parameters(spark, data_dir, tmp_path, job_log):
     main(["blend", data_dir, str(tmp_path), "--set", "single_file=true", "--set", 'second_weights={"model_b": 0}'])
     ((header, *lines),) = csv_lines_in(tmp_path / "blend")

@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 from datetime import datetime
 from types import SimpleNamespace
@@ -6,17 +7,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.samples import PLANTED, auc_against, column, tuples
-from widescore.models.network import Network
+from tests.samples import PLANTED, auc_against, column, pair_auc, tuples
 from widescore.models.network_training import NetworkParams
 from widescore.models.trees import Booster
 from widescore.models.waves import BoostingParams
-from widescore.operators.features import Standardizer
 from widescore.operators.folds import FoldScheme
 from widescore.operators.reshape import pack
-from widescore.plans import blend_jobs, boosting_jobs, network_jobs
+from widescore.plans import blend_jobs, boosting_jobs, model_jobs, network_jobs
+from widescore.queries import learners
 from widescore.sources.score_files import read_score_file
-from widescore.sources.tables import read_splits, read_table
+from widescore.sources.tables import read_table
 
 BOOSTING = BoostingParams(rate=0.02, input_share=0.4, max_rounds=40, max_depth=3, min_leaf_rows=20, min_leaf_hessian=1)
 NETWORK = NetworkParams(hidden=4, epochs=2, batch_rows=8, shards=2)
@@ -48,6 +48,31 @@ def assert_fills_template(spark, path, scores: pd.DataFrame):
     np.testing.assert_array_equal(written, expected)
 
 
+def assert_logs_every_customer(spark, folder, steps):
+    log = read_table(spark, str(folder), "fold_scores").toPandas().groupby(["run_id", "repeat_no", "fold_no", "step"])
+    assert log.size().to_dict() == log.id_code.nunique().to_dict() == dict.fromkeys(steps, 2000)
+
+
+def test_the_training_log_holds_every_step_with_its_metrics(spark, planted_dir, tmp_path):
+    boosting = replace(BOOSTING, log_every=15)
+    log = model_jobs.training_log_job(spark, planted_dir, str(tmp_path), PLANTED, boosting, NETWORK).toPandas()
+    steps = [(1, 15), (1, 30), (1, 40), (2, 1), (2, 2)]
+    assert_logs_every_customer(spark, tmp_path, [(run, 0, 0, step) for run, step in steps])
+    assert ((log.split == "valid") == (log.id_code >= "c01600")).all() and len(log) == 2000 * len(steps)
+    for _, rows in log.groupby(["run_id", "step", "split"]):
+        np.testing.assert_allclose(rows.loss, np.mean(np.logaddexp(0, rows.logit) - rows.target * rows.logit))
+        np.testing.assert_allclose(rows.auc, pair_auc(rows.target, rows.logit))
+    reports = (pd.read_parquet(tmp_path / name) for name in ("learning_curve", "early_stopping", "cv_summary"))
+    assert list(map(len, reports)) == [5, 2, 2] and log.groupby("run_id").auc.max().min() > 0.8
+
+
+def test_the_booster_query_runs_until_its_patience_ends(spark, data_dir, job_log):
+    result = learners.boosted_fit(spark, data_dir).toPandas()
+    *regular, last = (record.args[1] for record in job_log.records if "train AUC" in record.msg)
+    assert set(result.best_round) == {last - 3000} and regular == list(range(500, last, 500))
+    assert auc_against(result, data_dir, "valid") > 0.9
+
+
 def test_boosted_fit_delivers_a_model_that_scores_other_tables(spark, planted_dir, tmp_path):
     result = boosting_jobs.boosted_fit_job(spark, planted_dir, str(tmp_path), PLANTED, BOOSTING)
     stored = Booster.from_table(read_table(spark, str(tmp_path), "booster_trees"))
@@ -62,7 +87,8 @@ def test_boosted_cv_augments_training_rows_only_and_resumes(spark, planted_dir,
     scheme = FoldScheme(n_folds=2, n_repeats=2)
 
     def run():
-        return boosting_jobs.boosted_cv_job(spark, planted_dir, str(tmp_path), PLANTED, BOOSTING, scheme, 3, NOW)
+        settings = PLANTED, BOOSTING, scheme, 3, NOW
+        return boosting_jobs.boosted_cv_job(spark, planted_dir, str(tmp_path), *settings, log_run_id=7)
 
     with pytest.raises(Stopped):
         run()
@@ -72,6 +98,7 @@ def test_boosted_cv_augments_training_rows_only_and_resumes(spark, planted_dir,
     assert auc_against(scores, planted_dir, "train") > 0.8
     assert_fills_template(spark, tmp_path / "2025-04-03_09_05_sub", scores)
 
+    assert_logs_every_customer(spark, tmp_path, [(7, repeat, fold, 40) for repeat in (0, 1) for fold in (0, 1)])
     for _, rows in calls[0][0].toPandas().groupby("model_no"):
         enlarged, held_out = rows[rows.role == "train"], rows[rows.role == "valid"]
         assert len(held_out) == 1000 and set(held_out.id_code).isdisjoint(enlarged.id_code)
@@ -130,10 +157,9 @@ def test_ensemble_reuses_the_finished_model_after_a_stop(spark, planted_dir, tmp
 
 def test_network_fit_delivers_a_model_that_scores_other_tables(spark, planted_dir, tmp_path):
     result = network_jobs.network_fit_job(spark, planted_dir, str(tmp_path), PLANTED, NETWORK)
-    train, valid = read_splits(spark, planted_dir, ["train", "valid"], PLANTED).values()
-    stored = Network.from_table(read_table(spark, str(tmp_path), "net_weights"))
-    rescored = stored.score(pack(Standardizer(train, PLANTED).transform(valid), PLANTED))
-    assert column(rescored, "logit") == pytest.approx(column(result.where("split = 'valid'"), "logit"), abs=1e-5)
+    alone = shutil.copyfile(f"{planted_dir}/valid_rows.parquet", tmp_path / "some rows")
+    rescored = model_jobs.model_score_job(spark, str(tmp_path), f"{tmp_path}/scores", str(alone))
+    assert column(rescored, "target") == pytest.approx(column(result.where("split = 'valid'"), "score"), abs=1e-6)
     assert auc_against(result.toPandas(), planted_dir, "valid") > 0.8
 
 
@@ -141,7 +167,7 @@ def test_network_cv_resumes_and_summarises_all_folds(spark, planted_dir, tmp_pat
     calls = spy_on(monkeypatch, network_jobs, "fit_network", stop_at=4)
 
     def run():
-        return network_jobs.network_cv_job(spark, planted_dir, str(tmp_path), PLANTED, NETWORK, now=NOW)
+        return network_jobs.network_cv_job(spark, planted_dir, str(tmp_path), PLANTED, NETWORK, now=NOW, log_run_id=8)
 
     with pytest.raises(Stopped):
         run()
@@ -151,6 +177,7 @@ def test_network_cv_resumes_and_summarises_all_folds(spark, planted_dir, tmp_pat
     assert scores.fold_no.value_counts().to_dict() == dict.fromkeys(range(4), 500)
     assert_fills_template(spark, tmp_path / "2025-04-03_09_05_NN_sub", scores)
 
+    assert_logs_every_customer(spark, tmp_path, [(8, 0, fold, epoch) for fold in range(4) for epoch in (1, 2)])
     epochs = [record.args[1:] for record in job_log.records if "epoch" in record.msg]
     train_loss, valid_loss = np.mean([losses for epoch, *losses in epochs if epoch == 2], axis=0).round(4)
     assert len(epochs) == 8 and "Input: split=test, n_rows=300, n_columns=9" in job_log.messages

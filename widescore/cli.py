@@ -8,7 +8,15 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from widescore.plans import blend_jobs, boosting_jobs, dataset_jobs, incremental_jobs, network_jobs, posterior_jobs
+from widescore.plans import (
+    blend_jobs,
+    boosting_jobs,
+    dataset_jobs,
+    incremental_jobs,
+    model_jobs,
+    network_jobs,
+    posterior_jobs,
+)
 from widescore.plans.feature_report import feature_report
 from widescore.runtime import build_session
 from widescore.streaming import customers, scores
@@ -23,6 +31,7 @@ JOBS = {
     "density-encode": dataset_jobs.density_encode_job,
     "fold-training-sets": dataset_jobs.fold_training_sets_job,
     "bayes": posterior_jobs.bayes_job,
+    "bayes-fit": posterior_jobs.bayes_fit_job,
     "bayes-cv": posterior_jobs.bayes_cv_job,
     "posterior-export": posterior_jobs.posterior_export_job,
     "boosted-fit": boosting_jobs.boosted_fit_job,
@@ -33,6 +42,9 @@ JOBS = {
     "feature-trials": boosting_jobs.feature_trials_job,
     "network-fit": network_jobs.network_fit_job,
     "network-cv": network_jobs.network_cv_job,
+    "training-log": model_jobs.training_log_job,
+    "model-score": model_jobs.model_score_job,
+    "score-import": incremental_jobs.score_import_job,
     "blend": blend_jobs.blend_job,
     "ensemble": blend_jobs.ensemble_job,
     "score-upsert": incremental_jobs.score_upsert_job,
@@ -50,7 +62,7 @@ JOBS = {
 def job_arguments(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """A job's keyword arguments from ``NAME=VALUE`` texts.
 
-    Values are JSON or else plain text, and ``now`` is an ISO time. A dotted name such as ``boosting.max_rounds``
+    Values are JSON or else plain text, and times are in ISO form. A dotted name such as ``boosting.max_rounds``
     changes one field of a parameter group and keeps the job's defaults for the rest.
     """
     declared = inspect.signature(job).parameters
@@ -82,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parsed(name: str, text: str) -> object:
-    if name == "now":
+    if name in ("now", "written_at"):
         return datetime.fromisoformat(text)
     try:
         return json.loads(text)

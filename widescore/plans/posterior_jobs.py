@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from widescore.columns import FEATURES
 from widescore.models.cross_validation import CrossValidation, out_of_fold_scores
-from widescore.models.posterior import DEFAULT_CURVES, CurveParams, PosteriorModel
+from widescore.models.posterior import DEFAULT_CURVES, CurveParams, PosteriorModel, fit_curves
+from widescore.models.storage import store_curves
 from widescore.operators.correlation import as_square_table, correlations
 from widescore.operators.folds import FOUR_FOLDS, FoldScheme
 from widescore.operators.metrics import roc_auc
@@ -20,7 +21,7 @@ from widescore.runtime import checkpoint, run_together, spread
 from widescore.sources.csv_files import write_csv
 from widescore.sources.files import write_table
 from widescore.sources.score_files import stamped_name, write_score_file
-from widescore.sources.tables import read_splits, read_table
+from widescore.sources.tables import read_splits, read_table, read_template
 
 
 def bayes_job(
@@ -32,6 +33,7 @@ def bayes_job(
     log_every: int = 25_000,
     now: datetime | None = None,
     single_file: bool = False,
+    template_path: str | None = None,
 ) -> DataFrame:
     """Fit posterior curves on the training table, score the scoring table and write the time-stamped score file.
 
@@ -40,7 +42,7 @@ def bayes_job(
     template, ``(id_code, target)``, uncapped.
     """
     tables = read_splits(spark, input_dir, ["train", "test"], features)
-    template = read_table(spark, input_dir, "score_template")
+    template = read_template(spark, input_dir, template_path)
     scores = checkpoint(PosteriorModel.fit(tables["train"], features, curves).score(stack(tables)))
     train_scores, test_scores = of_split(scores, "train"), of_split(scores, "test")
     filled = checkpoint(fill_template(template, test_scores))
@@ -64,6 +66,19 @@ def bayes_job(
     return filled
 
 
+def bayes_fit_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    features: Sequence[str] = FEATURES,
+    curves: CurveParams = DEFAULT_CURVES,
+) -> DataFrame:
+    """Fit posterior curves on the training table, store the model in the output folder and return its table."""
+    train = read_table(spark, input_dir, "train_rows", features)
+    store_curves(fit_curves(train, features, curves), curves, features, output_dir)
+    return read_table(spark, output_dir, "model_curves")
+
+
 def bayes_cv_job(
     spark: SparkSession,
     input_dir: str,

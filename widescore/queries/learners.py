@@ -1,42 +1,34 @@
-"""Training and applying boosted trees and the neural network.
-
-The training queries are for interactive use, so they set a budget: the round limit, embedding size and epochs below.
-Every other parameter is the job's default. Call the jobs in ``widescore.plans`` to train at full size.
-"""
+"""Training, applying and explaining boosted trees and the neural network, all at the jobs' default settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from widescore.columns import FEATURES, LABEL
 from widescore.functions.scalars import sigmoid
+from widescore.models import importance, storage
 from widescore.models.network import Network
-from widescore.models.network_training import NetworkParams
 from widescore.models.posterior import PosteriorModel
 from widescore.models.trees import Booster
-from widescore.models.waves import BoostingParams
 from widescore.operators import scores
 from widescore.operators.features import Standardizer
-from widescore.operators.reshape import pack
-from widescore.plans import blend_jobs, boosting_jobs, network_jobs
-from widescore.runtime import scratch_path, spread
-from widescore.sources.tables import read_table
-
-BOOSTING_BUDGET = BoostingParams(max_rounds=300)
-NETWORK_BUDGET = NetworkParams(hidden=2, epochs=10)
+from widescore.operators.reshape import name_features, pack, stack
+from widescore.plans import blend_jobs, boosting_jobs, model_jobs, network_jobs, posterior_jobs
+from widescore.runtime import run_concurrently, scratch_path, spread
+from widescore.sources.tables import find_table, read_table
 
 
 def boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation scores of one booster at its best validation round."""
-    return boosting_jobs.boosted_fit_job(spark, data_dir, scratch_path(spark, "booster"), boosting=BOOSTING_BUDGET)
+    return boosting_jobs.boosted_fit_job(spark, data_dir, scratch_path(spark, "booster"))
 
 
 def boosted_cv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean scores of 14 boosters trained on augmented folds with frequency features."""
-    return boosting_jobs.boosted_cv_job(spark, data_dir, scratch_path(spark, "boosted-cv"), boosting=BOOSTING_BUDGET)
+    return boosting_jobs.boosted_cv_job(spark, data_dir, scratch_path(spark, "boosted-cv"))
 
 
 def boosted_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean scores of three boosters validated on the fixed validation table."""
-    return boosting_jobs.boosted_holdout_job(spark, data_dir, scratch_path(spark, "holdout"), boosting=BOOSTING_BUDGET)
+    return boosting_jobs.boosted_holdout_job(spark, data_dir, scratch_path(spark, "holdout"))
 
 
 def boosted_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,22 +43,22 @@ def boosted_raw_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_feature_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation scores and AUC of one booster per feature transform."""
-    return boosting_jobs.feature_trials_job(spark, data_dir, scratch_path(spark, "trials"), boosting=BOOSTING_BUDGET)
+    return boosting_jobs.feature_trials_job(spark, data_dir, scratch_path(spark, "trials"))
 
 
 def ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posterior-curve scores, booster scores and their blend, from the raw tables."""
-    return blend_jobs.ensemble_job(spark, data_dir, scratch_path(spark, "ensemble"), boosting=BOOSTING_BUDGET)
+    return blend_jobs.ensemble_job(spark, data_dir, scratch_path(spark, "ensemble"))
 
 
 def network_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation scores of one network after its last epoch."""
-    return network_jobs.network_fit_job(spark, data_dir, scratch_path(spark, "network"), network=NETWORK_BUDGET)
+    return network_jobs.network_fit_job(spark, data_dir, scratch_path(spark, "network"))
 
 
 def network_cv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold and fold-averaged scores of four networks."""
-    return network_jobs.network_cv_job(spark, data_dir, scratch_path(spark, "network-cv"), network=NETWORK_BUDGET)
+    return network_jobs.network_cv_job(spark, data_dir, scratch_path(spark, "network-cv"))
 
 
 def booster_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +73,7 @@ def booster_staged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored network's logit and probability for every standardised scoring row."""
-    scaler = Standardizer(read_table(spark, data_dir, "train_rows"), FEATURES)
+    scaler = Standardizer.fit(read_table(spark, data_dir, "train_rows"), FEATURES)
     rows = pack(scaler.transform(read_table(spark, data_dir, "test_rows")), FEATURES)
     return Network.from_table(read_table(spark, data_dir, "net_weights")).score(rows)
 
@@ -96,6 +88,35 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.blend_weight_search(scored, "bayes_score", "boosted_score")
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored booster's validation AUC with each feature permuted, and how much that loses."""
+    booster, rows = _stored_booster(spark, data_dir), _packed(spark, data_dir, "valid_rows")
+    return name_features(importance.permutation_importance(booster, rows, len(FEATURES)), FEATURES)
+
+
+def training_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's logit at each logged step of a booster and a network, with that step's loss and AUC."""
+    return model_jobs.training_log_job(spark, data_dir, scratch_path(spark, "training-log"))
+
+
+def stored_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The template as filled by three models, each stored whole and then applied from its own folder alone."""
+    folder, train = scratch_path(spark, "models"), read_table(spark, data_dir, "train_rows")
+    trees, units = (read_table(spark, data_dir, name) for name in ("booster_trees", "net_weights"))
+    table, template = (find_table(spark, data_dir, name) for name in ("test_rows", "score_template"))
+    stores = {
+        "bayes": lambda path: posterior_jobs.bayes_fit_job(spark, data_dir, path),
+        "booster": lambda path: storage.store_booster(trees, FEATURES, path),
+        "network": lambda path: storage.store_network(units, Standardizer.fit(train, FEATURES), path),
+    }
+
+    def store_and_score(name: str) -> tuple[str, DataFrame]:
+        stores[name](f"{folder}/{name}")
+        return name, model_jobs.model_score_job(spark, f"{folder}/{name}", folder, table, template, f"_{name}")
+
+    return stack(dict(run_concurrently(spark, store_and_score, stores)), "model_name")
+
+
 def _stored_booster(spark: SparkSession, data_dir: str) -> Booster:
     return Booster.from_table(read_table(spark, data_dir, "booster_trees"))
 

@@ -1,6 +1,6 @@
 """SQL definitions of the queries that apply stored models."""
 
-from widescore.queries.posteriors_sql import POSTERIORS
+from widescore.queries.posteriors_sql import BAYES_SCORE_FILE_SQL, POSTERIORS
 from widescore.queries.shared_sql import CELLS, CROSS_ENTROPY, auc_by
 
 
@@ -92,3 +92,9 @@ both_scores AS (
 blends AS (SELECT *, weight_pct / 100 * a + (1 - weight_pct / 100) * b AS score FROM both_scores)
 SELECT weight_pct, auc, {_IS_BEST.format("weight_pct")} FROM ({auc_by("blends", "weight_pct", "score")})
 """
+
+STORED_MODEL_SCORES_SQL = f"""
+SELECT 'bayes' AS model_name, id_code, target FROM ({BAYES_SCORE_FILE_SQL})
+UNION ALL SELECT 'booster', id_code, score FROM score_template LEFT JOIN ({BOOSTER_SCORE_SQL}) USING (id_code)
+UNION ALL SELECT 'network', id_code, score FROM score_template LEFT JOIN ({NETWORK_SCORE_SQL}) USING (id_code)
+"""
