@@ -12,7 +12,7 @@ from widescore.llm.bpe import token_ids
 from widescore.llm.decontamination import find_leaks
 from widescore.llm.embedding_dedup import embedding_classes
 from widescore.llm.jaccard_join import jaccard_classes
-from widescore.llm.sentence_pieces import decode_pieces, encode_pieces
+from widescore.llm.sentence_pieces import encode_pieces
 from widescore.llm.sharding import shard_documents
 from widescore.llm.substring_dedup import remove_repeated_passages
 from widescore.llm.tables import read_corpus_table
@@ -108,12 +108,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(documents: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids)`` under the SentencePiece vocabulary."""
-    model = vocabulary_path(PIECE_VOCABULARY)
-    return encode_pieces(documents, model).select(
+    return encode_pieces(documents, vocabulary_path(PIECE_VOCABULARY), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("token_ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

@@ -6,7 +6,7 @@ word of the corpus is segmented once, by one task; the ids then return to the bl
 A word weighs one entry per block, however common it is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -31,15 +31,20 @@ BLOCK_BYTES = 16 * 1024 * 1024
 _WORDS_AT_ONCE = 250_000
 _REMEMBERED_WORDS = 500_000
 
-# A parcel holds compressed lists: a bucket's words, their ids, or the block's positions along with its document ids.
-_PARCELS = "block long, bucket long, documents array<long>, lengths binary, content binary"
-_PARCEL_TYPES = pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()
-_PARCEL = pa.schema(zip(("block", "bucket", "documents", "lengths", "content"), _PARCEL_TYPES, strict=True))
+# A parcel holds compressed arrays: a bucket's words, their ids, or the layout of a block with the given documents.
+_PARCELS = "block long, bucket long, documents array<long>, arrays array<binary>"
+_PARCEL = pa.struct(
+    {"block": pa.int64(), "bucket": pa.int64(), "documents": pa.list_(pa.int64()), "arrays": pa.list_(pa.binary())}
+)
 
 
-def encode_pieces(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """``(id_col, token_ids)`` for every row, equal to the library's ``encode`` without begin or end ids.
 
+    ``decode`` adds the text ``decoded`` from those ids, without the second Python worker that ``decode_pieces`` takes.
+
     Null and empty texts give empty lists. Null ids and repeated rows all stay, other columns are ignored, and an
     empty table gives no rows. A model whose pieces or normalisation reach across words is refused.
     """
@@ -52,6 +57,7 @@ def encode_pieces(documents: DataFrame, model_path: str, id_col: str = "doc_id",
         blocks = (batch[slab] for batch in batches for slab in text_slabs(batch["text"], BLOCK_BYTES))
         for number, rows in enumerate(blocks, TaskContext.get().partitionId() << 32):
             yield _parcels(_split_block(number, rows, n_buckets))
+            pa.default_memory_pool().release_unused()
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = SentencePieceProcessor(model_proto=model).encode
@@ -65,26 +71,23 @@ def encode_pieces(documents: DataFrame, model_path: str, id_col: str = "doc_id",
             yield batch.filter(batch["documents"].is_valid())
             answers = []
             for parcel in batch.filter(batch["documents"].is_null()).to_pylist():
-                words = _expanded(parcel, np.uint8).to_binary().to_numpy(zero_copy_only=False)
+                words = _lists(parcel, np.uint8).to_numpy(zero_copy_only=False)
                 ids = from_binary(pa.array(list(map(ids_of, words)), pa.binary()), dtype)
-                answers.append((parcel["block"], parcel["bucket"], None, *_compressed(ids)))
+                answers.append((parcel["block"], parcel["bucket"], None, _compressed(ids.lengths, ids.values)))
             yield _parcels(answers)
 
     def join_back(block: pa.Table) -> Iterator[pa.RecordBatch]:
-        parcels = block.sort_by("bucket").to_pylist()
-        (layout,) = (parcel for parcel in parcels if parcel["documents"] is not None)
-        table = [_expanded(parcel, dtype).to_binary() for parcel in parcels if parcel is not layout]
-        table, positions = pa.concat_arrays(table), _expanded(layout, np.int32)
-        for slab in slabs(positions.lengths, _WORDS_AT_ONCE):
-            ids = assemble(table, positions.part(slab), dtype)
+        decoder = SentencePieceProcessor(model_proto=model)
+        for doc_ids, ids in _join_block(block.sort_by("bucket").to_pylist(), dtype):
             lists = pa.ListArray.from_arrays(ids.offsets, ids.values.astype(np.int32))
-            yield pa.record_batch({"id": pa.array(layout["documents"][slab], pa.int64()), "token_ids": lists})
+            rows = pa.record_batch({"id": pa.array(doc_ids, pa.int64()), "token_ids": lists})
+            yield rows.append_column("decoded", _decoded(decoder, lists)) if decode else rows
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     # The parcels are compressed, so their size must not decide the number of tasks.
     dealt = in_stable_order(texts).mapInArrow(split, _PARCELS).repartition(n_buckets, "bucket")
-    encoded = map_groups(dealt.mapInArrow(segment, _PARCELS), ["block"], join_back, "id long, token_ids array<int>")
-    return encoded.withColumnRenamed("id", id_col)
+    schema = "id long, token_ids array<int>" + (", decoded string" if decode else "")
+    return map_groups(dealt.mapInArrow(segment, _PARCELS), ["block"], join_back, schema).withColumnRenamed("id", id_col)
 
 
 def decode_pieces(ids: Column | str, model_path: str) -> Column:
@@ -95,8 +98,7 @@ def decode_pieces(ids: Column | str, model_path: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
         for lists in batches:
-            rows = (row.values.drop_null().to_numpy().tolist() if row.is_valid else None for row in lists)
-            yield pa.array([None if row is None else processor.decode(row) or "" for row in rows], pa.string())
+            yield _decoded(processor, lists)
 
     return decode(ids)
 
@@ -124,26 +126,59 @@ def _marked_words(texts: pa.Array) -> Chunks:
 
 
 def _split_block(number: int, rows: pa.RecordBatch, n_buckets: int) -> Iterator[tuple]:
-    """A parcel of words for every bucket, and one with the positions of the words in that order."""
+    """A parcel of words for every bucket, and the block's layout.
+
+    Words are ranked from common to rare and then alphabetically, and positions are stored by the bit length of their
+    rank. Both make the parcels compress close to their entropy.
+    """
     chunks = _marked_words(rows["text"])
-    words = from_binary(chunks.distinct)
-    buckets = hash_spans(words.values, words.offsets[:-1], words.offsets[1:]) % n_buckets
-    order = np.argsort(buckets, kind="stable")
-    for start, length in zip(*runs(buckets[order]), strict=True):
-        parcel = from_binary(chunks.distinct.take(order[start : start + length]))
-        yield number, buckets[order[start]], None, *_compressed(parcel)
-    positions = Ragged(np.argsort(order).astype(np.int32)[chunks.positions.values], chunks.positions.offsets)
-    yield number, -1 - number, rows["id"].to_pylist(), *_compressed(positions)
+    commonness = np.frexp(np.bincount(chunks.positions.values))[1]
+    order = pc.sort_indices(chunks.distinct).to_numpy()
+    order = order[np.argsort(-commonness[order], kind="stable")]
+    ranked = chunks.distinct.take(order)
+    words = from_binary(ranked)
+    buckets = (hash_spans(words.values, words.offsets[:-1], words.offsets[1:]) % n_buckets).astype(np.int32)
+    dealt = np.argsort(buckets, kind="stable")
+    for start, length in zip(*runs(buckets[dealt]), strict=True):
+        parcel = from_binary(ranked.take(dealt[start : start + length]))
+        yield number, buckets[dealt[start]], None, _compressed(parcel.lengths, parcel.values)
+    ranks = np.argsort(order).astype(np.int32)[chunks.positions.values]
+    widths = np.frexp(ranks.astype(np.float32))[1].astype(np.uint8)
+    layout = _compressed(chunks.positions.lengths, buckets, widths, ranks[np.argsort(widths, kind="stable")])
+    yield number, -1 - number, rows["id"].to_pylist(), layout
+
+
+def _join_block(parcels: list[dict], dtype: np.dtype) -> Iterator[tuple[list, Ragged]]:
+    """Document ids and their token ids, some at a time, from a block's layout and its answers in bucket order."""
+    layout, *answers = parcels
+    lengths, buckets, widths, by_width = _expanded(layout, np.int64, np.int32, np.uint8, np.int32)
+    table = pa.concat_arrays([_lists(parcel, dtype) for parcel in answers])
+    table = table.take(np.argsort(np.argsort(buckets, kind="stable")))
+    positions = Ragged(np.empty_like(by_width), offsets_of(lengths))
+    positions.values[np.argsort(widths, kind="stable")] = by_width
+    for slab in slabs(lengths, _WORDS_AT_ONCE):
+        yield layout["documents"][slab], assemble(table, positions.part(slab), dtype)
+
+
+def _decoded(processor: SentencePieceProcessor, lists: pa.ListArray) -> pa.StringArray:
+    rows = (row.values.drop_null().to_numpy().tolist() if row.is_valid else None for row in lists)
+    return pa.array([None if row is None else processor.decode(row) or "" for row in rows], pa.string())
+
+
+def _parcels(rows: Iterable[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(list(rows), _PARCEL))
 
 
-def _parcels(rows: Iterator[tuple] | list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(_PARCEL)))
+def _compressed(*arrays: np.ndarray) -> list[bytes]:
+    """Text gains from a search for repeats, while numbers gain only from entropy coding."""
+    return [min((zstandard.compress(packed, level) for level in (1, 6)), key=len) for packed in map(pack, arrays)]
 
 
-def _compressed(lists: Ragged) -> tuple[bytes, bytes]:
-    return zstandard.compress(pack(lists.lengths.astype("<i4")), 1), zstandard.compress(pack(lists.values), 1)
+def _expanded(parcel: dict, *dtypes: np.dtype | type) -> list[np.ndarray]:
+    pairs = zip(parcel["arrays"], dtypes, strict=True)
+    return [unpack([zstandard.decompress(frame)], np.dtype(dtype)) for frame, dtype in pairs]
 
 
-def _expanded(parcel: dict, dtype: np.dtype | type) -> Ragged:
-    lengths = unpack([zstandard.decompress(parcel["lengths"])], np.dtype("<i4"))
-    return Ragged(unpack([zstandard.decompress(parcel["content"])], np.dtype(dtype)), offsets_of(lengths))
+def _lists(parcel: dict, dtype: np.dtype | type) -> pa.BinaryArray:
+    lengths, values = _expanded(parcel, np.int64, dtype)
+    return Ragged(values, offsets_of(lengths)).to_binary()
