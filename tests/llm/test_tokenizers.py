@@ -25,7 +25,7 @@ from widescore.llm.token_store import read_token_store, write_token_store
 from widescore.llm.vocabularies import vocabulary_path
 
 # Made-up fragments around which pre-tokenization and word marking are delicate.
-FRAGMENTS = [*"ab Z1.,'\n\t\u00a0\u2003é▁日", "  ", "'s", "'ll", " the", "<|endoftext|>", "\x1c", "\u0085"]
+FRAGMENTS = [*"ab Z1.,'\n\t\u00a0\u2003éß×÷ÿ▁日", "  ", "'s", "'ll", " the", "<|endoftext|>", "\x1c", "\u0085"]
 
 
 @cache
@@ -34,8 +34,8 @@ def library(name=queries.BYTE_VOCABULARY):
 
 
 @cache
-def vocabulary():
-    return Vocabulary(library().to_str())
+def encoder():
+    return Vocabulary(library().to_str()).encoder()
 
 
 def library_ids(text, name=queries.BYTE_VOCABULARY):
@@ -56,7 +56,7 @@ def given_texts(data_dir):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 @settings(deadline=None, database=None, max_examples=300)
 def test_encoding_by_chunks_equals_the_library(texts):
-    assert [ids.tolist() for ids in vocabulary().encode(pa.array(texts)).lists()] == list(map(library_ids, texts))
+    assert [ids.tolist() for ids in encoder()(pa.array(texts)).lists()] == list(map(library_ids, texts))
 
 
 def test_an_entry_that_the_merges_never_reach_is_not_whole():

@@ -1,22 +1,29 @@
-"""Exact encoding with a ``tokenizers`` file, at the cost of the distinct chunks of a batch."""
+"""Exact encoding with a ``tokenizers`` file, at the cost of the distinct chunks that a task sees."""
 
+import codecs
 import json
-from itertools import chain
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from widescore.llm.arrays import offsets_of
 from widescore.llm.texts import Ragged, between, from_binary, text_slabs
-from widescore.llm.vocabularies import Chunks, assemble
+from widescore.llm.vocabularies import ChunkMemory, Chunks, assemble
 
-# The more text is chunked together, the fewer chunks are distinct.
-BLOCK_BYTES = 16 * 1024 * 1024
-_LIBRARY_BYTES = 128 * 1024
+BLOCK_BYTES = 5 * 1024 * 1024
+
+# Byte-level vocabularies spell a printable byte as itself, and the other bytes as the letters from U+0100 on.
+_STAND_INS = iter(sorted(letter for letter in ByteLevel.alphabet() if ord(letter) > 0xFF))
+_BYTE_LETTERS = "".join(chr(byte) if chr(byte) in ByteLevel.alphabet() else next(_STAND_INS) for byte in range(256))
+
+# A chunk like this is a single pre-token.
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # The first UTF-8 bytes of all white space beyond ASCII, and marks that end a pre-token after a letter.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -30,14 +37,14 @@ class Vocabulary:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.added_tokens = list(self.tokenizer.get_added_tokens_decoder().values())
+        self._added_tokens = list(self.tokenizer.get_added_tokens_decoder().values())
         splitter = json.loads(self.tokenizer.pre_tokenizer.__getstate__()) if self.tokenizer.pre_tokenizer else {}
         self._may_cut = (
             self.tokenizer.normalizer is None
             and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space"))
             == ("ByteLevel", True, False)
-            and not any(token.lstrip or token.rstrip or token.single_word for token in self.added_tokens)
-            and not any(set(token.content.encode()) & {*b" ", *_CLOSING_MARKS} for token in self.added_tokens)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in self._added_tokens)
+            and not any(set(token.content.encode()) & {*b" ", *_CLOSING_MARKS} for token in self._added_tokens)
         )
 
     def chunks(self, texts: pa.Array) -> Chunks:
@@ -52,27 +59,55 @@ class Vocabulary:
             before[encoded.offsets[1:][encoded.lengths > 0] - 1] = False
         return Chunks.cut(encoded, before)
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text, as the library gives them without added special tokens."""
-        chunks = self.chunks(texts)
-        table = [pa.array([], pa.binary())]
-        for slab in text_slabs(chunks.distinct, _LIBRARY_BYTES):
-            encodings = self.tokenizer.encode_batch_fast(chunks.distinct[slab].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), np.int32)
-            table.append(Ragged(flat, offsets_of(list(map(len, ids)))).to_binary())
-        return assemble(pa.concat_arrays(table), chunks.positions, np.int32)
+    def pre_tokens(self, chunks: pa.StringArray) -> Iterator[list[str] | Encoding]:
+        """Each chunk as the strings that the merges start from.
+
+        A chunk with a special string comes wholly encoded instead, since only the library's pipeline takes those out.
+        """
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        special = np.full(len(chunks), splitter is None)
+        for token in self._added_tokens:
+            special |= pc.match_substring(chunks, token.content, ignore_case=token.normalized).to_numpy(False)
+        plain = pc.match_substring_regex(chunks, _LATIN_WORD).to_numpy(False) & self._may_cut
+        for chunk, is_special, is_plain in zip(chunks.to_numpy(False), special.tolist(), plain.tolist(), strict=True):
+            if is_special:
+                yield self.tokenizer.encode(chunk, add_special_tokens=False)
+            elif is_plain:
+                yield [codecs.charmap_decode(chunk.encode(), "strict", _BYTE_LETTERS)[0]]
+            else:
+                pieces = splitter.pre_tokenize_str(normalizer.normalize_str(chunk) if normalizer else chunk)
+                yield [piece for piece, _ in pieces]
+
+    def encoder(self) -> Callable[[pa.Array], Ragged]:
+        """A function from batches of texts to their ids, as the library gives them without added special tokens."""
+        ids_of = ChunkMemory(self._encode_chunks)
+
+        def encode(texts: pa.Array) -> Ragged:
+            chunks = self.chunks(texts)
+            return assemble(ids_of(chunks.distinct), chunks.positions, np.int32)
+
+        return encode
+
+    def _encode_chunks(self, chunks: pa.StringArray) -> pa.BinaryArray:
+        merge, ids, offsets = self.tokenizer.model.tokenize, [], [0]
+        for pre_tokens in self.pre_tokens(chunks):
+            is_done = isinstance(pre_tokens, Encoding)
+            ids += pre_tokens.ids if is_done else [token.id for pre_token in pre_tokens for token in merge(pre_token)]
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, np.int32), np.array(offsets)).to_binary()
 
 
 def token_ids(text: Column | str, tokenizer_path: str, end_id: int | None = None) -> Column:
     """The token ids of a text column, followed by ``end_id`` if one is given. A null text counts as empty."""
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    definition, of_task = Path(tokenizer_path).read_text(encoding="utf-8"), []
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        vocabulary, lists = Vocabulary(definition), []
+        if not of_task:
+            of_task.append(Vocabulary(definition).encoder())
+        lists = []
         for slab in text_slabs(texts, BLOCK_BYTES):
-            ids, offsets = vocabulary.encode(texts[slab])
+            ids, offsets = of_task[0](texts[slab])
             if end_id is not None:
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             lists.append(pa.ListArray.from_arrays(offsets, ids))

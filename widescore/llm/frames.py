@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby
 
 import pyarrow as pa
@@ -38,6 +39,18 @@ def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
     return max(shuffle_partitions(spark), math.ceil(amount / per_bucket))
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Run the jobs of this block on small batches, for functions whose results are much larger than their input."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def unused_name(table: DataFrame, stem: str) -> str:
     """A name for a working column that none of the table's own has."""
     taken = {name.lower() for name in table.columns}

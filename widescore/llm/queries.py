@@ -1,9 +1,5 @@
 """Each corpus operator applied to its whole table in a data folder, as ``query(spark, data_dir)``."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -62,13 +58,8 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spread(read_corpus_table(spark, data_dir, "documents"))
     encoded = documents.withColumn("token_ids", token_ids("text", vocabulary, END_OF_DOCUMENT))
     write_token_store(encoded, store, Tokenizer.from_file(vocabulary).get_vocab_size())
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(np.asarray(ids.values, "<u4")) for ids in lists], pa.int64())
-
-    stored = read_token_store(spark, store)
-    return stored.select("doc_id", "start", "n_tokens", checksum("token_ids").alias("ids_crc32"))
+    stored = read_token_store(spark, store, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def is_held_out(doc_id: Column) -> Column:

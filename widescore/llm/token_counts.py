@@ -5,18 +5,18 @@ through the merges once, before the job starts, and those that come out whole ar
 """
 
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from widescore.llm.bpe import BLOCK_BYTES, Vocabulary
 from widescore.llm.texts import text_slabs
-from widescore.llm.vocabularies import sum_by_text
+from widescore.llm.vocabularies import ChunkMemory, sum_by_text
 from widescore.runtime import spread
 
 
@@ -39,30 +39,23 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, text_col: str = "tex
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = Vocabulary(definition)
+        counts_of = ChunkMemory(partial(_count_chunks, vocabulary, proven))
         for texts in batches:
             counts = np.zeros(len(texts), np.int64)
             for slab in text_slabs(texts, BLOCK_BYTES):
                 chunks = vocabulary.chunks(texts[slab])
-                counts[slab] = sum_by_text(_count_chunks(chunks.distinct, vocabulary, proven), chunks.positions)
+                counts[slab] = sum_by_text(counts_of(chunks.distinct).to_numpy(), chunks.positions)
             yield pa.array(counts)
 
     return spread(documents).withColumn("n_tokens", count(F.col(text_col).cast("string")))
 
 
-def _count_chunks(chunks: pa.StringArray, vocabulary: Vocabulary, proven: frozenset[str]) -> np.ndarray:
-    tokenizer = vocabulary.tokenizer
-    normalizer, splitter, merge = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model.tokenize
-    # Special strings are taken out before pre-tokenization, which only the library's whole pipeline does.
-    special = np.full(len(chunks), splitter is None)
-    for token in vocabulary.added_tokens:
-        special |= pc.match_substring(chunks, token.content, ignore_case=token.normalized).to_numpy(False)
+def _count_chunks(vocabulary: Vocabulary, proven: frozenset[str], chunks: pa.StringArray) -> pa.Array:
+    merge = vocabulary.tokenizer.model.tokenize
 
-    def count(chunk: str, is_special: bool) -> int:
-        if is_special:
-            return len(tokenizer.encode(chunk, add_special_tokens=False))
-        total = 0
-        for pre_token, _ in splitter.pre_tokenize_str(normalizer.normalize_str(chunk) if normalizer else chunk):
-            total += 1 if pre_token in proven else len(merge(pre_token))
-        return total
+    def count(pre_tokens: list[str] | Encoding) -> int:
+        if isinstance(pre_tokens, Encoding):
+            return len(pre_tokens)
+        return sum([1 if pre_token in proven else len(merge(pre_token)) for pre_token in pre_tokens])
 
-    return np.fromiter(map(count, chunks.to_pylist(), special.tolist()), np.int64, len(chunks))
+    return pa.array(np.fromiter(map(count, vocabulary.pre_tokens(chunks)), np.int64, len(chunks)))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from widescore.llm.arrays import offsets_of, runs, slabs
-from widescore.llm.frames import shuffle_partitions
+from widescore.llm.frames import shuffle_partitions, small_arrow_batches
 from widescore.llm.texts import Ragged, from_binary
 from widescore.llm.vocabularies import id_type
 from widescore.sources import files
@@ -82,7 +82,8 @@ def write_token_store(
     ordered = framed.select("shard", "id", "packed.*").repartition("shard").sortWithinPartitions("shard", "id", "frame")
     digest = hashlib.sha256(dictionary).hexdigest()
     index = ordered.mapInArrow(lambda batches: _write_frames(batches, folder), _INDEX)
-    index.withColumn("dictionary_sha256", F.lit(digest)).write.parquet(f"{path}/index")
+    with small_arrow_batches(spark):
+        index.withColumn("dictionary_sha256", F.lit(digest)).write.parquet(f"{path}/index")
     totals = dict(spark.read.schema(_INDEX).parquet(f"{path}/index").groupBy("shard").sum("n_tokens").collect())
     shard_tokens = [totals.get(shard, 0) for shard in range(n_shards)]
     manifest = pa.table([[dictionary], [digest], [dtype.str], [shard_tokens]], StructType.fromDDL(_MANIFEST).names)
@@ -90,12 +91,13 @@ def write_token_store(
 
 
 def read_token_store(
-    spark: SparkSession, path: str, ids: DataFrame | None = None, id_col: str = "doc_id"
+    spark: SparkSession, path: str, ids: DataFrame | None = None, id_col: str = "doc_id", as_bytes: bool = False
 ) -> DataFrame:
     """``(id_col, start, n_tokens, token_ids)`` of all documents, or of those in the one-column table ``ids``.
 
     ``start`` counts the ids of all earlier documents. Only the bytes of the wanted documents are read. The read fails
-    if the dictionary does not match its recorded hash or a frame does not match its checksum.
+    if the dictionary does not match its recorded hash or a frame does not match its checksum. ``as_bytes`` gives the
+    ids as little-endian unsigned 32-bit integers in one binary value, as data loaders take them.
     """
     dictionary, digest, dtype, shard_tokens = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest").first()
     dictionary, shard_starts, folder = bytes(dictionary), offsets_of(shard_tokens), _frames_folder(spark, path)
@@ -114,13 +116,14 @@ def read_token_store(
             found = [decompressor.decompress(frame) for frame in _read_frames(rows, file_system, frames)]
             tokens = from_binary(pa.array(found, pa.large_binary()), dtype)
             starts = shard_starts[rows["shard"].to_numpy()] + rows["start_in_shard"].to_numpy()
-            lists = pa.ListArray.from_arrays(tokens.offsets, tokens.values.astype(np.int32))
+            tokens = tokens._replace(values=tokens.values.astype("<i4"))
+            lists = tokens.to_binary() if as_bytes else pa.ListArray.from_arrays(tokens.offsets, tokens.values)
             yield pa.record_batch({"id": rows["id"], "start": starts, "n_tokens": tokens.lengths, "token_ids": lists})
 
     # The index is tiny beside the frames, so its own size must not decide the number of tasks.
     by_file = index.repartition(len(shard_tokens), "shard").sortWithinPartitions("shard", "offset")
-    stored = by_file.mapInArrow(read, "id long, start long, n_tokens long, token_ids array<int>")
-    return stored.withColumnRenamed("id", id_col)
+    schema = f"id long, start long, n_tokens long, token_ids {'binary' if as_bytes else 'array<int>'}"
+    return by_file.mapInArrow(read, schema).withColumnRenamed("id", id_col)
 
 
 def _train_dictionary(rows: DataFrame, n_rows: int, dtype: np.dtype, limit: int, size: int, level: int) -> bytes:

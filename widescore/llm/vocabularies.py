@@ -4,11 +4,13 @@ Most chunks are words and recur, so each distinct one needs to be encoded only o
 """
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from widescore.llm.arrays import offsets_of
 from widescore.llm.texts import Ragged, from_binary
@@ -39,6 +41,25 @@ class Chunks(NamedTuple):
         return cls(encoded.dictionary.cast(pa.string()), positions)
 
 
+class ChunkMemory:
+    """A function of distinct chunks that remembers its results, and starts afresh once they fill ``max_bytes``."""
+
+    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], max_bytes: int = 32 * 1024 * 1024):
+        self._compute, self._max_bytes = compute, max_bytes
+        self._chunks = pa.array([], pa.string())
+        self._results = compute(self._chunks)
+
+    def __call__(self, chunks: pa.StringArray) -> pa.Array:
+        if self._chunks.nbytes + self._results.nbytes > self._max_bytes:
+            self._chunks, self._results = self._chunks[:0], self._results[:0]
+        places = pc.index_in(chunks, self._chunks).fill_null(-1).to_numpy()
+        new = chunks.filter(places < 0)
+        places = np.where(places < 0, len(self._chunks) + np.cumsum(places < 0) - 1, places)
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        return self._results.take(places)
+
+
 def assemble(table: pa.Array, positions: Ragged, dtype: np.dtype | str) -> Ragged:
     """For each list of positions, the numbers in those entries of a binary ``table``, end to end."""
     gathered = from_binary(table.take(positions.values), dtype)
