@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, prose, runs_of, table_of, words_of
+from tests.samples import failing_once
 from widescore.llm import queries
 from widescore.llm.arrays import offsets_of
 from widescore.llm.compact_windows import agreeing, compact_windows
@@ -60,11 +61,11 @@ def test_later_copies_of_passages_are_cut_and_nothing_else(spark):
     assert list(map(tuple, rows[1].passages)) == [(1, 201, 0)]
 
 
-def test_mosaics_keep_no_shared_window_under_any_partitioning(spark):
+def test_mosaics_keep_no_shared_window_under_any_partitioning_or_retry(spark):
     rng, pieces = random.Random(0), [prose(seed, 10 + 2 * seed) for seed in range(8)]
     texts = [sum(rng.choices(pieces, k=rng.randint(1, 9)), []) for _ in range(120)]
     passages = sorted(repeated_passages(table_of(spark, texts, partitions=1)).collect())
-    assert passages == sorted(repeated_passages(table_of(spark, texts, partitions=7)).collect())
+    assert passages == sorted(repeated_passages(failing_once(table_of(spark, texts, partitions=7))).collect())
     marked = [list(text) for text in texts]
     for doc_id, first, end, source in passages:
         assert source < doc_id and end - first >= 50

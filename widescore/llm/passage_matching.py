@@ -82,6 +82,7 @@ def candidates(later: np.ndarray, params: PassageParams) -> pa.RecordBatch:
     """``CANDIDATES`` from those signatures of some documents that have an earlier holder.
 
     A source is worth verifying where enough hash functions name it, or where all of them name some earlier text.
+    It is verified a window further to either side, so that the ends of a passage are not left behind.
     """
     ids, sources, hash_nos = later["id"], later["source"], later["hash_no"]
     start = later["pos"].astype(np.int64) - later["lead"]
@@ -95,8 +96,8 @@ def candidates(later: np.ndarray, params: PassageParams) -> pa.RecordBatch:
     chosen &= sources != ids
     own = ids[examples[known[0] >> 32]]
     return _merged(
-        np.concatenate([start[chosen], known[0] & _LOW]),
-        np.concatenate([stop[chosen], known[1] & _LOW]),
+        np.concatenate([np.maximum(start[chosen] - params.width, 0), known[0] & _LOW]),
+        np.concatenate([stop[chosen] + params.width, known[1] & _LOW]),
         id=np.concatenate([ids[chosen], own]),
         source=np.concatenate([sources[chosen], own]),
         shift=np.concatenate([shift[chosen], np.zeros_like(own)]),
@@ -186,7 +187,7 @@ def _similar_windows(
     own, facing, width = values[ranges(here, lengths)], ranges(there, lengths), params.width
     shared, slips = np.zeros(len(own), bool), np.zeros(len(own), np.int32)
     for slip in sorted(range(-params.drift, params.drift + 1), key=abs):
-        unmatched = np.flatnonzero(~shared)
+        unmatched = np.flatnonzero(~shared & (own != 0))
         equal = unmatched[own[unmatched] == values[facing[unmatched] + slip]]
         shared[equal], slips[equal] = True, slip
     offsets, n_shared = offsets_of(lengths), offsets_of(shared)
