@@ -34,13 +34,16 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def risk_slopes(logits: np.ndarray, confirmed: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """The slope of the training objective at each logit, and the estimated loss of the negatives."""
+def risk_slopes(
+    logits: np.ndarray, confirmed: np.ndarray, prior: float, non_negative: bool = True
+) -> tuple[np.ndarray, float]:
+    """The slope of the non-negative or else the unbiased risk at each logit, and the estimated loss of negatives."""
     as_positive = prior * confirmed / confirmed.sum()
     as_negative = ~confirmed / (~confirmed).sum() - as_positive
     chances = sigmoid(logits)
     negative_risk = float(as_negative @ chances**2)
-    by_chance = -as_negative * chances if negative_risk < 0 else as_positive * (chances - 1) + as_negative * chances
+    is_memorising = non_negative and negative_risk < 0
+    by_chance = -as_negative * chances if is_memorising else as_positive * (chances - 1) + as_negative * chances
     return 2 * by_chance * chances * (1 - chances), negative_risk
 
 
@@ -50,14 +53,14 @@ def fit_non_negative(
     """Weights and bias after full-batch Adam steps at a falling rate. ``confirmed`` marks the positive rows.
 
     Features are evidence for the positive class, so weights stay at or above 0 and a row without any scores lowest.
-    The bias cannot memorise and always descends the unbiased risk, which holds the mean score at the prior.
+    The bias cannot memorise and always descends the unbiased risk.
     """
     parameters = np.append(np.zeros(examples.shape[1]), np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
         logits = examples.times(parameters) + parameters[-1]
         by_weight = examples.transposed_times(risk_slopes(logits, confirmed, prior)[0]) + penalty * parameters[:-1]
-        gradient = np.append(by_weight, sigmoid(logits[~confirmed]).mean() - prior)
+        gradient = np.append(by_weight, risk_slopes(logits, confirmed, prior, non_negative=False)[0].sum())
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _SQUARED_MOMENTUM) * (gradient**2 - square)
         direction = mean / (1 - _MOMENTUM**step) / (np.sqrt(square / (1 - _SQUARED_MOMENTUM**step)) + 1e-8)
