@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,8 @@ def test_toxic_documents_that_nobody_confirmed_are_found(spark):
     scores = score_toxicity(documents, model).toArrow().sort_by("doc_id")["score"].to_numpy()
     toxic = np.arange(1400) % 7 == 0
     assert (scores[toxic] >= 0.3).mean() > 0.97 and (scores[~toxic] >= 0.3).mean() < 0.01
+    clean, rude = " ".join(sum(corpus(7)[1:], []) * 50), " ".join(RUDE_WORDS * 3)
+    assert list(model.scores(pa.array([clean, f"{clean} {rude}"])) >= 0.3) == [False, True]
 
 
 def test_odd_rows_clashing_columns_and_nothing_to_learn_from(spark):

@@ -16,18 +16,18 @@ _MOMENTUM, _SQUARED_MOMENTUM = 0.9, 0.999
 
 
 class SparseRows(NamedTuple):
-    """A matrix of ``shape`` as the coordinates and values of its non-zero cells."""
+    """A matrix as the coordinates and values of its non-zero cells."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
-    shape: tuple[int, int]
+    n_rows: int
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
 
-    def transposed_times(self, slopes: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * slopes[self.rows], self.shape[1])
+    def transposed_times(self, slopes: np.ndarray, n_columns: int) -> np.ndarray:
+        return np.bincount(self.columns, self.values * slopes[self.rows], n_columns)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -48,18 +48,19 @@ def risk_slopes(
 
 
 def fit_non_negative(
-    examples: SparseRows, confirmed: np.ndarray, prior: float, steps: int, rate: float, penalty: float
+    examples: SparseRows, n_features: int, confirmed: np.ndarray, prior: float, steps: int, rate: float, penalty: float
 ) -> tuple[np.ndarray, float]:
     """Weights and bias after full-batch Adam steps at a falling rate. ``confirmed`` marks the positive rows.
 
     Features are evidence for the positive class, so weights stay at or above 0 and a row without any scores lowest.
     The bias cannot memorise and always descends the unbiased risk.
     """
-    parameters = np.append(np.zeros(examples.shape[1]), np.log(prior / (1 - prior)))
+    parameters = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
         logits = examples.times(parameters) + parameters[-1]
-        by_weight = examples.transposed_times(risk_slopes(logits, confirmed, prior)[0]) + penalty * parameters[:-1]
+        slopes, _ = risk_slopes(logits, confirmed, prior)
+        by_weight = examples.transposed_times(slopes, n_features) + penalty * parameters[:-1]
         gradient = np.append(by_weight, risk_slopes(logits, confirmed, prior, non_negative=False)[0].sum())
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _SQUARED_MOMENTUM) * (gradient**2 - square)

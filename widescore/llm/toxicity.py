@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widescore.llm.arrays import mix, owners_of, runs
+from widescore.llm.arrays import mix, offsets_of, owners_of, runs
 from widescore.llm.frames import identified_texts
 from widescore.llm.pu_learning import SparseRows, fit_non_negative, sigmoid
 from widescore.llm.texts import hash_spans, plain_words, text_slabs
@@ -23,6 +23,9 @@ _TERM_BITS = 40
 _FULL_SHARE = 0.02
 _PADDING_WORDS = 20
 
+# Long texts are also scored in sections of at least this many words, so that clean text cannot dilute toxic text.
+_SECTION_WORDS = 200
+
 
 @dataclass(frozen=True)
 class ToxicityParams:
@@ -49,8 +52,14 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        return sigmoid(_features(texts, self.terms).times(self.weights) + self.bias)
+        """The probability that each text is toxic: that of the whole or of its worst section, whichever is higher."""
+        rows, columns, places, n_words = _occurrences(texts, self.terms)
+        n_sections = np.maximum(n_words // _SECTION_WORDS, 1)
+        firsts = offsets_of(n_sections)[:-1]
+        sections = firsts[rows] + places * n_sections[rows] // n_words[rows]
+        by_section = _features(sections, columns, np.repeat(n_words / n_sections, n_sections)).times(self.weights)
+        whole = _features(rows, columns, n_words).times(self.weights)
+        return sigmoid(np.maximum(whole, np.maximum.reduceat(by_section, firsts)) + self.bias)
 
 
 def train_toxicity_model(
@@ -75,8 +84,8 @@ def train_toxicity_model(
     if not len(terms):
         bounded = np.clip(prior, 1e-9, 1 - 1e-9)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(bounded / (1 - bounded))))
-    matrix, is_confirmed = _collect_features(examples, terms)
-    weights, bias = fit_non_negative(matrix, is_confirmed, prior, params.steps, params.rate, params.penalty)
+    matrix, is_toxic = _collect_features(examples, terms)
+    weights, bias = fit_non_negative(matrix, len(terms), is_toxic, prior, params.steps, params.rate, params.penalty)
     return ToxicityModel(terms, weights, bias)
 
 
@@ -113,7 +122,7 @@ def _telling_terms(examples: DataFrame, confirmed_share: float, params: Toxicity
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[slab] for batch in batches for slab in text_slabs(batch["text"])):
-            rows, terms, _ = _terms(batch["text"])
+            rows, terms, _, _ = _terms(batch["text"])
             held = np.sort(terms << 63 - _TERM_BITS | rows)
             terms, rows = np.divmod(held[runs(held)[0]], 1 << 63 - _TERM_BITS)
             starts, holders = runs(terms)
@@ -132,7 +141,8 @@ def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRow
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[slab] for batch in batches for slab in text_slabs(batch["text"])):
-            matrix = _features(batch["text"], terms)
+            rows, columns, _, n_words = _occurrences(batch["text"], terms)
+            matrix = _features(rows, columns, n_words)
             offsets = np.searchsorted(matrix.rows, np.arange(len(batch) + 1))
             columns = pa.ListArray.from_arrays(offsets, matrix.columns.astype(np.int32))
             values = pa.ListArray.from_arrays(offsets, matrix.values.astype(np.float32))
@@ -142,22 +152,28 @@ def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRow
     rows = rows.toArrow().sort_by([("confirmed", "ascending"), ("id", "ascending")])
     columns, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values"))
     owners = owners_of(pc.list_value_length(rows["columns"]).to_numpy())
-    return SparseRows(owners, columns, values, (len(rows), len(terms))), rows["confirmed"].to_numpy()
+    return SparseRows(owners, columns, values, len(rows)), rows["confirmed"].to_numpy()
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number and hash of every occurrence of a term, and each text's number of words."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text number, hash and word position of every occurrence of a term, and each text's number of words."""
     words = plain_words(texts)
-    whole, is_long = words.hashed(), words.ends - words.starts > _STEM_BYTES
-    stems = mix(hash_spans(words.texts.values, words.starts[is_long], words.starts[is_long] + _STEM_BYTES))
-    rows, hashes = owners_of(whole.lengths), np.concatenate([whole.values, stems]) >> 64 - _TERM_BITS
-    return np.concatenate([rows, rows[is_long]]), hashes.view(np.int64), whole.lengths
+    whole, long = words.hashed(), np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
+    stems = mix(hash_spans(words.texts.values, words.starts[long], words.starts[long] + _STEM_BYTES))
+    numbers, hashes = np.append(np.arange(len(whole.values)), long), np.append(whole.values, stems) >> 64 - _TERM_BITS
+    rows = owners_of(whole.lengths)[numbers]
+    return rows, hashes.view(np.int64), numbers - whole.offsets[rows], whole.lengths
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    rows, found, n_words = _terms(texts)
+def _occurrences(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``_terms``, for the given terms only and with their numbers in place of hashes."""
+    rows, found, places, n_words = _terms(texts)
     columns = pc.index_in(found, pa.array(terms)).fill_null(-1).to_numpy()
-    cells, counts = np.unique(rows[columns >= 0] << 32 | columns[columns >= 0], return_counts=True)
+    known = np.flatnonzero(columns >= 0)
+    return rows[known], columns[known], places[known], n_words
+
+
+def _features(rows: np.ndarray, columns: np.ndarray, n_words: np.ndarray) -> SparseRows:
+    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
     rows, columns = np.divmod(cells, 1 << 32)
-    shares = counts / (n_words[rows] + _PADDING_WORDS)
-    return SparseRows(rows, columns, np.tanh(shares / _FULL_SHARE), (len(texts), len(terms)))
+    return SparseRows(rows, columns, np.tanh(counts / (n_words[rows] + _PADDING_WORDS) / _FULL_SHARE), len(n_words))
