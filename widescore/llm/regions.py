@@ -27,6 +27,7 @@ MEMBER = [*REGION, "side", "id", "weight"]
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
 _COLUMNS_AT_ONCE = 2048
+_MIN_CROWD = 16
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
@@ -45,11 +46,29 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 
 
 def root_regions(neighbourhoods: DataFrame) -> DataFrame:
-    """Members from distinct ``(root, id, weight)`` rows. A neighbourhood of one has nothing to compare and goes."""
+    """Members from distinct ``(root, id, weight)`` rows, without the neighbourhoods that have no pair to count.
+
+    A group of near copies lies in many neighbourhoods. Its members have met in their first one, so in the later ones
+    such a *crowd* is compared only with the other members.
+    """
     neighbourhoods = checkpoint(neighbourhoods)
-    shared = neighbourhoods.groupBy("root").count().where(F.col("count") > 1)
-    members = neighbourhoods.join(shared, "root", "left_semi").withColumns({"path": F.lit(""), "side": F.lit(0)})
-    return checkpoint(members.select(*MEMBER))
+    members = neighbourhoods.join(neighbourhoods.groupBy("id").agg(F.min("root").alias("first")), "id")
+    crowd = F.max(F.when(F.col("first") < F.col("root"), F.struct("count", "first")))
+    cohorts = members.groupBy("root", "first").count()
+    sizes = cohorts.groupBy("root").agg(F.sum("count").alias("n"), crowd.alias("crowd"))
+    useful = sizes.where(F.col("n") > F.coalesce("crowd.count", F.lit(1)))
+    members = members.join(broadcast_if_small(useful), "root").withColumns({"path": F.lit(""), "side": F.lit(0)})
+    is_crowded = F.col("crowd.count") >= _MIN_CROWD
+    cell = F.when(is_crowded & (F.col("first") == F.col("crowd.first")), 1).otherwise(0)
+    visited = F.when(is_crowded & (cell == 0), F.lit([0, 1])).otherwise(F.lit([0]))
+    return checkpoint(subdivide(members, cell, visited).select(*MEMBER))
+
+
+def side_weights(members: DataFrame, *others: Column) -> DataFrame:
+    """``(root, path, down, across, *others)``: the weights of the two sides of each region's table of pairs."""
+    sides = {"down": F.col("side") != 2, "across": F.col("side") != 1}
+    weights = (F.sum(F.when(on_side, F.col("weight")).otherwise(0)).alias(name) for name, on_side in sides.items())
+    return members.groupBy(*REGION).agg(*weights, *others)
 
 
 def roots_by_id(members: DataFrame) -> DataFrame:
@@ -78,16 +97,11 @@ def join_regions(members: DataFrame, items: DataFrame, compare: Comparison, capa
     A side that weighs more than ``capacity`` is salted into tiles, so no task holds a large group. A tile reports how
     many rows each member is linked with, and the smallest id that it is connected to there.
     """
-    side = F.col("side")
-
-    def parts(of_side: Column) -> Column:
-        return F.greatest(F.ceil(F.sum(F.when(of_side, F.col("weight"))) / capacity), F.lit(1))
-
-    sizes = members.groupBy(*REGION).agg(parts(side != 2).alias("down"), parts(side != 1).alias("across"))
-    heavy = broadcast_if_small(sizes.where(F.col("down") * F.col("across") > 1))
-    own = F.when(side == 2, F.col("across")).otherwise(F.col("down"))
-    facing = F.when(side == 2, F.col("down")).otherwise(F.col("across"))
-    sized = members.join(heavy, REGION, "left").fillna(1, ["down", "across"])
+    is_across, down, across = F.col("side") == 2, F.col("down"), F.col("across")
+    parts = side_weights(members).withColumns({"down": F.ceil(down / capacity), "across": F.ceil(across / capacity)})
+    unusual = broadcast_if_small(parts.where(down * across != 1))
+    sized = members.join(unusual, REGION, "left").fillna(1, ["down", "across"]).where(down * across > 0)
+    own, facing = F.when(is_across, across).otherwise(down), F.when(is_across, down).otherwise(across)
     tiles = subdivide(sized, F.pmod(F.xxhash64("id"), own), F.sequence(F.lit(0), facing - 1)).select(*MEMBER)
 
     def tally(tile: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -100,7 +114,8 @@ def duplicate_classes(collapsed: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to the rows of ``collapse_copies``, given the tallies of the originals."""
     components = connected_components(tallies.select("id", "neighbour"))
     linked = tallies.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(components, "id", "left")
-    return collapsed.join(linked.withColumnRenamed("id", "original"), "original", "left").withColumns(
+    linked = broadcast_if_small(linked.withColumnRenamed("id", "original"))
+    return collapsed.join(linked, "original", "left").withColumns(
         {
             "n_links": F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1,
             "component_id": F.coalesce("component_id", "original"),
