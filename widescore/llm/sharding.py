@@ -2,7 +2,7 @@
 
 Groups lie end to end on an axis of bytes. A capacity is feasible if greedy cuts, each before the first group that no
 longer fits, reach the end of the axis. A greedy step is one join that looks up the group at a position, and it is
-taken for thousands of capacities at once, so each pass covers a dozen halvings of the binary search.
+taken for a thousand capacities at once, so each pass covers ten halvings of the binary search.
 
 Everything here is DataFrame expressions; only the cuts themselves come back to the application.
 """
@@ -16,14 +16,12 @@ from widescore.runtime import broadcast_if_small, checkpoint
 
 _STEPS_PER_PLAN = 16
 
-
-def text_size(text: Column) -> Column:
-    """The bytes that a text takes as a line of a file: its UTF-8 bytes, none if it is null, plus one."""
-    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
+# The cuts of all probes are broadcast at every step, so many shards get fewer probes per pass.
+_MAX_CUTS_IN_FLIGHT = 2**16
 
 
 def assign_shards(
-    table: DataFrame, n_shards: int, size_col: str, group_col: str, order_col: str, probes: int = 4096
+    table: DataFrame, n_shards: int, size_col: str, group_col: str, order_col: str, probes: int = 1024
 ) -> DataFrame:
     """Add ``shard`` and the gapless ``slot`` within it, both from 0, replacing columns of those names.
 
@@ -61,13 +59,14 @@ def assign_shards(
 def shard_documents(documents: DataFrame, n_shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, size, text_crc32, shard, slot)`` for shards of near-equal bytes in which equal texts stay together.
 
-    Null texts are one group, with size 1 and checksum 0. Otherwise as ``assign_shards``; the texts are not shuffled.
+    A text's size is its UTF-8 bytes plus one for a separator, and a null text counts as an empty one. Otherwise as
+    ``assign_shards``; the texts are not shuffled.
     """
-    text = F.col(text_col).cast("string")
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     described = documents.select(
         F.col(id_col).alias("id"),
-        text_size(text).alias("size"),
-        F.coalesce(F.crc32(text), F.lit(0)).alias("text_crc32"),
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
     )
     return assign_shards(described, n_shards, "size", "digest", "id").drop("digest").withColumnRenamed("id", id_col)
@@ -82,24 +81,27 @@ def write_shards(documents: DataFrame, assignment: DataFrame, path: str, id_col:
 
 def minimax_cuts(groups: DataFrame, n_shards: int, probes: int) -> list[int]:
     """Where shards 1, 2, ... begin, for groups of ``bytes`` that ``begin`` end to end. Empty shards are left out."""
-    total, largest, n_groups = groups.agg(F.sum("bytes"), F.max("bytes"), F.count("*")).first()
+    total, largest = groups.agg(F.sum("bytes"), F.max("bytes")).first()
     if not total:
         return []
-    even = -(-total // n_shards)
+    even, probes = -(-total // n_shards), max(2, min(probes, _MAX_CUTS_IN_FLIGHT // n_shards))
     low, high = max(even, largest), even + largest
-    # Each group is listed under every page of the axis that it touches; one more group stands beyond the end.
-    page_bytes = -(-total // n_groups)
+    # A group is filed under the page in which it begins, among pages of the next power of 16 above its size. So the
+    # group at a position is in one of two pages of each size. One more group stands beyond the end.
     beyond = groups.sparkSession.range(1).select(F.lit(total).alias("begin"), F.lit(total + 1).alias("end"))
     spans = groups.where(F.col("bytes") > 0).select("begin", F.expr("begin + bytes").alias("end")).union(beyond)
-    pages = spans.withColumn("page", F.expr(f"explode(sequence(begin div {page_bytes}, (end - 1) div {page_bytes}))"))
+    pages = spans.selectExpr("*", "4 * length(hex(end - begin)) AS bits", "shiftright(begin, bits) AS page")
+    page_sizes = f"explode(sequence(4, {4 * len(f'{largest:x}')}, 4)) AS bits"
+    two_pages = "explode(array(shiftright(reach, bits) - 1, shiftright(reach, bits))) AS page"
     while True:
         stride = -(-(high - low + 1) // probes)
         walks = groups.sparkSession.range(high, low - 1, -stride, 1).selectExpr("id AS capacity", "array(0L) AS cuts")
         for step in range(1, n_shards):
             reach = walks.withColumn("reach", F.least(F.element_at("cuts", -1) + F.col("capacity"), F.lit(total)))
             nearby = pages.where((F.col("end") > min(step * (low - largest), total)) & (F.col("begin") <= step * high))
-            holds = F.expr(f"page = reach div {page_bytes} AND begin <= reach AND reach < end")
-            walks = nearby.join(F.broadcast(reach), holds).selectExpr("capacity", "array_append(cuts, begin) AS cuts")
+            lookups = F.broadcast(reach.selectExpr("*", page_sizes).selectExpr("*", two_pages))
+            stopped = nearby.join(lookups, ["bits", "page"]).where("begin <= reach AND reach < end")
+            walks = stopped.selectExpr("capacity", "array_append(cuts, begin) AS cuts")
             walks = walks if step % _STEPS_PER_PLAN else checkpoint(walks)
         feasible = walks.where(F.element_at("cuts", -1) + F.col("capacity") >= total)
         high, cuts = feasible.agg(F.min(F.struct("capacity", "cuts"))).first()[0]
