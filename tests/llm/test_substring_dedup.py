@@ -61,6 +61,13 @@ def test_later_copies_of_passages_are_cut_and_nothing_else(spark):
     assert list(map(tuple, rows[1].passages)) == [(1, 201, 0)]
 
 
+def test_a_loop_stays_only_with_its_first_holder_however_long_later_ones_are(spark):
+    loops = [unit * times for unit in (["ha"], ["tick", "tock"], prose(0, 7)) for times in (60, 400, 150)]
+    texts = [[f"before{number}", *loop, f"after{number}"] for number, loop in enumerate(loops)]
+    rows = sorted(remove_repeated_passages(table_of(spark, texts)).collect())
+    assert [row.n_removed_words for row in rows] == [len(loop) * (number % 3 > 0) for number, loop in enumerate(loops)]
+
+
 def test_mosaics_keep_no_shared_window_under_any_partitioning_or_retry(spark):
     rng, pieces = random.Random(0), [prose(seed, 10 + 2 * seed) for seed in range(8)]
     texts = [sum(rng.choices(pieces, k=rng.randint(1, 9)), []) for _ in range(120)]

@@ -74,7 +74,10 @@ def signatures(ids: np.ndarray, texts: pa.Array, params: PassageParams) -> np.nd
             records["id"], records["pos"] = ids[windows.text[fits]], (centre - begin)[fits]
             records["lead"], records["n_starts"] = (centre - start)[fits], (stop - start)[fits]
             records["hash_no"] = hash_no
-            found.append(records.view(np.uint8))
+            # A loop repeats itself, and saying so brings even its first holder before the exact check.
+            echoes = records[(windows.last_tie > centre)[fits]]
+            echoes["pos"] += 1
+            found += [records.view(np.uint8), echoes.view(np.uint8)]
     return np.concatenate(found).view(SIGNATURE)
 
 
