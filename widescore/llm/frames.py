@@ -41,7 +41,7 @@ def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
 
 @contextmanager
 def small_arrow_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
-    """Run the jobs of this block on small batches, for functions whose results are much larger than their input."""
+    """Run the jobs of this block on small batches. Spark and Python each hold several copies of a batch off heap."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(setting)
     spark.conf.set(setting, size)
@@ -51,6 +51,12 @@ def small_arrow_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]
         spark.conf.set(setting, before)
 
 
+def checkpoint_in_small_batches(table: DataFrame) -> DataFrame:
+    """``checkpoint`` for a table that passes texts or packed blocks through Python."""
+    with small_arrow_batches(table.sparkSession):
+        return checkpoint(table)
+
+
 def unused_name(table: DataFrame, stem: str) -> str:
     """A name for a working column that none of the table's own has."""
     taken = {name.lower() for name in table.columns}
@@ -82,5 +88,7 @@ def map_groups(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in groupby(pieces(batches), key=lambda piece: piece[0]):
             yield from function(pa.Table.from_batches([rows for _, rows in group]))
+        # The worker lives on, and may sit idle beside busy ones.
+        pa.default_memory_pool().release_unused()
 
     return table.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)

@@ -20,6 +20,7 @@ from widescore.llm.first_holders import RECORDS_PER_BUCKET, later_occurrences
 from widescore.llm.frames import (
     broadcast_if_light,
     bucket_count,
+    checkpoint_in_small_batches,
     identified_texts,
     in_stable_order,
     text_bytes,
@@ -42,13 +43,14 @@ def repeated_passages(
 
     Words are split at ASCII white space, with A-Z lower-cased, and counted from 0. Ranges may overlap. Near copies are
     found with high probability. Exact ones are certain: outside the ranges, no ``min_words`` words in a row occur in
-    two documents, except that a loop of a few words may remain twice. Repeats within one document do not count.
+    two documents, unless they begin or end part-way through a short loop. Repeats within one document do not count.
 
     Null, blank and short texts, rows with a null id and an empty table give nothing. Rows that repeat an id are taken
     to be copies of one row, and other columns are ignored.
     """
     texts = identified_texts(documents, id_col, text_col)
-    verdicts = checkpoint(_verify(checkpoint(_candidates(texts, params)), texts, params))
+    candidates = checkpoint_in_small_batches(_candidates(texts, params))
+    verdicts = checkpoint_in_small_batches(_verify(candidates, texts, params))
     verified = verdicts.where(F.col("doubtful").isNull()).drop("doubtful")
     return verified.unionByName(_settle_doubts(verdicts.where(F.col("doubtful").isNotNull()), params)).select(
         F.col("id").alias(id_col),
@@ -81,8 +83,9 @@ def remove_repeated_passages(
 
     @F.arrow_udf("text string, n_removed_words long")
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        results = [row for slab in text_slabs(texts) for row in _cut_passages(texts[slab], spans[slab].to_pylist())]
-        return pa.array(results, pa.struct([("text", pa.string()), ("n_removed_words", pa.int64())]))
+        parts = (list(_cut_passages(texts[slab], spans[slab].to_pylist())) for slab in text_slabs(texts))
+        kind = pa.struct({"text": pa.string(), "n_removed_words": pa.int64()})
+        return pa.concat_arrays([pa.array(part, kind) for part in parts])
 
     results = {
         text_col: F.coalesce(F.col(cut).text, text_col),
