@@ -1,12 +1,13 @@
 """SentencePiece encoding through a table of distinct words, and decoding.
 
 If no piece reaches across the start of a word, a text's ids are the ids of its marked words in a row. Each block of
-texts is reduced to its distinct words and their positions. The words are dealt out by hash, so that every distinct
-word of the corpus is segmented once, by one task; the ids then return to the block and are joined in by position.
-A word weighs one entry per block, however common it is.
+texts is reduced to its distinct words and a *layout* of their positions. The words are dealt out by hash, so that every
+distinct word of the corpus is segmented once, by one task; the ids then return to the block and are joined in by
+position. A word weighs one entry per block, however common it is.
 """
 
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -31,11 +32,14 @@ BLOCK_BYTES = 16 * 1024 * 1024
 _WORDS_AT_ONCE = 250_000
 _REMEMBERED_WORDS = 500_000
 
-# A parcel holds compressed arrays: a bucket's words, their ids, or the layout of a block with the given documents.
-_PARCELS = "block long, bucket long, documents array<long>, arrays array<binary>"
-_PARCEL = pa.struct(
-    {"block": pa.int64(), "bucket": pa.int64(), "documents": pa.list_(pa.int64()), "arrays": pa.list_(pa.binary())}
-)
+# A parcel's entries are a block's words of one bucket, and later their ids. It also carries a part of the layout.
+_PARCELS = "block long, bucket int, layout binary, entries binary"
+
+# Words are joined by a byte that UTF-8 never uses.
+_SEPARATOR = b"\xff"
+
+# Sorted entries gain from a search for repeats, while a layout gains only from entropy coding.
+_ENTRY_LEVEL, _LAYOUT_LEVEL = 6, 1
 
 
 def encode_pieces(
@@ -51,34 +55,30 @@ def encode_pieces(
     model = Path(model_path).read_bytes()
     processor = SentencePieceProcessor(model_proto=model)
     _require_independent_words(processor)
-    dtype, n_buckets = id_type(len(processor)), shuffle_partitions(documents.sparkSession)
+    word_end = id_type(len(processor) + 1).type(len(processor))
+    n_buckets = shuffle_partitions(documents.sparkSession)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (batch[slab] for batch in batches for slab in text_slabs(batch["text"], BLOCK_BYTES))
         for number, rows in enumerate(blocks, TaskContext.get().partitionId() << 32):
-            yield _parcels(_split_block(number, rows, n_buckets))
+            yield _split_block(number, rows, n_buckets)
             pa.default_memory_pool().release_unused()
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = SentencePieceProcessor(model_proto=model).encode
 
-        # The library marks the start of its input itself, so a word is given to it without its own space.
         @lru_cache(_REMEMBERED_WORDS)
         def ids_of(word: bytes) -> bytes:
-            return np.array(encode(word[1:].decode()), dtype).tobytes()
+            return np.array([*encode(word.decode()), word_end], word_end.dtype).tobytes()
 
         for batch in batches:
-            yield batch.filter(batch["documents"].is_valid())
-            answers = []
-            for parcel in batch.filter(batch["documents"].is_null()).to_pylist():
-                words = _lists(parcel, np.uint8).to_numpy(zero_copy_only=False)
-                ids = from_binary(pa.array(list(map(ids_of, words)), pa.binary()), dtype)
-                answers.append((parcel["block"], parcel["bucket"], None, _compressed(ids.lengths, ids.values)))
-            yield _parcels(answers)
+            parcels = (zstandard.decompress(words.as_py()).split(_SEPARATOR) for words in batch["entries"])
+            answers = [zstandard.compress(b"".join(map(ids_of, words)), _ENTRY_LEVEL) for words in parcels]
+            yield batch.drop_columns("entries").append_column("entries", pa.array(answers, pa.binary()))
 
     def join_back(block: pa.Table) -> Iterator[pa.RecordBatch]:
         decoder = SentencePieceProcessor(model_proto=model)
-        for doc_ids, ids in _join_block(block.sort_by("bucket").to_pylist(), dtype):
+        for doc_ids, ids in _join_block(block.sort_by("bucket"), word_end):
             lists = pa.ListArray.from_arrays(ids.offsets, ids.values.astype(np.int32))
             rows = pa.record_batch({"id": pa.array(doc_ids, pa.int64()), "token_ids": lists})
             yield rows.append_column("decoded", _decoded(decoder, lists)) if decode else rows
@@ -125,8 +125,8 @@ def _marked_words(texts: pa.Array) -> Chunks:
     return Chunks.cut(spaced, before)
 
 
-def _split_block(number: int, rows: pa.RecordBatch, n_buckets: int) -> Iterator[tuple]:
-    """A parcel of words for every bucket, and the block's layout.
+def _split_block(number: int, rows: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
+    """A block's parcels.
 
     Words are ranked from common to rare and then alphabetically, and positions are stored by the bit length of their
     rank. Both make the parcels compress close to their entropy.
@@ -135,50 +135,43 @@ def _split_block(number: int, rows: pa.RecordBatch, n_buckets: int) -> Iterator[
     commonness = np.frexp(np.bincount(chunks.positions.values))[1]
     order = pc.sort_indices(chunks.distinct).to_numpy()
     order = order[np.argsort(-commonness[order], kind="stable")]
-    ranked = chunks.distinct.take(order)
-    words = from_binary(ranked)
-    buckets = (hash_spans(words.values, words.offsets[:-1], words.offsets[1:]) % n_buckets).astype(np.int32)
-    dealt = np.argsort(buckets, kind="stable")
-    for start, length in zip(*runs(buckets[dealt]), strict=True):
-        parcel = from_binary(ranked.take(dealt[start : start + length]))
-        yield number, buckets[dealt[start]], None, _compressed(parcel.lengths, parcel.values)
+    words = from_binary(chunks.distinct)
+    buckets = (hash_spans(words.values, words.offsets[:-1], words.offsets[1:]) % n_buckets).astype(np.int32)[order]
+
     ranks = np.argsort(order).astype(np.int32)[chunks.positions.values]
     widths = np.frexp(ranks.astype(np.float32))[1].astype(np.uint8)
-    layout = _compressed(chunks.positions.lengths, buckets, widths, ranks[np.argsort(widths, kind="stable")])
-    yield number, -1 - number, rows["id"].to_pylist(), layout
+    arrays = chunks.positions.lengths, buckets, widths, ranks[np.argsort(widths, kind="stable")]
+    frames = [(zstandard.compress(pack(array), _LAYOUT_LEVEL), array.dtype) for array in arrays]
+    layout = np.frombuffer(pickle.dumps((rows["id"].to_pylist(), frames)), np.uint8)
 
-
-def _join_block(parcels: list[dict], dtype: np.dtype) -> Iterator[tuple[list, Ragged]]:
-    """Document ids and their token ids, some at a time, from a block's layout and its answers in bucket order."""
-    layout, *answers = parcels
-    lengths, buckets, widths, by_width = _expanded(layout, np.int64, np.int32, np.uint8, np.int32)
-    table = pa.concat_arrays([_lists(parcel, dtype) for parcel in answers])
-    table = table.take(np.argsort(np.argsort(buckets, kind="stable")))
+    dealt = np.argsort(buckets, kind="stable")
+    starts, lengths = runs(buckets[dealt])
+    # The library marks the start of its input itself, so a word travels without its first space.
+    bare = pc.binary_slice(chunks.distinct.take(order[dealt]).cast(pa.binary()), 1, len(words.values))
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), bare), _SEPARATOR)
+    return pa.record_batch(
+        {
+            "block": np.full(len(starts), number),
+            "bucket": buckets[dealt[starts]],
+            "layout": [part.tobytes() for part in np.array_split(layout, len(starts))],
+            "entries": [zstandard.compress(entries.as_py(), _ENTRY_LEVEL) for entries in joined],
+        }
+    )
+
+
+def _join_block(parcels: pa.Table, word_end: np.integer) -> Iterator[tuple[list, Ragged]]:
+    """Document ids and their token ids, some at a time, from a block's answered parcels in bucket order."""
+    doc_ids, frames = pickle.loads(b"".join(parcels["layout"].to_pylist()))
+    lengths, buckets, widths, by_width = (unpack([zstandard.decompress(frame)], dtype) for frame, dtype in frames)
+    ids = np.frombuffer(b"".join(map(zstandard.decompress, parcels["entries"].to_pylist())), word_end.dtype)
+    table = Ragged(ids[ids != word_end], offsets_of(np.diff(np.flatnonzero(ids == word_end), prepend=-1) - 1))
+    table = table.to_binary().take(np.argsort(np.argsort(buckets, kind="stable")))
     positions = Ragged(np.empty_like(by_width), offsets_of(lengths))
     positions.values[np.argsort(widths, kind="stable")] = by_width
     for slab in slabs(lengths, _WORDS_AT_ONCE):
-        yield layout["documents"][slab], assemble(table, positions.part(slab), dtype)
+        yield doc_ids[slab], assemble(table, positions.part(slab), word_end.dtype)
 
 
 def _decoded(processor: SentencePieceProcessor, lists: pa.ListArray) -> pa.StringArray:
     rows = (row.values.drop_null().to_numpy().tolist() if row.is_valid else None for row in lists)
     return pa.array([None if row is None else processor.decode(row) or "" for row in rows], pa.string())
-
-
-def _parcels(rows: Iterable[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(list(rows), _PARCEL))
-
-
-def _compressed(*arrays: np.ndarray) -> list[bytes]:
-    """Text gains from a search for repeats, while numbers gain only from entropy coding."""
-    return [min((zstandard.compress(packed, level) for level in (1, 6)), key=len) for packed in map(pack, arrays)]
-
-
-def _expanded(parcel: dict, *dtypes: np.dtype | type) -> list[np.ndarray]:
-    pairs = zip(parcel["arrays"], dtypes, strict=True)
-    return [unpack([zstandard.decompress(frame)], np.dtype(dtype)) for frame, dtype in pairs]
-
-
-def _lists(parcel: dict, dtype: np.dtype | type) -> pa.BinaryArray:
-    lengths, values = _expanded(parcel, np.int64, dtype)
-    return Ragged(values, offsets_of(lengths)).to_binary()
