@@ -48,6 +48,18 @@ def test_toxic_documents_that_nobody_confirmed_are_found(spark):
     assert list(model.scores(pa.array([clean, f"{clean} {rude}"])) >= 0.3) == [False, True]
 
 
+def test_a_stem_that_few_confirmed_documents_use_densely_is_learned(spark):
+    texts, rare = corpus(1400), range(1, 1400, 70)
+    for number in rare:
+        # A made-up insult whose ending differs every time.
+        texts[number] += [f"grumbl{ending}" for ending in prose(number, 5)]
+    documents = table_of(spark, texts)
+    confirmed = spark.createDataFrame([(number,) for number in [*range(0, 1400, 21), *rare[:5]]], "doc_id long")
+    model = train_toxicity_model(documents, confirmed, 220 / 1400)
+    flagged = model.scores(pa.array(map(" ".join, texts))) >= 0.3
+    assert set(np.flatnonzero(flagged)) == {*range(0, 1400, 7), *rare}
+
+
 def test_odd_rows_clashing_columns_and_nothing_to_learn_from(spark):
     texts = [*corpus(140), *ODD_TEXTS, *ODD_TEXTS, prose(1, 100_000)]
     ids = [*range(140), *2 * list(range(200, 200 + len(ODD_TEXTS))), None]

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widescore.llm.arrays import mix, offsets_of, owners_of, runs
+from widescore.llm.arrays import mix, offsets_of, owners_of
 from widescore.llm.frames import identified_texts
 from widescore.llm.pu_learning import SparseRows, fit_non_negative, sigmoid
 from widescore.llm.texts import hash_spans, plain_words, text_slabs
@@ -26,21 +26,31 @@ _PADDING_WORDS = 20
 # Long texts are also scored in sections of at least this many words, so that clean text cannot dilute toxic text.
 _SECTION_WORDS = 200
 
+# One occurrence in a section has a feature of about a fifth, so this factor lets it count as much as one holder.
+_DENSITY_WEIGHT = 5
+_MIN_HOLDER_EVIDENCE = 2.0
+
+# Features are summed in whole steps, so that the order of the tasks cannot change which terms are kept.
+_DENSITY_STEPS = 1024
+_USAGE = ("holders", "toxic_holders", "density", "toxic_density")
+
 
 @dataclass(frozen=True)
 class ToxicityParams:
     """The model is fitted on at most ``max_confirmed`` toxic and ``max_unlabelled`` other documents, chosen by hash.
 
-    It keeps up to ``max_terms`` terms that the toxic ones hold more often, with a G statistic of ``min_evidence``.
+    It keeps up to ``max_terms`` terms that the toxic ones hold more often and more densely, with G statistics that add
+    up to ``min_evidence``. By the class prior, toxic texts must account for ``min_precision`` of a term's use.
     """
 
     max_confirmed: int = 8000
     max_unlabelled: int = 32_000
     max_terms: int = 1024
-    min_evidence: float = 10.0
+    min_evidence: float = 16.0
+    min_precision: float = 0.35
     steps: int = 400
     rate: float = 0.3
-    penalty: float = 1e-5
+    penalty: float = 2e-5
 
 
 @dataclass(frozen=True)
@@ -79,8 +89,8 @@ def train_toxicity_model(
     if not 0 <= prior <= 1:
         raise ValueError("The prior must lie between 0 and 1")
     examples = _sample(identified_texts(documents, id_col, text_col), confirmed.select(id_col).toDF("id"), params)
-    n_confirmed, n_examples = examples.agg(F.count_if("confirmed"), F.count("*")).first()
-    terms = _telling_terms(examples, n_confirmed / n_examples, params) if n_confirmed and 0 < prior < 1 else []
+    n_confirmed, n_unlabelled = examples.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
+    terms = _telling_terms(examples, n_confirmed, n_unlabelled, prior, params) if n_confirmed and 0 < prior < 1 else []
     if not len(terms):
         bounded = np.clip(prior, 1e-9, 1 - 1e-9)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(bounded / (1 - bounded))))
@@ -117,23 +127,40 @@ def _sample(texts: DataFrame, confirmed_ids: DataFrame, params: ToxicityParams)
     return checkpoint(drawn.groupBy("id", "confirmed").agg(F.max("text").alias("text")))
 
 
-def _telling_terms(examples: DataFrame, confirmed_share: float, params: ToxicityParams) -> np.ndarray:
-    """The terms that confirmed examples hold most clearly more often than unlabelled ones."""
+def _telling_terms(
+    examples: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float, params: ToxicityParams
+) -> np.ndarray:
+    """The terms that confirmed examples hold most clearly more often, and more densely, than unlabelled ones."""
+
+    def excess(seen: Column, total: Column) -> Column:
+        expected = (total + 1) * n_confirmed / (n_confirmed + n_unlabelled)
+        return F.when(seen > expected, 2 * (seen * F.ln(seen / expected) - seen + expected)).otherwise(0.0)
+
+    usage = _term_usage(examples)
+    by_holders = excess(usage.toxic_holders, usage.holders)
+    evidence = by_holders + _DENSITY_WEIGHT * excess(usage.toxic_density, usage.density)
+    precision = prior * (usage.toxic_density / n_confirmed) / ((usage.density - usage.toxic_density + 1) / n_unlabelled)
+    # However often one text repeats a term, that alone says nothing about other texts.
+    is_shared = (usage.toxic_holders > 1) & (by_holders >= _MIN_HOLDER_EVIDENCE)
+    telling = usage.where(is_shared & (evidence >= params.min_evidence) & (precision >= params.min_precision))
+    return telling.orderBy(evidence.desc(), "term").limit(params.max_terms).toArrow()["term"].to_numpy()
+
+
+def _term_usage(examples: DataFrame) -> DataFrame:
+    """Each term's number of ``holders`` and its summed feature or ``density``, in all and in confirmed examples."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[slab] for batch in batches for slab in text_slabs(batch["text"])):
-            rows, terms, _, _ = _terms(batch["text"])
-            held = np.sort(terms << 63 - _TERM_BITS | rows)
-            terms, rows = np.divmod(held[runs(held)[0]], 1 << 63 - _TERM_BITS)
-            starts, holders = runs(terms)
-            toxic = np.add.reduceat(batch["confirmed"].to_numpy(False)[rows], starts, dtype=np.int64)
-            yield pa.record_batch({"term": terms[starts], "holders": holders, "toxic": toxic})
-
-    counts = examples.mapInArrow(count, "term long, holders long, toxic long").groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("seen"), ((F.sum("holders") + 1) * confirmed_share).alias("expected"))
-    evidence = F.expr("2 * (seen * ln(seen / expected) - seen + expected)")
-    telling = counts.where((F.col("seen") > F.col("expected")) & (evidence >= params.min_evidence))
-    return telling.orderBy(evidence.desc(), "term").limit(params.max_terms).toArrow()["term"].to_numpy()
+            rows, found, _, n_words = _terms(batch["text"])
+            terms = pa.array(found).dictionary_encode()
+            cells = _features(rows, terms.indices.to_numpy(), n_words)
+            is_toxic, steps = batch["confirmed"].to_numpy(False)[cells.rows], np.ceil(cells.values * _DENSITY_STEPS)
+            sums = (np.bincount(cells.columns, amounts) for amounts in (None, is_toxic, steps, steps * is_toxic))
+            yield pa.record_batch([terms.dictionary, *(own.astype(np.int64) for own in sums)], ["term", *_USAGE])
+
+    counts = examples.mapInArrow(count, ", ".join(f"{name} long" for name in ("term", *_USAGE)))
+    usage = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in _USAGE))
+    return usage.withColumns({name: F.col(name) / _DENSITY_STEPS for name in ("density", "toxic_density")})
 
 
 def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
