@@ -1,5 +1,10 @@
-"""Near-duplicate embeddings: vectors that meet in a lattice cell are compared by their exact cosine."""
+"""Near-duplicate embeddings: vectors that meet in a lattice cell are compared by their exact cosine.
 
+The angle between vectors is a metric, so a crowded neighbourhood is first divided by ``pivots``, which proves the
+links within a tight group of copies without going through its pairs.
+"""
+
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +18,7 @@ from widescore.llm.arrays import mix
 from widescore.llm.first_holders import RECORDS_PER_BUCKET, later_occurrences, occurrence_type
 from widescore.llm.frames import bucket_count, in_stable_order
 from widescore.llm.lattice import LatticeHash
+from widescore.llm.pivots import MetricJoin, join_recursively
 from widescore.llm.texts import from_binary
 from widescore.operators.ordering import keep_greatest
 from widescore.runtime import checkpoint, spread
@@ -52,16 +58,7 @@ def embedding_classes(
     met = _neighbourhoods(units.where(F.col("fingerprint").isNotNull()), family, n_vectors or 0)
     members = regions.root_regions(met.join(chosen, "id", "left_semi").withColumn("weight", F.lit(1)))
     items = regions.roots_by_id(members).join(chosen, "id").join(units, ["id", "fingerprint"]).drop("fingerprint")
-
-    def compare(tile: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        linked, scopes = np.zeros((len(rows), len(columns)), bool), tile["scope"].to_numpy()
-        for scope in np.intersect1d(scopes[rows], scopes[columns]):
-            down, across = scopes[rows] == scope, scopes[columns] == scope
-            cosines = _matrix(tile["unit"].take(rows[down])) @ _matrix(tile["unit"].take(columns[across])).T
-            linked[np.ix_(down, across)] = cosines >= cosine
-        return linked
-
-    classes = regions.duplicate_classes(described, regions.join_regions(members, items, compare, tile_vectors))
+    classes = regions.duplicate_classes(described, join_recursively(members, items, _metric_join(cosine, tile_vectors)))
     kept = F.col("id") == F.col("component_id")
     return classes.select(F.col("id").alias(id_col), "n_links", "component_id", kept.alias("kept"))
 
@@ -119,5 +116,24 @@ def _neighbourhoods(units: DataFrame, family: LatticeHash, n_vectors: int) -> Da
     return found.distinct()
 
 
+def _metric_join(cosine: float, tile_vectors: int) -> MetricJoin:
+    def angles(items: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return np.arccos(_cosines(items, rows, columns).clip(-1, 1))
+
+    def compare(items: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return _cosines(items, rows, columns) >= cosine
+
+    return MetricJoin(angles, compare, math.acos(cosine), tile_vectors)
+
+
+def _cosines(items: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The cosine of every pair of two lists of items. Vectors of different scopes count as opposite."""
+    cosines, scopes, units = np.full((len(rows), len(columns)), -1.0), items["scope"].to_numpy(), items["unit"]
+    for scope in np.intersect1d(scopes[rows], scopes[columns]):
+        down, across = scopes[rows] == scope, scopes[columns] == scope
+        cosines[np.ix_(down, across)] = _matrix(units.take(rows[down])) @ _matrix(units.take(columns[across])).T
+    return cosines
+
+
 def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return from_binary(units, np.float64).values.reshape(len(units), -1)

@@ -1,13 +1,8 @@
-"""An exact n-gram Jaccard self-join in metric space (after Jacox and Samet, 2008, and Silva and Reed, 2012).
+"""An exact n-gram Jaccard self-join in metric space.
 
-Jaccard distance is a metric. Pivots divide a region into Voronoi cells, and by the triangle inequality a document can
-be within ``radius`` of one in another cell only if that cell's pivot is at most ``2 * radius`` farther from it than
-its own. Such boundary documents are replicated into a window region for the two cells. Cells and windows are divided
-again, by Spark while they are too heavy for a task and inside the task after that, and are then compared exactly.
-
-The same inequality links all documents within ``radius / 2`` of a pivot, its *core*, with each other. Their links are
-counted without comparing them, so a huge group of close copies takes linear work. A group of looser copies takes
-quadratic work, spread over tiles of bounded size.
+Jaccard distance is a metric, so ``pivots`` can divide the documents into Voronoi regions and replicate those near a
+boundary into triangle-inequality windows. Regions are divided by Spark while they are too heavy for a task and inside
+the task after that, and are then compared exactly.
 
 Unrelated texts are all at distance 1 from every pivot and would fall into every window. So the recursion starts
 from the lossless neighbourhoods of ``shingle_neighbourhoods`` instead of from the whole corpus.
@@ -16,7 +11,6 @@ from the lossless neighbourhoods of ``shingle_neighbourhoods`` instead of from t
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widescore.llm import regions
-from widescore.llm.arrays import mix, offsets_of
-from widescore.llm.frames import broadcast_if_light, identified_texts, map_groups, unused_name
-from widescore.llm.regions import MEMBER, REGION, intersection_sizes
+from widescore.llm.arrays import mix
+from widescore.llm.frames import broadcast_if_light, identified_texts, unused_name
+from widescore.llm.pivots import MAX_KEPT_SHARE, MetricJoin, join_recursively, voronoi_windows
+from widescore.llm.regions import intersection_sizes
 from widescore.llm.shingle_neighbourhoods import find_neighbourhoods, set_fingerprints, shingle_sets
 from widescore.llm.texts import from_binary, text_slabs
-from widescore.operators.ordering import first_ranks
 from widescore.runtime import broadcast_if_small, checkpoint
 
-# A division is not repeated on a part that keeps more than this share of its pairs: its documents are too alike.
-_MAX_KEPT_SHARE = 0.75
-_ROUNDING = 1e-9
-
 
 @dataclass(frozen=True)
 class JaccardParams:
@@ -82,7 +72,7 @@ def jaccard_classes(
     members = regions.root_regions(neighbourhoods.select("root", "id", weight.alias("weight")))
     wanted = regions.roots_by_id(members).join(described.select("id", "copies", "fingerprint"), "id")
     items = _with_sets(texts.join(broadcast_if_light(wanted, F.size("roots") + 4), "id"), params.shingle_words)
-    classes = regions.duplicate_classes(described, join_recursively(members, items, params))
+    classes = regions.duplicate_classes(described, join_recursively(members, items, _metric_join(params)))
     return classes.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
 
 
@@ -99,47 +89,6 @@ def drop_near_duplicates(
     return documents.join(copies, F.col(id_col) == F.col(copy), "left_anti")
 
 
-def join_recursively(members: DataFrame, items: DataFrame, params: JaccardParams) -> DataFrame:
-    """The tallies of all regions, which are divided level by level until each fits a task or stops shrinking."""
-    leaves, tallies = [], []
-    members = members.withColumn("parent_pairs", F.lit(float("inf")))
-    while True:
-        sizes = regions.side_weights(members, F.max("parent_pairs").alias("before"))
-        sizes = sizes.withColumns({"total": F.expr("down + across"), "pairs": F.expr("double(down) * across")})
-        is_heavy = F.least("down", "across") > params.task_shingles
-        heavy = broadcast_if_small(sizes.where(is_heavy & (F.col("pairs") <= _MAX_KEPT_SHARE * F.col("before"))))
-        if heavy.count() == 0:
-            break
-        placed = checkpoint(_place_members(members.join(heavy, REGION), items, params))
-        leaves.append(members.join(heavy, REGION, "left_anti").select(*MEMBER))
-        tallies.append(_tally_cores(placed.where(F.col("home") >= params.pivots)))
-        divided = regions.subdivide(placed, F.col("home"), F.col("visited"))
-        members = divided.selectExpr(*MEMBER, "pairs AS parent_pairs")
-
-    def compare(tile: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        return join_in_memory(_sets_of(tile), rows, columns, params)
-
-    members = reduce(DataFrame.union, leaves, members.select(*MEMBER))
-    return reduce(DataFrame.union, tallies, regions.join_regions(members, items, compare, params.task_shingles))
-
-
-def voronoi_windows(distances: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """From distances to pivots, each member's nearest one and the cells where it may have a partner. Ties spread."""
-    beyond = distances - distances.min(axis=1, keepdims=True)
-    lots = mix(np.arange(distances.size)).reshape(distances.shape) | 1
-    return np.argmax(lots * (beyond == 0), axis=1), beyond <= 2 * radius + _ROUNDING
-
-
-def cells_and_cores(distances: np.ndarray, radius: float, may_be_core: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As ``voronoi_windows``, with one more cell per pivot for its core. A core's members need not meet each other."""
-    homes, windows = voronoi_windows(distances, radius)
-    inside = may_be_core[:, None] & (distances <= radius / 2 - _ROUNDING)
-    in_core, cores = inside.any(axis=1), inside.argmax(axis=1)
-    near_core = distances <= 1.5 * radius + _ROUNDING
-    near_core[in_core, cores[in_core]] = False
-    return np.where(in_core, distances.shape[1] + cores, homes), np.hstack([windows | in_core[:, None], near_core])
-
-
 def join_in_memory(
     sets: Sequence[np.ndarray], rows: np.ndarray, columns: np.ndarray, params: JaccardParams
 ) -> np.ndarray:
@@ -157,7 +106,7 @@ def join_in_memory(
             )
             for one, other in np.ndindex(len(pivots), len(pivots))
         }
-        if sum(len(left) * len(right) for left, right in parts.values()) <= _MAX_KEPT_SHARE * n_pairs:
+        if sum(len(left) * len(right) for left, right in parts.values()) <= MAX_KEPT_SHARE * n_pairs:
             linked, mirrored = np.zeros((len(rows), len(columns)), bool), np.array_equal(rows, columns)
             for (one, other), (left, right) in parts.items():
                 if len(left) and len(right) and not (mirrored and one > other):
@@ -167,35 +116,14 @@ def join_in_memory(
     return shared * ratio.denominator >= united * ratio.numerator
 
 
-def _place_members(members: DataFrame, items: DataFrame, params: JaccardParams) -> DataFrame:
-    """Measure the members of heavy regions against their pivots, in task-sized slices: ``home`` and ``visited``."""
-    n_slices, kept = F.ceil(F.col("total") / (2 * params.task_shingles)), [*MEMBER, "pairs", "copies"]
-    pivots = first_ranks(members, REGION, [F.xxhash64("id", "path"), "id"], params.pivots)
-    sliced = members.withColumns({"rank_no": F.lit(0), "slice": F.pmod(F.xxhash64("id"), n_slices)})
-    sliced = sliced.unionByName(pivots.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1))))
-    # Pairs can be counted unseen only where all are due: in a self-join, among those who have not met before.
-    sliced = sliced.join(items, "id").withColumn("may_be_core", F.expr("side = 0 AND root = array_min(roots)"))
-
-    def place(group: pa.Table) -> Iterator[pa.RecordBatch]:
-        ranks = group["rank_no"].to_numpy()
-        rows = np.flatnonzero(ranks == 0)
-        if len(rows):
-            rows = rows[np.unique(group["id"].to_numpy()[rows], return_index=True)[1]]
-            pivot_rows = np.resize(np.unique(ranks, return_index=True)[1][1:], params.pivots)
-            distances = _distances(_sets_of(group), rows, pivot_rows)
-            homes, windows = cells_and_cores(distances, float(1 - params.ratio), group["may_be_core"].to_numpy()[rows])
-            visited = pa.ListArray.from_arrays(offsets_of(windows.sum(axis=1)), np.nonzero(windows)[1])
-            placed = group.select(kept).take(rows)
-            yield from placed.append_column("home", [homes]).append_column("visited", visited).to_batches()
-
-    schema = f"{sliced.select(kept).schema.toDDL()}, home long, visited array<long>"
-    return map_groups(sliced.drop("roots"), [*REGION, "slice"], place, schema)
-
-
-def _tally_cores(members: DataFrame) -> DataFrame:
-    core = [*REGION, "home"]
-    totals = members.groupBy(*core).agg(F.min("id").alias("neighbour"), F.sum("copies").alias("n_rows"))
-    return members.join(broadcast_if_small(totals), core).selectExpr("id", "neighbour", "n_rows - copies AS n_links")
+def _metric_join(params: JaccardParams) -> MetricJoin:
+    def distances(items: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return _distances(_sets_of(items), rows, columns)
+
+    def compare(items: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return join_in_memory(_sets_of(items), rows, columns, params)
+
+    return MetricJoin(distances, compare, float(1 - params.ratio), params.task_shingles, params.pivots)
 
 
 def _with_sets(wanted: DataFrame, shingle_words: int) -> DataFrame:
