@@ -81,6 +81,12 @@ def test_mosaics_keep_no_shared_window_under_any_partitioning_or_retry(spark):
     assert max(holders.values()) == 1
 
 
+def test_plans_for_huge_corpora_cut_the_same(spark, beyond_broadcast):
+    passage, own = prose(0, 80), [prose(seed, 30) for seed in range(1, 60)]
+    rows = sorted(remove_repeated_passages(table_of(spark, [words + passage for words in own])).collect())
+    assert [row.text.split() for row in rows] == [own[0] + passage, *own[1:]]
+
+
 def test_query_cuts_only_what_earlier_documents_hold(spark, data_dir):
     originals = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     shingles, windows = set(), set()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from widescore.operators.skew import MIN_SLICE_ROWS, salted_join
 from widescore.runtime import MAX_BROADCAST_ROWS, checkpoint
 
 
@@ -14,13 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     needs only a logarithmic number of passes.
     """
     edges = checkpoint(_descending(edges, *edges.columns).distinct())
-    small = edges.count() <= MAX_BROADCAST_ROWS
+    n_edges = edges.count()
     while True:
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-        parents = F.broadcast(parents) if small else parents
-        joined = edges.join(parents.toDF("low", "above_low"), "low", "left").join(parents, "high")
         is_hook = F.col("low") == F.col("parent")
-        lifted = joined.select(
+        lifted = _with_parents(edges, n_edges).select(
             F.when(is_hook, F.col("high")).otherwise(F.col("parent")).alias("one"),
             F.coalesce("above_low", "low").alias("other"),
             (~is_hook | F.col("above_low").isNotNull()).alias("moved"),
@@ -30,6 +28,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("high").alias("id"), F.col("low").alias("component_id")).distinct()
 
 
+def _with_parents(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Add the ``parent`` of each edge's high end and the one ``above_low``, if any. Hubs of large graphs are salted."""
+    parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+    if n_edges <= MAX_BROADCAST_ROWS:
+        parents = F.broadcast(parents)
+        return edges.join(parents.toDF("low", "above_low"), "low", "left").join(parents, "high")
+    edges, parents = checkpoint(edges.select("high", "low").distinct()), checkpoint(parents)
+    below = checkpoint(salted_join(edges, parents.toDF("low", "above_low"), ["low"], n_edges, "left", MIN_SLICE_ROWS))
+    return salted_join(below, parents, ["high"], n_edges, "inner", MIN_SLICE_ROWS)
+
+
 def _descending(edges: DataFrame, one: str, other: str, *rest: str) -> DataFrame:
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     return edges.where(F.col(one) != F.col(other)).select(*ends, *rest)

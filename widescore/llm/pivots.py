@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from widescore.llm import regions
 from widescore.llm.arrays import mix, offsets_of
 from widescore.llm.frames import map_groups
+from widescore.llm.hot_keys import join_entries
 from widescore.llm.regions import MEMBER, REGION, Comparison
 from widescore.operators.ordering import first_ranks
 from widescore.runtime import broadcast_if_small, checkpoint
@@ -113,4 +114,4 @@ def _place_members(members: DataFrame, items: DataFrame, join: MetricJoin) -> Da
 def _tally_cores(members: DataFrame) -> DataFrame:
     core = [*REGION, "home"]
     totals = members.groupBy(*core).agg(F.min("id").alias("neighbour"), F.sum("copies").alias("n_rows"))
-    return members.join(broadcast_if_small(totals), core).selectExpr("id", "neighbour", "n_rows - copies AS n_links")
+    return join_entries(members, totals, core).selectExpr("id", "neighbour", "n_rows - copies AS n_links")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from widescore.llm.arrays import offsets_of, owners_of, runs
 from widescore.llm.components import connected_components
 from widescore.llm.frames import map_groups
-from widescore.runtime import broadcast_if_small, checkpoint
+from widescore.llm.hot_keys import join_entries
+from widescore.runtime import checkpoint
 
 REGION = ["root", "path"]
 MEMBER = [*REGION, "side", "id", "weight"]
@@ -42,7 +43,7 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     alone = {"original": F.coalesce("original", "id"), "copies": F.coalesce("copies", F.lit(1))}
-    return checkpoint(rows.join(broadcast_if_small(repeated), "fingerprint", "left").withColumns(alone))
+    return checkpoint(join_entries(rows, repeated, ["fingerprint"], "left").withColumns(alone))
 
 
 def root_regions(neighbourhoods: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def root_regions(neighbourhoods: DataFrame) -> DataFrame:
     cohorts = members.groupBy("root", "first").count()
     sizes = cohorts.groupBy("root").agg(F.sum("count").alias("n"), crowd.alias("crowd"))
     useful = sizes.where(F.col("n") > F.coalesce("crowd.count", F.lit(1)))
-    members = members.join(broadcast_if_small(useful), "root").withColumns({"path": F.lit(""), "side": F.lit(0)})
+    members = join_entries(members, useful, ["root"]).withColumns({"path": F.lit(""), "side": F.lit(0)})
     is_crowded = F.col("crowd.count") >= _MIN_CROWD
     cell = F.when(is_crowded & (F.col("first") == F.col("crowd.first")), 1).otherwise(0)
     visited = F.when(is_crowded & (cell == 0), F.lit([0, 1])).otherwise(F.lit([0]))
@@ -99,8 +100,8 @@ def join_regions(members: DataFrame, items: DataFrame, compare: Comparison, capa
     """
     is_across, down, across = F.col("side") == 2, F.col("down"), F.col("across")
     parts = side_weights(members).withColumns({"down": F.ceil(down / capacity), "across": F.ceil(across / capacity)})
-    unusual = broadcast_if_small(parts.where(down * across != 1))
-    sized = members.join(unusual, REGION, "left").fillna(1, ["down", "across"]).where(down * across > 0)
+    unusual = parts.where(down * across != 1)
+    sized = join_entries(members, unusual, REGION, "left").fillna(1, ["down", "across"]).where(down * across > 0)
     own, facing = F.when(is_across, across).otherwise(down), F.when(is_across, down).otherwise(across)
     tiles = subdivide(sized, F.pmod(F.xxhash64("id"), own), F.sequence(F.lit(0), facing - 1)).select(*MEMBER)
 
@@ -114,8 +115,7 @@ def duplicate_classes(collapsed: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to the rows of ``collapse_copies``, given the tallies of the originals."""
     components = connected_components(tallies.select("id", "neighbour"))
     linked = tallies.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(components, "id", "left")
-    linked = broadcast_if_small(linked.withColumnRenamed("id", "original"))
-    return collapsed.join(linked, "original", "left").withColumns(
+    return join_entries(collapsed, linked.withColumnRenamed("id", "original"), ["original"], "left").withColumns(
         {
             "n_links": F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1,
             "component_id": F.coalesce("component_id", "original"),

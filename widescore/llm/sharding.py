@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widescore.functions.wide import quoted
+from widescore.llm.hot_keys import join_counted_groups
 from widescore.operators.ordering import cut_into_ranges, with_positions
 from widescore.runtime import broadcast_if_small, checkpoint
 
@@ -42,12 +43,14 @@ def assign_shards(
             F.greatest(F.col(size_col).cast("long"), F.lit(0)).alias("size"),
         )
     )
-    groups = rows.groupBy("group").agg(F.min("place").alias("first"), F.sum("size").alias("bytes"))
+    totals = F.min("place").alias("first"), F.sum("size").alias("bytes"), F.count("*").alias("members")
+    groups = rows.groupBy("group").agg(*totals)
     order = ["first", "group"]
     laid_out = with_positions(checkpoint(cut_into_ranges(groups, order)), order, weight="bytes")
-    groups = checkpoint(laid_out.select(*order, "bytes", F.col("row_pos").alias("begin")))
+    groups = checkpoint(laid_out.select(*order, "bytes", "members", F.col("row_pos").alias("begin")))
     cuts = minimax_cuts(groups, n_shards, probes)
-    sharded = rows.join(groups.select(*order, _shard_at(F.col("begin"), cuts).alias("shard")), "group")
+    placed = groups.select(*order, "members", _shard_at(F.col("begin"), cuts).alias("shard"))
+    sharded = join_counted_groups(rows, placed, "group", "members").drop("members")
 
     # A group that holds much of the table spreads over many ranges here, and the ranges are numbered apart.
     order = [*order, "place"]
