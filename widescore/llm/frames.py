@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 from widescore.llm.arrays import runs
 from widescore.runtime import MAX_BROADCAST_ROWS, checkpoint, spread
 
+_BULK_SETTINGS = {
+    # Spark and Python each hold several copies of a batch off heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Otherwise the shuffle files of successive steps pile up until the application happens to collect its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def identified_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, text)`` of the documents that have an id."""
@@ -40,21 +47,23 @@ def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
 
 
 @contextmanager
-def small_arrow_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
-    """Run the jobs of this block on small batches. Spark and Python each hold several copies of a batch off heap."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, size)
+def bulk_step(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs of this block, which move texts or packed blocks, on little memory and disk."""
+    before = {name: spark.conf.get(name) for name in _BULK_SETTINGS}
     try:
+        for name, value in _BULK_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
-def checkpoint_in_small_batches(table: DataFrame) -> DataFrame:
-    """``checkpoint`` for a table that passes texts or packed blocks through Python."""
-    with small_arrow_batches(table.sparkSession):
-        return checkpoint(table)
+def checkpoint_bulk(table: DataFrame) -> DataFrame:
+    """``checkpoint`` as a ``bulk_step``."""
+    with bulk_step(table.sparkSession):
+        # A DataFrame takes the clean-up setting that holds when it is made.
+        return checkpoint(table.select("*"))
 
 
 def unused_name(table: DataFrame, stem: str) -> str:

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from widescore.llm import regions
 from widescore.llm.arrays import mix
-from widescore.llm.frames import broadcast_if_light, identified_texts, unused_name
+from widescore.llm.frames import broadcast_if_light, checkpoint_bulk, identified_texts, unused_name
 from widescore.llm.pivots import MAX_KEPT_SHARE, MetricJoin, join_recursively, voronoi_windows
 from widescore.llm.regions import intersection_sizes
 from widescore.llm.shingle_neighbourhoods import find_neighbourhoods, set_fingerprints, shingle_sets
 from widescore.llm.texts import from_binary, text_slabs
-from widescore.runtime import broadcast_if_small, checkpoint
+from widescore.runtime import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -133,7 +133,7 @@ def _with_sets(wanted: DataFrame, shingle_words: int) -> DataFrame:
             items = rows.select(["id", "copies", "roots"]).append_column("shingles", sets.to_binary())
             yield items.filter(pc.equal(set_fingerprints(sets), rows["fingerprint"]))
 
-    return checkpoint(wanted.mapInArrow(parse, "id long, copies long, roots array<long>, shingles binary"))
+    return checkpoint_bulk(wanted.mapInArrow(parse, "id long, copies long, roots array<long>, shingles binary"))
 
 
 def _sets_of(items: pa.Table) -> list[np.ndarray]:

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from widescore.llm import regions
 from widescore.llm.arrays import mix, offsets_of
-from widescore.llm.frames import map_groups
+from widescore.llm.frames import checkpoint_bulk, map_groups
 from widescore.llm.hot_keys import join_entries
 from widescore.llm.regions import MEMBER, REGION, Comparison
 from widescore.operators.ordering import first_ranks
-from widescore.runtime import broadcast_if_small, checkpoint
+from widescore.runtime import broadcast_if_small
 
 # A division is not repeated on a part that keeps more than this share of its pairs: its members are too alike.
 MAX_KEPT_SHARE = 0.75
@@ -60,7 +60,7 @@ def join_recursively(members: DataFrame, items: DataFrame, join: MetricJoin) ->
         heavy = broadcast_if_small(sizes.where(is_heavy & (F.col("pairs") <= MAX_KEPT_SHARE * F.col("before"))))
         if heavy.count() == 0:
             break
-        placed = checkpoint(_place_members(members.join(heavy, REGION), items, join))
+        placed = checkpoint_bulk(_place_members(members.join(heavy, REGION), items, join))
         leaves.append(members.join(heavy, REGION, "left_anti").select(*MEMBER))
         tallies.append(_tally_cores(placed.where(F.col("home") >= join.n_pivots)))
         divided = regions.subdivide(placed, F.col("home"), F.col("visited"))

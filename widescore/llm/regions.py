@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from widescore.llm.arrays import offsets_of, owners_of, runs
 from widescore.llm.components import connected_components
-from widescore.llm.frames import map_groups
+from widescore.llm.frames import checkpoint_bulk, map_groups
 from widescore.llm.hot_keys import join_entries
 from widescore.runtime import checkpoint
 
@@ -108,7 +108,7 @@ def join_regions(members: DataFrame, items: DataFrame, compare: Comparison, capa
     def tally(tile: pa.Table) -> Iterator[pa.RecordBatch]:
         return _tally_links(tile, compare)
 
-    return checkpoint(map_groups(tiles.join(items, "id"), REGION, tally, "id long, neighbour long, n_links long"))
+    return checkpoint_bulk(map_groups(tiles.join(items, "id"), REGION, tally, "id long, neighbour long, n_links long"))
 
 
 def duplicate_classes(collapsed: DataFrame, tallies: DataFrame) -> DataFrame:

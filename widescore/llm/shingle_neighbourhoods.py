@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from widescore.llm.arrays import mix, offsets_of, owners_of, runs
 from widescore.llm.first_holders import pack, unpack
-from widescore.llm.frames import bucket_count, checkpoint_in_small_batches, in_stable_order, map_groups, text_bytes
+from widescore.llm.frames import bucket_count, checkpoint_bulk, in_stable_order, map_groups, text_bytes
 from widescore.llm.regions import collapse_copies
 from widescore.llm.texts import Ragged, distinct, from_binary, shingles, spaced_words, text_slabs
 from widescore.operators.ordering import keep_greatest
@@ -67,7 +67,7 @@ def find_neighbourhoods(texts: DataFrame, shingle_words: int, threshold: Fractio
             yield from _padded(_count_shared(blocks), counted_schema)
 
     posted = in_stable_order(texts).mapInArrow(post, _POSTED)
-    counted = checkpoint_in_small_batches(map_groups(posted, ["bucket"], count, _COUNTED))
+    counted = checkpoint_bulk(map_groups(posted, ["bucket"], count, _COUNTED))
     described = counted.where(F.col("id").isNotNull()).select("id", "n_shingles", "fingerprint", "holders")
     documents = collapse_copies(keep_greatest(described, ["id"], ["n_shingles", "fingerprint"]))
     shared = counted.where(F.col("id").isNull()).groupBy("holder", "commonness", "root").agg(F.sum("n").alias("n"))

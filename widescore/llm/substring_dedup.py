@@ -20,7 +20,7 @@ from widescore.llm.first_holders import RECORDS_PER_BUCKET, later_occurrences
 from widescore.llm.frames import (
     broadcast_if_light,
     bucket_count,
-    checkpoint_in_small_batches,
+    checkpoint_bulk,
     identified_texts,
     in_stable_order,
     text_bytes,
@@ -49,8 +49,8 @@ def repeated_passages(
     to be copies of one row, and other columns are ignored.
     """
     texts = identified_texts(documents, id_col, text_col)
-    candidates = checkpoint_in_small_batches(_candidates(texts, params))
-    verdicts = checkpoint_in_small_batches(_verify(candidates, texts, params))
+    candidates = checkpoint_bulk(_candidates(texts, params))
+    verdicts = checkpoint_bulk(_verify(candidates, texts, params))
     verified = verdicts.where(F.col("doubtful").isNull()).drop("doubtful")
     return verified.unionByName(_settle_doubts(verdicts.where(F.col("doubtful").isNotNull()), params)).select(
         F.col("id").alias(id_col),

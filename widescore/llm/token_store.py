@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from widescore.llm.arrays import offsets_of, runs, slabs
-from widescore.llm.frames import shuffle_partitions, small_arrow_batches
+from widescore.llm.frames import bulk_step, shuffle_partitions
 from widescore.llm.texts import Ragged, from_binary
 from widescore.llm.vocabularies import id_type
 from widescore.sources import files
@@ -82,7 +82,7 @@ def write_token_store(
     ordered = framed.select("shard", "id", "packed.*").repartition("shard").sortWithinPartitions("shard", "id", "frame")
     digest = hashlib.sha256(dictionary).hexdigest()
     index = ordered.mapInArrow(lambda batches: _write_frames(batches, folder), _INDEX)
-    with small_arrow_batches(spark):
+    with bulk_step(spark):
         index.withColumn("dictionary_sha256", F.lit(digest)).write.parquet(f"{path}/index")
     totals = dict(spark.read.schema(_INDEX).parquet(f"{path}/index").groupBy("shard").sum("n_tokens").collect())
     shard_tokens = [totals.get(shard, 0) for shard in range(n_shards)]
