@@ -1,5 +1,6 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -61,6 +62,43 @@ def test_later_copies_of_passages_are_cut_and_nothing_else(spark):
     assert list(map(tuple, rows[1].passages)) == [(1, 201, 0)]
 
 
+def near_copy_words(text, earlier):
+    """The words of all ranges of 50 or more that reach a Jaccard of 0.8 with an aligned range of an earlier text."""
+    own, words = runs_of(text, 5), set()
+    for source in earlier:
+        places, by_shift = defaultdict(list), defaultdict(list)
+        for place, run in enumerate(runs_of(source, 5)):
+            places[run].append(place)
+        for place, run in enumerate(own):
+            for other in places[run]:
+                by_shift[other - place].append(place)
+        for shared in by_shift.values():
+            for (i, first), (j, last) in combinations(enumerate(shared), 2):
+                length, common = last - first + 1, j - i + 1
+                if length >= 46 and common / (2 * length - common) >= 0.8:
+                    words.update(range(first, last + 5))
+    return words
+
+
+def cut_words(spark, texts):
+    words = [set() for _ in texts]
+    for doc_id, first, end, _ in repeated_passages(table_of(spark, texts)).collect():
+        words[doc_id].update(range(first, end))
+    return words
+
+
+def test_long_passages_count_even_if_none_of_their_windows_is_similar_enough(spark):
+    texts = []
+    for n_words in (57, 58, 60, 70, 80, 90, 100, 160):
+        passage, middle = prose(n_words, n_words), n_words // 2
+        # A deliberately altered copy, made up for the test.
+        near = [*passage[: middle - 1], "two", "edits", *passage[middle + 1 :]]
+        texts += [passage, prose(1000 + n_words, 9) + near + prose(2000 + n_words, 9)]
+    expected = [near_copy_words(text, texts[:number]) for number, text in enumerate(texts)]
+    assert list(map(len, expected[1::2])) == [0, 58, 60, 70, 80, 90, 100, 160]
+    assert cut_words(spark, texts) == expected
+
+
 def test_a_loop_stays_only_with_its_first_holder_however_long_later_ones_are(spark):
     loops = [unit * times for unit in (["ha"], ["tick", "tock"], prose(0, 7)) for times in (60, 400, 150)]
     texts = [[f"before{number}", *loop, f"after{number}"] for number, loop in enumerate(loops)]

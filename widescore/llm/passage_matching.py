@@ -27,6 +27,9 @@ VERDICTS = f"{MATCHES}, doubtful binary"
 _LOW = 0xFFFFFFFF
 _SHINGLES_AT_ONCE = 500_000
 
+# Bounds are widened by this much so that rounding never loses a range right at the threshold.
+_ROUNDING = 1e-5
+
 
 @dataclass(frozen=True)
 class PassageParams:
@@ -183,9 +186,9 @@ class _ChunkStore:
 def _similar_windows(
     values: np.ndarray, here: np.ndarray, there: np.ndarray, lengths: np.ndarray, params: PassageParams
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Align stretches with their sources: ``(stretch, start, stop)`` of the windows that are similar enough.
+    """Align stretches with their sources: ``(stretch, start, stop)`` of the windows that lie in similar passages.
 
-    Such a window begins and ends with a shared shingle, so the words around a passage are never taken with it.
+    Such a passage begins and ends with a shared shingle, so the words around it are never taken with it.
     """
     own, facing, width = values[ranges(here, lengths)], ranges(there, lengths), params.width
     shared, slips = np.zeros(len(own), bool), np.zeros(len(own), np.int32)
@@ -193,16 +196,36 @@ def _similar_windows(
         unmatched = np.flatnonzero(~shared & (own != 0))
         equal = unmatched[own[unmatched] == values[facing[unmatched] + slip]]
         shared[equal], slips[equal] = True, slip
-    offsets, n_shared = offsets_of(lengths), offsets_of(shared)
-    starts = ranges(offsets[:-1], lengths - width + 1)
-    starts = starts[shared[starts] & shared[starts + width - 1]]
-    common = n_shared[starts + width] - n_shared[starts]
-    in_source = np.maximum(width + slips[starts + width - 1] - slips[starts], common)
-    starts = starts[common / (width + in_source - common) >= params.similarity]
-    stretches = np.searchsorted(offsets, starts, side="right") - 1
-    first, n_starts = runs(stretches, starts - np.arange(len(starts)))
-    start = starts[first] - offsets[stretches[first]]
-    return stretches[first], start, start + n_starts
+    places = ranges(np.arange(len(lengths)) << 32, lengths)
+    start, stop = _similar_ranges(places[shared], slips[shared], params)
+    return start >> 32, start & _LOW, stop & _LOW
+
+
+def _similar_ranges(
+    places: np.ndarray, slips: np.ndarray, params: PassageParams, slack: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of all ranges between shared shingles that hold a window or more and are similar enough.
+
+    ``places`` are the ascending places of those shingles on ``_lines``. The source of a range may be ``slack``
+    shingles shorter than the ``slips`` say.
+    """
+    numbers, share = np.arange(len(places)), params.similarity
+    # The threshold is linear in the counts, so the balances at the two ends of a range tell whether it can be reached.
+    # Each line starts so far below the one before that no range crosses over.
+    steps, (starts, sizes) = np.diff(places, prepend=places[:1]), runs(places >> 32)
+    steps[starts[1:]] = np.ceil((sizes[:-1] + sizes[1:]) / share) + 2 * params.drift + slack + 1
+    balance = (1 + share) * numbers - share * (2 * np.cumsum(steps) + slips)
+    best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
+    first, last = numbers, np.searchsorted(-best_ahead, 1 - share + share * slack + _ROUNDING - balance) - 1
+    found = [(places[:0], places[:0])]
+    while (long := places[last] - places[first] + 1 >= params.width).any():
+        first, last = first[long], last[long]
+        length, common = places[last] - places[first] + 1, last - first + 1
+        in_source = np.maximum(length + slips[last] - slips[first] - slack, common)
+        similar = common / (length + in_source - common) >= share
+        found.append((places[first[similar]], places[last[similar]] - params.width + 2))
+        first, last = first[~similar], last[~similar] - 1
+    return merge_intervals(*map(np.concatenate, zip(*found)))
 
 
 def _lines(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
