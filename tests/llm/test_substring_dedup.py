@@ -99,6 +99,25 @@ def test_long_passages_count_even_if_none_of_their_windows_is_similar_enough(spa
     assert cut_words(spark, texts) == expected
 
 
+def test_near_copies_are_found_behind_earlier_holders_of_their_parts(spark):
+    texts = []
+    for seed, n_holders in enumerate([1, 1, 2, 5, 40]):
+        passage = prose(seed, 60)
+        # The last one is a deliberately altered copy, made up for the test.
+        texts += [passage[:45], passage[15:]] * n_holders + [passage, [*passage[:30], "changed", *passage[31:]]]
+    assert cut_words(spark, texts) == [set(range(60 * ("changed" in text))) for text in texts]
+
+
+def test_near_copies_made_of_frequent_lines_match_brute_force(spark):
+    rng, lines = random.Random(0), [prose(seed, 20) for seed in range(12)]
+    texts = [sum(rng.sample(lines, 4), []) for _ in range(100)]
+    # Deliberately altered copies, made up for the test.
+    texts += [[*text[:40], f"changed{number}", *text[41:]] for number, text in enumerate(texts[50:])]
+    expected = [near_copy_words(text, texts[:number]) for number, text in enumerate(texts)]
+    assert all(len(words) == 80 for words in expected[100:])
+    assert cut_words(spark, texts) == expected
+
+
 def test_a_loop_stays_only_with_its_first_holder_however_long_later_ones_are(spark):
     loops = [unit * times for unit in (["ha"], ["tick", "tock"], prose(0, 7)) for times in (60, 400, 150)]
     texts = [[f"before{number}", *loop, f"after{number}"] for number, loop in enumerate(loops)]

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from widescore.llm.arrays import merge_intervals, mix, offsets_of, overlapping, owners_of, ranges, runs, slabs
 from widescore.llm.compact_windows import agreeing, compact_windows
@@ -20,10 +21,15 @@ FINGERPRINT = occurrence_type()
 CHUNK = 64
 
 # A candidate with ``source = id`` is a stretch whose windows all have an earlier holder under every hash function.
+# One without a source is a familiar stretch: ``votes`` of them know an earlier holder, not always the same one.
 CANDIDATES = "id long, source long, start long, stop long, shift long"
 MATCHES = "id long, source long, start long, stop long"
 VERDICTS = f"{MATCHES}, doubtful binary"
 
+# ``before`` is the key of the listed shingle just before this one, or 0.
+PLACES = "id long, key long, pos long, before long"
+SUSPECTS = "id long, start long, stop long, probes array<struct<key:long,pos:long,before:long>>"
+
 _LOW = 0xFFFFFFFF
 _SHINGLES_AT_ONCE = 500_000
 
@@ -87,27 +93,30 @@ def signatures(ids: np.ndarray, texts: pa.Array, params: PassageParams) -> np.nd
 def candidates(later: np.ndarray, params: PassageParams) -> pa.RecordBatch:
     """``CANDIDATES`` from those signatures of some documents that have an earlier holder.
 
-    A source is worth verifying where enough hash functions name it, or where all of them name some earlier text.
+    A source is worth verifying where a hash function names it and enough of them name some earlier text.
     It is verified a window further to either side, so that the ends of a passage are not left behind.
     """
     ids, sources, hash_nos = later["id"], later["source"], later["hash_no"]
     start = later["pos"].astype(np.int64) - later["lead"]
     stop, shift = start + later["n_starts"], later["source_pos"].astype(np.int64) - later["pos"]
-    of_pair, _ = _lines(ids, sources)
-    of_document, examples = _lines(ids)
-    voted = agreeing(of_pair + start, of_pair + stop, hash_nos, params.votes)
-    known = agreeing(of_document + start, of_document + stop, hash_nos, params.hashes)
-    chosen = overlapping(of_pair + start, of_pair + stop, voted)
-    chosen |= overlapping(of_document + start, of_document + stop, known)
+    lines, examples = _lines(ids)
+    voted = agreeing(lines + start, lines + stop, hash_nos, params.votes)
+    known = agreeing(lines + start, lines + stop, hash_nos, params.hashes)
+    chosen = overlapping(lines + start, lines + stop, voted)
+    start, stop = np.maximum(start - params.width, 0), stop + params.width
+    familiar = _merged(start[chosen], stop[chosen], id=ids[chosen])
+    for name in ("source", "shift"):
+        familiar = familiar.append_column(name, pa.nulls(len(familiar), pa.int64()))
     chosen &= sources != ids
     own = ids[examples[known[0] >> 32]]
-    return _merged(
-        np.concatenate([np.maximum(start[chosen] - params.width, 0), known[0] & _LOW]),
-        np.concatenate([stop[chosen] + params.width, known[1] & _LOW]),
+    paired = _merged(
+        np.concatenate([start[chosen], known[0] & _LOW]),
+        np.concatenate([stop[chosen], known[1] & _LOW]),
         id=np.concatenate([ids[chosen], own]),
         source=np.concatenate([sources[chosen], own]),
         shift=np.concatenate([shift[chosen], np.zeros_like(own)]),
-    ).select(["id", "source", "start", "stop", "shift"])
+    )
+    return _stacked([rows.select(["id", "source", "start", "stop", "shift"]) for rows in (paired, familiar)])
 
 
 def cut_chunks(ids: np.ndarray, texts: pa.Array, wanted: pa.ListArray, params: PassageParams) -> pa.RecordBatch:
@@ -170,6 +179,85 @@ def exact_matches(later: np.ndarray) -> pa.RecordBatch:
     return _merged(start, start + 1, id=later["id"], source=later["source"])
 
 
+def stretch_shingles(rows: pa.RecordBatch, params: PassageParams) -> np.ndarray:
+    """A ``FINGERPRINT`` record for every shingle in the ``stretches`` of each ``text``, in text order."""
+    tokens = shingles(spaced_words(rows["text"]).hashed(), params.shingle_words)
+    owners, stretches = owners_of(rows["stretches"].value_lengths().to_numpy()), rows["stretches"].flatten()
+    start, stop = (stretches.field(name).to_numpy() for name in ("start", "stop"))
+    lengths = np.maximum(np.minimum(stop + params.width - 1, tokens.lengths[owners]) - start, 0)
+    records = np.zeros(lengths.sum(), FINGERPRINT)
+    records["key"] = tokens.values[ranges(tokens.offsets[owners] + start, lengths)]
+    records["id"], records["pos"] = np.repeat(rows["id"].to_numpy()[owners], lengths), ranges(start, lengths)
+    return records
+
+
+def shingle_places(records: np.ndarray) -> pa.RecordBatch:
+    """``PLACES`` from ``stretch_shingles``."""
+    ids, keys, pos = (records[name].astype(np.int64) for name in ("id", "key", "pos"))
+    return pa.record_batch({"id": ids, "key": keys, "pos": pos, "before": _keys_before(ids, keys, pos)})
+
+
+def suspects(later: np.ndarray, params: PassageParams) -> pa.RecordBatch:
+    """``SUSPECTS`` from those shingles of some documents that have an earlier holder.
+
+    A range is a suspect if it would be similar enough to a source that had all those shingles. Its probes are the
+    ones that entered the corpus last, which tend to be the rarest. A source without any of them must make do with the
+    rest, so they are peeled off until no range is left. Frequent lines are thus probed only if they suffice alone.
+    """
+    later = later[later["source"] != later["id"]]
+    lines, examples = _lines(later["id"])
+    ids = later["id"][examples]
+    places, rows = np.unique(lines + later["pos"], return_index=True)
+    keys, sources, found = later["key"][rows].astype(np.int64), later["source"][rows], []
+    while len(places) or not found:
+        start, stop = _similar_ranges(places, np.zeros_like(places), params, slack=2 * params.drift)
+        start, end = merge_intervals(start, stop + params.width - 1)
+        first = np.searchsorted(places, start)
+        sizes = np.searchsorted(places, end) - first
+        inside, owners = ranges(first, sizes), owners_of(sizes)
+        newest = sources[inside] == np.maximum.reduceat(sources[inside], offsets_of(sizes)[:-1])[owners]
+        owners, key, pos = owners[newest], keys[inside[newest]], places[inside[newest]] & _LOW
+        probes = pa.StructArray.from_arrays([key, pos, _keys_before(owners, key, pos)], ["key", "pos", "before"])
+        probes = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(sizes) + 1)), probes)
+        bounds = {"start": start & _LOW, "stop": (end & _LOW) - params.width + 1}
+        found.append(pa.record_batch({"id": ids[start >> 32], **bounds, "probes": probes}))
+        places, keys, sources = (column[inside[~newest]] for column in (places, keys, sources))
+    return _stacked(found)
+
+
+def verify_suspects(wanted: pa.Table, chunks: pa.Table, params: PassageParams) -> pa.Table:
+    """``MATCHES`` for suspects that may align with a source at any shift from ``shift`` to ``last_shift``.
+
+    Text that loops aligns at very many shifts. So a few are tried first, and the others only where the source could
+    still account for a word outside the document's ``cuts`` and the new matches.
+    """
+    store, names = _ChunkStore(chunks), ("id", "source", "start", "stop", "shift", "last_shift")
+    ids, sources, start, stop, shift, last_shift = (wanted[name].to_numpy() for name in names)
+    lengths, leeway, (lines, _) = stop - start + params.width - 1, last_shift - shift, _lines(ids)
+    here, there = store.address(ids, start), store.address(sources, start + shift)
+    hopeful, first_word, end_word = _possible_passages(store.values, here, there, lengths, leeway, params)
+    first_word, end_word = (lines[hopeful] + start[hopeful] + place for place in (first_word, end_word))
+    owners, cuts = owners_of(pc.list_value_length(wanted["cuts"]).to_numpy()), pc.list_flatten(wanted["cuts"])
+    cut_starts, cut_ends = ([lines[owners] + pc.struct_field(cuts, name).to_numpy()] for name in ("start", "end"))
+    found = [(ids[:0], ids[:0], ids[:0])]
+    for is_coarse in (True, False):
+        begins, ends = merge_intervals(np.concatenate(cut_starts), np.concatenate(cut_ends))
+        unsettled = np.unique(hopeful[np.append(0, ends)[np.searchsorted(begins, first_word, side="right")] < end_word])
+        for some in (unsettled[slab] for slab in slabs(leeway[unsettled] + 1, _SHINGLES_AT_ONCE)):
+            tries, moves = np.repeat(some, leeway[some] + 1), ranges(np.zeros_like(some), leeway[some] + 1)
+            due = ((moves % params.width == 0) | (moves == leeway[tries])) == is_coarse
+            tries, facing = tries[due], (there[tries] + moves)[due]
+            for slab in slabs(lengths[tries], _SHINGLES_AT_ONCE):
+                rows = tries[slab]
+                owners, first, last = _similar_windows(store.values, here[rows], facing[slab], lengths[rows], params)
+                rows, first, last = rows[owners], start[rows[owners]] + first, start[rows[owners]] + last
+                found.append((rows, first, last))
+                cut_starts.append(lines[rows] + first)
+                cut_ends.append(lines[rows] + last + params.min_words - 1)
+    rows, first, last = map(np.concatenate, zip(*found))
+    return pa.table(_merged(first, last, id=ids[rows], source=sources[rows]))
+
+
 class _ChunkStore:
     """Fetched chunks in one array, in which the consecutive chunks of a text lie side by side."""
 
@@ -190,7 +278,7 @@ def _similar_windows(
 
     Such a passage begins and ends with a shared shingle, so the words around it are never taken with it.
     """
-    own, facing, width = values[ranges(here, lengths)], ranges(there, lengths), params.width
+    own, facing = values[ranges(here, lengths)], ranges(there, lengths)
     shared, slips = np.zeros(len(own), bool), np.zeros(len(own), np.int32)
     for slip in sorted(range(-params.drift, params.drift + 1), key=abs):
         unmatched = np.flatnonzero(~shared & (own != 0))
@@ -201,6 +289,31 @@ def _similar_windows(
     return start >> 32, start & _LOW, stop & _LOW
 
 
+def _possible_passages(
+    values: np.ndarray,
+    here: np.ndarray,
+    there: np.ndarray,
+    lengths: np.ndarray,
+    leeway: np.ndarray,
+    params: PassageParams,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(stretch, first word, end word)`` of all that could be similar if the source's shingles lay just right."""
+    found, slack = [(here[:0], here[:0])], 2 * params.drift
+    for slab in slabs(lengths + leeway, _SHINGLES_AT_ONCE):
+        sizes, wider = lengths[slab], lengths[slab] + leeway[slab] + slack
+        lines = np.arange(len(sizes)) << 32
+        own = np.repeat(lines, sizes) + values[ranges(here[slab], sizes)]
+        facing = np.repeat(lines, wider) + values[ranges(there[slab] - params.drift, wider)]
+        # Within the drift, one shingle of the source can answer for several of the stretch.
+        held = ranges(lines, wider)[pc.is_in(facing, pa.array(own)).to_numpy(False)]
+        supply = np.bincount(held >> 32, np.minimum(np.diff(held, prepend=-slack - 1), slack + 1), len(sizes))
+        places = ranges(lines, sizes)[pc.is_in(own, pa.array(facing)).to_numpy(False)]
+        places = places[supply[places >> 32] + _ROUNDING >= params.similarity * params.width] + (slab.start << 32)
+        found.append(_similar_ranges(places, np.zeros_like(places), params, slack))
+    start, stop = map(np.concatenate, zip(*found))
+    return start >> 32, start & _LOW, (stop & _LOW) + params.min_words - 1
+
+
 def _similar_ranges(
     places: np.ndarray, slips: np.ndarray, params: PassageParams, slack: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -228,6 +341,10 @@ def _similar_ranges(
     return merge_intervals(*map(np.concatenate, zip(*found)))
 
 
+def _keys_before(owners: np.ndarray, keys: np.ndarray, pos: np.ndarray) -> np.ndarray:
+    return np.where((np.roll(owners, 1) == owners) & (np.roll(pos, 1) == pos - 1), np.roll(keys, 1), 0)
+
+
 def _lines(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An origin for each row that sets the intervals of different keys far apart, and one example row per key."""
     order = np.lexsort(keys[::-1])
@@ -245,5 +362,9 @@ def _merged(start: np.ndarray, stop: np.ndarray, **keys: np.ndarray) -> pa.Recor
     return pa.record_batch({**columns, "start": start & _LOW, "stop": stop & _LOW})
 
 
+def _stacked(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.concat_arrays([batch.to_struct_array() for batch in batches]))
+
+
 def _running_sums(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])

@@ -6,9 +6,10 @@
 3. An interval join across the hash functions keeps the stretches on which enough of them agree.
 4. Those are verified against the shingles of their sources.
 5. Stretches that every hash function knew but no source confirmed are compared exactly with each other.
+6. Words that may still lie in a near copy are verified against the other holders of their shingles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from widescore.llm.frames import (
     text_bytes,
     unused_name,
 )
+from widescore.llm.hidden_sources import with_hidden_matches
 from widescore.llm.passage_matching import CHUNK, PassageParams
 from widescore.llm.texts import spaced_words, text_slabs
 from widescore.runtime import checkpoint
@@ -48,11 +50,17 @@ def repeated_passages(
     Null, blank and short texts, rows with a null id and an empty table give nothing. Rows that repeat an id are taken
     to be copies of one row, and other columns are ignored.
     """
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        return checkpoint_bulk(_verify(pairs, texts, matching.verify_suspects, matching.MATCHES, params))
+
     texts = identified_texts(documents, id_col, text_col)
     candidates = checkpoint_bulk(_candidates(texts, params))
-    verdicts = checkpoint_bulk(_verify(candidates, texts, params))
+    named = candidates.where(F.col("source").isNotNull()).withColumn("last_shift", F.col("shift"))
+    verdicts = checkpoint_bulk(_verify(named, texts, matching.verify, matching.VERDICTS, params))
     verified = verdicts.where(F.col("doubtful").isNull()).drop("doubtful")
-    return verified.unionByName(_settle_doubts(verdicts.where(F.col("doubtful").isNotNull()), params)).select(
+    matches = verified.unionByName(_settle_doubts(verdicts.where(F.col("doubtful").isNotNull()), params))
+    return with_hidden_matches(matches, candidates.where(F.col("source").isNull()), texts, verify, params).select(
         F.col("id").alias(id_col),
         F.col("start").alias("first_word"),
         (F.col("stop") + params.min_words - 1).alias("end_word"),
@@ -112,11 +120,17 @@ def _candidates(texts: DataFrame, params: PassageParams) -> DataFrame:
     return later_occurrences(ordered, sign, matching.SIGNATURE, n_buckets, join_intervals, matching.CANDIDATES)
 
 
-def _verify(candidates: DataFrame, texts: DataFrame, params: PassageParams) -> DataFrame:
+def _verify(
+    candidates: DataFrame,
+    texts: DataFrame,
+    judge: Callable[[pa.Table, pa.Table, PassageParams], pa.Table],
+    schema: str,
+    params: PassageParams,
+) -> DataFrame:
     """Bring each bucket of candidates the chunks it needs. A much-quoted chunk travels once per bucket at most."""
 
-    def chunks_of(holder: str, shift: Column) -> DataFrame:
-        first, last = F.col("start") + shift - params.drift, F.col("stop") + shift + params.width + params.drift - 2
+    def chunks_of(holder: str, least: Column, most: Column) -> DataFrame:
+        first, last = F.col("start") + least - params.drift, F.col("stop") + most + params.width + params.drift - 2
         numbers = F.sequence(F.floor(first / CHUNK), F.floor(last / CHUNK))
         return bucketed.select("bucket", F.col(holder).alias("holder"), F.explode(numbers).alias("chunk_no"))
 
@@ -125,17 +139,18 @@ def _verify(candidates: DataFrame, texts: DataFrame, params: PassageParams) -> D
             yield matching.cut_chunks(rows["id"].to_numpy(), rows["text"], rows["chunk_nos"], params)
 
     def check(wanted: pa.Table, chunks: pa.Table) -> pa.Table:
-        return matching.verify(wanted, chunks, params)
+        return judge(wanted, chunks, params)
 
     n_shingles = candidates.agg(F.sum(F.col("stop") - F.col("start") + params.width + CHUNK)).first()[0] or 0
     n_buckets = bucket_count(texts.sparkSession, 2 * n_shingles / CHUNK, _CHUNKS_PER_BUCKET)
     bucketed = candidates.withColumn("bucket", F.pmod(F.xxhash64("id"), n_buckets))
-    requests = checkpoint(chunks_of("id", F.lit(0)).union(chunks_of("source", F.col("shift"))).distinct())
+    own, facing = chunks_of("id", F.lit(0), F.lit(0)), chunks_of("source", F.col("shift"), F.col("last_shift"))
+    requests = checkpoint(own.union(facing).distinct())
     by_text = requests.groupBy(F.col("holder").alias("id")).agg(F.collect_set("chunk_no").alias("chunk_nos"))
     holders = texts.join(broadcast_if_light(by_text, F.size("chunk_nos")), "id")
     chunks = holders.mapInArrow(fetch, "holder long, chunk_no long, shingles binary")
     delivered = requests.toDF("receiver", "holder", "chunk_no").join(chunks, ["holder", "chunk_no"])
-    return bucketed.groupBy("bucket").cogroup(delivered.groupBy("receiver")).applyInArrow(check, matching.VERDICTS)
+    return bucketed.groupBy("bucket").cogroup(delivered.groupBy("receiver")).applyInArrow(check, schema)
 
 
 def _settle_doubts(doubts: DataFrame, params: PassageParams) -> DataFrame:
