@@ -51,6 +51,18 @@ def test_planted_items_are_found_at_every_offset(spark, params):
     assert {row[2:] for row in found[:141]} == {(1.0, 1.0, 1.0)}
 
 
+def test_every_quote_of_half_a_question_is_found_however_low_it_scores(spark):
+    item = prose(0, 58)
+    # The other items hold the middle words in another order, which takes most of their weight.
+    benchmark = table_of(spark, [item, *(item[45:10:-1] + prose(no, 5) for no in range(1, 9))]).toDF("item_id", "text")
+    quotes = [(first, first + size) for size in (21, 22, 26) for first in range(59 - size)]
+    texts = [prose(100 + no, no) + item[first:end] + prose(500 + no, 20) for no, (first, end) in enumerate(quotes)]
+    found = find_leaks(table_of(spark, texts), benchmark).collect()
+    shares = {(no, 0): (min(end, 44) - first) / 44 for no, (first, end) in enumerate(quotes)}
+    assert {row[:2]: row.question_overlap for row in found} == {key: own for key, own in shares.items() if own >= 0.5}
+    assert all(0 < row.score <= 1 for row in found)
+
+
 def test_question_and_answer_overlap_are_told_apart(spark):
     asked, long_answer, other = (" ".join(prose(seed, size)) for seed, size in enumerate([9, 60, 20]))
     items = [("long", asked, long_answer), ("short", other, "42")]

@@ -61,6 +61,12 @@ class Bm25Index:
                 found.append((first + rows[walks], entries, scores))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def scores(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """What the distinct terms of one query score for each of the given entries, however little."""
+        keys = terms.astype(np.int64)[:, None] * self.n_entries + entries
+        postings = np.minimum(np.searchsorted(self._postings, keys), len(self._postings) - 1)
+        return (self._weights[postings] * (self._postings[postings] == keys)).sum(axis=0)
+
     def _block_bounds(self, queries: Ragged) -> np.ndarray:
         """For each query and block, the most that an entry of the block can score."""
         rows, places = owners_of(queries.lengths), self._dense_rows[queries.values]

@@ -1,4 +1,4 @@
-"""Find benchmark items inside training documents: BM25 retrieval for every passage, then a check of word order."""
+"""Find benchmark items inside training documents: retrieval by BM25 and by word runs, then a check of word order."""
 
 import math
 from collections.abc import Iterator
@@ -7,10 +7,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widescore.llm.arrays import offsets_of, owners_of, runs
+from widescore.llm.arrays import offsets_of, owners_of, ranges, runs
 from widescore.llm.bm25 import Bm25Index
 from widescore.llm.frames import identified_texts, unused_name
 from widescore.llm.texts import Ragged, plain_words, shingles, text_slabs
@@ -25,6 +26,7 @@ class LeakParams:
 
     Items are indexed in entries of up to ``entry_words`` words, and documents are queried in half-overlapping passages
     of twice that. A passage retrieves the entries for which it reaches ``min_score`` of their own BM25 score. A
+    partial quote can score lower, so it also retrieves the items with which it shares a run, if they can have leaked. A
     retrieved item has leaked if runs of ``run_words`` shared words cover ``min_overlap`` of its question, of the whole
     item, or ``entry_words`` of its words. At most about ``index_bytes`` of items are sent to the tasks at a time; a
     larger benchmark is searched in several passes, each with its own term statistics.
@@ -97,6 +99,8 @@ class ItemIndex:
                 entry_items += [number] * len(own)
         self._entry_items, offsets = np.array(entry_items), offsets_of(list(map(len, entries)))
         self._index = Bm25Index(Ragged(np.concatenate(entries), offsets)) if entries else None
+        if entries:
+            self._index_runs()
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
         """``(text, item, score, question_overlap, answer_overlap)`` for every place where a text holds an item."""
@@ -104,9 +108,12 @@ class ItemIndex:
             return
         params, words = self._params, plain_words(texts).hashed()
         first_passages = offsets_of(words.lengths // params.entry_words + 1)
-        passages, entries, scores = self._index.search(self._passages(words, first_passages), params.min_score)
-        order = np.lexsort((passages, self._entry_items[entries]))
-        passages, items, scores = passages[order], self._entry_items[entries[order]], scores[order]
+        terms = self._passages(words, first_passages)
+        passages, entries, scores = self._index.search(terms, params.min_score)
+        quoting, quoted = np.array(list(self._quotes(words, first_passages)), np.int64).reshape(-1, 2).T
+        passages, items = np.append(passages, quoting), np.append(self._entry_items[entries], quoted)
+        order = np.lexsort((passages, items))
+        passages, items, scores = passages[order], items[order], np.append(scores, np.zeros(len(quoted)))[order]
         rows = np.searchsorted(first_passages, passages, side="right") - 1
         for first, count in zip(*runs(items, rows, np.cumsum(np.diff(passages, prepend=0) > 1)), strict=True):
             row, (item, n_asked) = rows[first], self._items[items[first]]
@@ -118,9 +125,45 @@ class ItemIndex:
             if max(asked, covered.mean()) >= params.min_overlap or covered.sum() >= params.entry_words:
                 answer = item[n_asked:]
                 answered = covered[n_asked:] | _covered(answer, around, np.clip(len(answer), 1, params.run_words))
-                best = min(scores[first : first + count].max(), 1.0)
+                own = slice(first, first + count)
+                best = min(scores[own].max() or self._best_score(terms, passages[own], items[first]), 1.0)
                 yield row, items[first], round(best, 9), asked, answered.sum() / max(len(answer), 1)
 
+    def _index_runs(self) -> None:
+        """List where the items hold each run of words, and the fewest covered words with which each can leak."""
+        params, (words, n_asked) = self._params, zip(*self._items)
+        found = shingles(Ragged(np.concatenate(words), offsets_of(list(map(len, words)))), params.run_words)
+        self._run_places = ranges(np.arange(len(words)) << 32, found.lengths)[np.argsort(found.values)]
+        self._runs, self._run_sizes = np.unique(found.values, return_counts=True)
+        self._run_starts = offsets_of(self._run_sizes)
+        self._least_covered = np.minimum(np.floor(params.min_overlap * np.array(n_asked)), params.entry_words)
+
+    def _quotes(self, words: Ragged, first_passages: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``(passage, item)`` for every shared run, unless even the whole text covers too little of the item."""
+        size = self._params.run_words
+        found = shingles(words, size)
+        numbers = pc.index_in(found.values, pa.array(self._runs)).fill_null(-1).to_numpy()
+        places = np.flatnonzero(numbers >= 0)
+        bounds = np.searchsorted(places, found.offsets)
+        for row in np.flatnonzero(np.diff(bounds)):
+            own = places[bounds[row] : bounds[row + 1]]
+            held = np.unique(numbers[own])
+            spots = self._run_places[ranges(self._run_starts[held], self._run_sizes[held])]
+            order = np.argsort(spots)
+            spots, held = spots[order], np.repeat(held, self._run_sizes[held])[order]
+            starts, counts = runs(spots >> 32)
+            covered = np.add.reduceat(np.minimum(np.diff(spots, prepend=-size), size), starts)
+            enough = covered >= self._least_covered[spots[starts] >> 32]
+            for start, count in zip(starts[enough], counts[enough], strict=True):
+                shared = own[np.isin(numbers[own], held[start : start + count])] - found.offsets[row]
+                for stride in np.unique(shared // self._params.entry_words):
+                    yield first_passages[row] + stride, spots[start] >> 32
+
+    def _best_score(self, terms: Ragged, passages: np.ndarray, item: int) -> float:
+        entries = np.arange(*np.searchsorted(self._entry_items, [item, item + 1]))
+        queries = (terms.values[terms.offsets[number] : terms.offsets[number + 1]] for number in passages)
+        return max(self._index.scores(query, entries).max() for query in queries)
+
     def _passages(self, words: Ragged, first_passages: np.ndarray) -> Ragged:
         """The distinct known terms of every passage. A word lies in the passage it starts and in the one before."""
         terms = self._index.terms_of(words.values)
