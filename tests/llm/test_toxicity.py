@@ -60,6 +60,14 @@ def test_a_stem_that_few_confirmed_documents_use_densely_is_learned(spark):
     assert set(np.flatnonzero(flagged)) == {*range(0, 1400, 7), *rare}
 
 
+def test_terms_come_from_all_documents_however_few_the_fit_sees(spark):
+    documents, confirmed = table_of(spark, corpus(700)), spark.range(0, 700, 14).toDF("doc_id")
+    whole = train_toxicity_model(documents, confirmed, 1 / 7)
+    repeated = documents.union(documents.where("doc_id % 7 = 0").crossJoin(spark.range(9)).drop("id"))
+    sampled = train_toxicity_model(repeated, confirmed, 1 / 7, ToxicityParams(max_confirmed=20, max_unlabelled=10))
+    assert len(whole.terms) >= len(RUDE_WORDS) and list(sampled.terms) == list(whole.terms)
+
+
 def test_odd_rows_clashing_columns_and_nothing_to_learn_from(spark):
     texts = [*corpus(140), *ODD_TEXTS, *ODD_TEXTS, prose(1, 100_000)]
     ids = [*range(140), *2 * list(range(200, 200 + len(ODD_TEXTS))), None]

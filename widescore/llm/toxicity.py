@@ -13,7 +13,7 @@ from widescore.llm.arrays import mix, offsets_of, owners_of
 from widescore.llm.frames import identified_texts
 from widescore.llm.pu_learning import SparseRows, fit_non_negative, sigmoid
 from widescore.llm.texts import hash_spans, plain_words, text_slabs
-from widescore.runtime import checkpoint, spread
+from widescore.runtime import broadcast_if_small, checkpoint, spread
 
 # Terms are words and, to tie inflected forms together, the first bytes of longer words. Both are hashed.
 _STEM_BYTES = 6
@@ -41,6 +41,7 @@ class ToxicityParams:
 
     It keeps up to ``max_terms`` terms that the toxic ones hold more often and more densely, with G statistics that add
     up to ``min_evidence``. By the class prior, toxic texts must account for ``min_precision`` of a term's use.
+    Terms are counted in all documents, not only in those that the fit sees.
     """
 
     max_confirmed: int = 8000
@@ -88,13 +89,14 @@ def train_toxicity_model(
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior must lie between 0 and 1")
-    examples = _sample(identified_texts(documents, id_col, text_col), confirmed.select(id_col).toDF("id"), params)
+    texts, confirmed_ids = identified_texts(documents, id_col, text_col), confirmed.select(id_col).toDF("id")
+    examples = _all_examples(texts, confirmed_ids)
     n_confirmed, n_unlabelled = examples.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
     terms = _telling_terms(examples, n_confirmed, n_unlabelled, prior, params) if n_confirmed and 0 < prior < 1 else []
     if not len(terms):
         bounded = np.clip(prior, 1e-9, 1 - 1e-9)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(bounded / (1 - bounded))))
-    matrix, is_toxic = _collect_features(examples, terms)
+    matrix, is_toxic = _collect_features(_sample(texts, confirmed_ids, params), terms)
     weights, bias = fit_non_negative(matrix, len(terms), is_toxic, prior, params.steps, params.rate, params.penalty)
     return ToxicityModel(terms, weights, bias)
 
@@ -114,6 +116,18 @@ def score_toxicity(
     return spread(documents).withColumn(score_col, score(F.col(text_col).cast("string")))
 
 
+def _all_examples(texts: DataFrame, confirmed_ids: DataFrame) -> DataFrame:
+    """``(id, text, confirmed)``: every document once as unlabelled text, and the confirmed ones once more.
+
+    Only the texts of repeated ids are grouped, so that the corpus need not be shuffled for them.
+    """
+    repeated = broadcast_if_small(texts.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    merged = texts.join(repeated, "id", "left_semi").groupBy("id").agg(F.max("text").alias("text"))
+    once = spread(texts).join(repeated, "id", "left_anti").unionByName(merged)
+    toxic = once.join(broadcast_if_small(confirmed_ids.distinct()), "id", "left_semi")
+    return toxic.withColumn("confirmed", F.lit(True)).union(once.withColumn("confirmed", F.lit(False)))
+
+
 def _sample(texts: DataFrame, confirmed_ids: DataFrame, params: ToxicityParams) -> DataFrame:
     """``(id, confirmed, text)``. A document may be drawn for both roles, as the risk estimator expects."""
 
