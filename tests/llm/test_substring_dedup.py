@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, prose, runs_of, table_of, words_of
 from tests.samples import failing_once
-from widescore.llm import queries
+from widescore.llm import passage_matching, queries
 from widescore.llm.arrays import offsets_of
 from widescore.llm.compact_windows import agreeing, compact_windows
 from widescore.llm.substring_dedup import remove_repeated_passages, repeated_passages
@@ -125,6 +126,30 @@ def test_a_loop_stays_only_with_its_first_holder_however_long_later_ones_are(spa
     assert [row.n_removed_words for row in rows] == [len(loop) * (number % 3 > 0) for number, loop in enumerate(loops)]
 
 
+def test_a_repeated_word_is_listed_in_two_places_however_often_it_is_said():
+    rows = pa.record_batch({"id": [7], "text": ["ha " * 504], "stretches": [[{"start": 0, "stop": 455}]]})
+    places = passage_matching.shingle_places(passage_matching.stretch_shingles(rows, passage_matching.PassageParams()))
+    assert (places["pos"].to_pylist(), places["last_pos"].to_pylist()) == ([0, 1], [0, 499])
+
+
+def test_sources_that_hold_the_same_part_of_a_suspect_are_ruled_out_together(monkeypatch):
+    # Looping texts, made up for the test. Only the last source has both loops of the suspect, which comes last.
+    texts = ["ha " * 45 + " ".join(prose(seed, 45)) for seed in range(200)] + ["ha " * 45 + "ho " * 45] * 2
+    params, similar_ranges, examined = passage_matching.PassageParams(), passage_matching._similar_ranges, []
+    chunks = passage_matching.cut_chunks(np.arange(202), pa.array(texts), pa.array([[-1, 0, 1]] * 202), params)
+    suspect = {"id": 201, "start": 0, "stop": 41, "shift": 0, "last_shift": 0, "cuts": [{"start": 0, "end": 1}]}
+    wanted = pa.Table.from_pylist([suspect | {"source": source} for source in range(201)])
+
+    def counted(places, *others):
+        examined.append(len(places))
+        return similar_ranges(places, *others)
+
+    monkeypatch.setattr(passage_matching, "_similar_ranges", counted)
+    matches = passage_matching.verify_suspects(wanted, pa.table(chunks), params)
+    assert matches.to_pylist() == [{"id": 201, "source": 200, "start": 0, "stop": 41}]
+    assert sum(examined) < 300
+
+
 def test_mosaics_keep_no_shared_window_under_any_partitioning_or_retry(spark):
     rng, pieces = random.Random(0), [prose(seed, 10 + 2 * seed) for seed in range(8)]
     texts = [sum(rng.choices(pieces, k=rng.randint(1, 9)), []) for _ in range(120)]

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widescore.llm import passage_matching as matching
@@ -73,7 +73,20 @@ def _unsettled(suspects: DataFrame, matches: DataFrame, params: PassageParams) -
     reach = F.aggregate("cuts", "start", lambda at, cut: F.greatest(at, F.when(cut["start"] <= at, cut["end"])))
     joined = suspects.drop("cuts").join(broadcast_if_light(by_text, 2 * F.size("cuts")), "id", "left")
     nearby = F.filter("cuts", lambda cut: (cut["start"] < end) & (cut["end"] > F.col("start")))
-    return checkpoint_bulk(joined.withColumn("cuts", F.coalesce(nearby, F.array())).where(reach < end))
+    unsettled = joined.withColumn("cuts", F.coalesce(nearby, F.array())).where(reach < end)
+    return checkpoint_bulk(unsettled.withColumn("cuts", _united("cuts")))
+
+
+def _united(cuts: str) -> Column:
+    """The union of ascending ranges. It travels with every pair of a suspect, so it must not grow with matches."""
+
+    def extend(done: Column, cut: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = last.withField("end", F.greatest(last["end"], cut["end"]))
+        joined = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
+        return F.when(cut["start"] <= last["end"], joined).otherwise(F.array_append(done, cut))
+
+    return F.aggregate(cuts, F.array().cast("array<struct<start:long,end:long>>"), extend)
 
 
 def _holders(marked: DataFrame, suspects: DataFrame, params: PassageParams) -> DataFrame:
@@ -89,8 +102,9 @@ def _holders(marked: DataFrame, suspects: DataFrame, params: PassageParams) -> D
     usage = places.groupBy("key").agg(F.count_distinct("id").alias("n_holders"), F.min("id").alias("first"))
     lot = F.when(F.col("id") == F.col("first"), 0).otherwise(F.xxhash64("id") / 2.0**64 + 0.5)
     turn = F.floor(F.log(float(_GROWTH), F.greatest(lot * F.col("n_holders"), F.lit(1)))).alias("turn")
-    named = F.col("id").alias("source"), F.col("pos").alias("source_pos"), F.col("before").alias("source_before")
-    return checkpoint_bulk(join_entries(places, usage, ["key"]).select("key", *named, turn))
+    named = [F.col(name).alias(f"source_{name}") for name in ("pos", "last_pos", "before")]
+    holders = join_entries(places, usage, ["key"]).select("key", F.col("id").alias("source"), *named, turn)
+    return checkpoint_bulk(holders)
 
 
 def _pairs(suspects: DataFrame, holders: DataFrame) -> DataFrame:
@@ -100,7 +114,9 @@ def _pairs(suspects: DataFrame, holders: DataFrame) -> DataFrame:
     opens_run = (F.col("before") == 0) | (F.col("before") != F.col("source_before"))
     openings = probes.join(broadcast_if_small(entries), "key").where(opens_run & (F.col("first") < F.col("id")))
     pairs = holders.join(broadcast_if_light(openings, F.lit(4)), ["key", "source_before"])
-    shift, suspect = F.col("source_pos") - F.col("pos"), ["id", "start", "stop"]
-    close = pairs.where(F.col("source") < F.col("id")).groupBy(*suspect, "source", F.floor(shift / CHUNK).alias("band"))
-    aligned = close.agg(F.min(shift).alias("shift"), F.max(shift).alias("last_shift")).drop("band")
+    least, most = F.col("source_pos") - F.col("last_pos"), F.col("source_last_pos") - F.col("pos")
+    bands, suspect = F.explode(F.sequence(F.floor(least / CHUNK), F.floor(most / CHUNK))), ["id", "start", "stop"]
+    close = pairs.where(F.col("source") < F.col("id")).withColumn("band", bands).groupBy(*suspect, "source", "band")
+    least, most = F.greatest(least, F.col("band") * CHUNK), F.least(most, (F.col("band") + 1) * CHUNK - 1)
+    aligned = close.agg(F.min(least).alias("shift"), F.max(most).alias("last_shift")).drop("band")
     return aligned.join(suspects.select(*suspect, "cuts").distinct(), suspect)
