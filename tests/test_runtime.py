@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import planted_rows, tuples
-from widescore.runtime import WorkingTable, broadcast_if_small, collect_model, run_concurrently, shared_folder, spread
+from widescore.runtime import (
+    WorkingTable,
+    broadcast_if_small,
+    collect_model,
+    jobs_at_once,
+    run_concurrently,
+    shared_folder,
+    spread,
+)
 
 
 def session_like(master, setting):
@@ -61,3 +69,9 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_concurrently(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, lambda divisor: 1 / divisor, [1, 0])
+
+
+@pytest.mark.parametrize(("tasks_per_job", "expected"), [(0, 4), (2, 4), (12, 2), (27, 1)])
+def test_jobs_that_fill_the_cores_take_turns(tasks_per_job, expected):
+    twelve_cores = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
+    assert jobs_at_once(twelve_cores, tasks_per_job, most=4) == expected
