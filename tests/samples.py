@@ -114,3 +114,10 @@ def auc_against(scores: pd.DataFrame, data_dir: str, split: str, score: str = "s
 def csv_lines_in(folder) -> list[list[str]]:
     """The lines of every file in a CSV output."""
     return [path.read_text().splitlines() for path in sorted(Path(folder).glob("*.csv"))]
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the tasks of a local session have written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()

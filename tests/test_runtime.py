@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,6 +11,7 @@ from tests.samples import planted_rows, tuples
 from widescore.runtime import (
     WorkingTable,
     broadcast_if_small,
+    bulk_step,
     collect_model,
     jobs_at_once,
     run_concurrently,
@@ -75,3 +77,13 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
 def test_jobs_that_fill_the_cores_take_turns(tasks_per_job, expected):
     twelve_cores = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
     assert jobs_at_once(twelve_cores, tasks_per_job, most=4) == expected
+
+
+def test_overlapping_bulk_steps_keep_their_settings_until_the_last_one_ends(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    own, first = spark.conf.get(name), ExitStack()
+    first.enter_context(bulk_step(spark))
+    with bulk_step(spark):
+        first.close()
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == own

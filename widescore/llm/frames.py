@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from itertools import groupby
 
 import pyarrow as pa
@@ -10,14 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widescore.llm.arrays import runs
-from widescore.runtime import MAX_BROADCAST_ROWS, checkpoint, spread
-
-_BULK_SETTINGS = {
-    # Spark and Python each hold several copies of a batch off heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    # Otherwise the shuffle files of successive steps pile up until the application happens to collect its garbage.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+from widescore.runtime import MAX_BROADCAST_ROWS, bulk_step, checkpoint, spread
 
 
 def identified_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -46,19 +38,6 @@ def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
     return max(shuffle_partitions(spark), math.ceil(amount / per_bucket))
 
 
-@contextmanager
-def bulk_step(spark: SparkSession) -> Iterator[None]:
-    """Run the jobs of this block, which move texts or packed blocks, on little memory and disk."""
-    before = {name: spark.conf.get(name) for name in _BULK_SETTINGS}
-    try:
-        for name, value in _BULK_SETTINGS.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def checkpoint_bulk(table: DataFrame) -> DataFrame:
     """``checkpoint`` as a ``bulk_step``."""
     with bulk_step(table.sparkSession):

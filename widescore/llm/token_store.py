@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from widescore.llm.arrays import offsets_of, runs, slabs
-from widescore.llm.frames import bulk_step, shuffle_partitions
+from widescore.llm.frames import shuffle_partitions
 from widescore.llm.texts import Ragged, from_binary
 from widescore.llm.vocabularies import id_type
+from widescore.runtime import bulk_step
 from widescore.sources import files
 
 _INDEX = "id long, shard int, file string, offset long, n_bytes long, start_in_shard long, n_tokens long"
