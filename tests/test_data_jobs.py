@@ -97,6 +97,14 @@ def test_fold_sets_leak_nothing_and_a_restart_keeps_finished_ones(spark, planted
     assert files_under(sets / "repeat_no=0/fold_no=0") == finished
 
 
+def test_fold_sets_take_far_less_space_than_their_numbers(spark, planted_dir, tmp_path):
+    dataset_jobs.fold_training_sets_job(spark, planted_dir, str(tmp_path), ["coarse"], FoldScheme(n_folds=2))
+    footers = [pq.read_metadata(path) for path in files_under(tmp_path)]
+    chunks = [footer.row_group(group).column(2) for footer in footers for group in range(footer.num_row_groups)]
+    assert {(chunk.path_in_schema, chunk.compression) for chunk in chunks} == {("coarse", "ZSTD")}
+    assert sum(chunk.total_compressed_size for chunk in chunks) < sum(chunk.num_values for chunk in chunks)
+
+
 def test_score_upsert_continues_after_the_last_finished_delivery(spark, data_dir, tmp_path):
     deliveries = pq.read_table(f"{data_dir}/score_files.parquet")
     is_early = deliveries["delivery_no"].to_numpy() <= 5
