@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from widescore.columns import FEATURE, LABEL, VECTOR
 from widescore.functions.matrices import in_chunks, to_arrow, to_numpy
-from widescore.models.trees import STAGED_CHUNK_CELLS, Booster
+from widescore.models.trees import Booster
 from widescore.operators.metrics import metrics_by_position
 from widescore.operators.ordering import number_rows
 
+# Logits are produced in chunks of at most this many numbers.
+CHUNK_CELLS = 4_000_000
+
 
 def permutation_importance(booster: Booster, rows: DataFrame, n_features: int) -> DataFrame:
     """``(feature, auc, auc_drop)``: the AUC of labelled packed rows with one feature permuted, and what that loses.
@@ -26,7 +29,7 @@ def permutation_importance(booster: Booster, rows: DataFrame, n_features: int) -
     paired = numbered.select("row_pos", LABEL, VECTOR).join(lenders, "row_pos")
 
     def permuted_logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, max(1, STAGED_CHUNK_CELLS // max(len(booster.trees), n_features))):
+        for chunk in in_chunks(batches, max(1, CHUNK_CELLS // max(len(booster.trees), n_features))):
             logits = _logits_by_permutation(booster, to_numpy(chunk[VECTOR]), to_numpy(chunk["lent"]))
             yield pa.record_batch({LABEL: to_numpy(chunk[LABEL]), "scores": to_arrow(np.column_stack(list(logits)))})
 
