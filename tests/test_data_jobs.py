@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import datetime
 
@@ -58,6 +59,15 @@ def test_xlog_files_hold_the_returned_rows(spark, planted_dir, tmp_path):
         np.testing.assert_allclose(written.loc[rows.id_code, list(PLANTED)], np.stack(rows.features).astype(float))
 
 
+def test_gzipped_xlog_files_keep_every_digit_in_half_the_space(spark, planted_dir, tmp_path):
+    dataset_jobs.xlog_export_job(spark, planted_dir, f"{tmp_path}/plain", PLANTED)
+    dataset_jobs.xlog_export_job(spark, planted_dir, f"{tmp_path}/small", PLANTED, gzip=True)
+    for split in ("train", "test"):
+        (plain,), (small,) = tmp_path.glob(f"plain/{split}_xlog/*.csv"), tmp_path.glob(f"small/{split}_xlog/*.csv.gz")
+        assert gzip.decompress(small.read_bytes()) == plain.read_bytes()
+        assert small.stat().st_size < plain.stat().st_size / 2
+
+
 def test_real_files_are_numbered_line_by_line_across_blocks(spark, data_dir, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "20000")
     lines = pd.read_parquet(f"{data_dir}/csv_lines.parquet").sort_values("line_no")
