@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.samples import PLANTED, auc_against, cells_of, column, csv_lines_in, pair_auc, tuples
+from widescore.functions.matrices import numpy_column
 from widescore.models.posterior import (
     CurveParams,
     PosteriorModel,
@@ -14,6 +15,7 @@ from widescore.models.posterior import (
     smooth_curves,
     with_posteriors,
 )
+from widescore.operators.correlation import correlations
 from widescore.plans.posterior_jobs import bayes_cv_job, bayes_job, posterior_export_job
 from widescore.sources.score_files import read_score_file
 
@@ -131,3 +133,14 @@ def test_posterior_export_writes_the_table_and_its_correlation_matrix(spark, pla
     matrix = pd.read_csv(next(tmp_path.glob("posterior_correlation/*.csv")), index_col="feature")
     assert tuple(matrix.index) == PLANTED
     np.testing.assert_allclose(matrix, expected.corr(), atol=5.1e-7)
+
+
+def test_correlations_read_wide_rows_in_small_batches(spark):
+    def unchanged(batch):
+        if batch.nbytes > 5_000_000:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    rows = spark.range(0, 12_000, 1, 1).selectExpr("array_repeat(double(id), 100) AS features")
+    matrix = correlations(rows.select(numpy_column(unchanged, "array<double>", "features").alias("copy")), "copy")
+    np.testing.assert_allclose(matrix.toPandas()["corr"], np.ones(100 * 100))

@@ -11,6 +11,7 @@ from widescore.columns import FEATURE
 from widescore.functions.matrices import to_numpy
 from widescore.functions.wide import name_at
 from widescore.operators.reshape import gather_vector, unpack
+from widescore.runtime import bulk_step, checkpoint
 
 PAIR = ["feature_a", "feature_b"]
 SUMS = ["n", "a", "b", "aa", "bb", "ab"]
@@ -20,9 +21,11 @@ def correlations(rows: DataFrame, vector: str) -> DataFrame:
     """``(feature_a, feature_b, corr)`` by position, for vectors without missing values; null if either is constant.
 
     Each task reduces its rows to one matrix of products, and only those matrices are shuffled. Values are measured
-    from one actual row, which avoids cancellation and gives a constant feature a variance of exactly 0.
+    from one actual row, which avoids cancellation and gives a constant feature a variance of exactly 0. The matrix is
+    computed at once, in small batches, so that Python memory depends neither on the rows nor on who reads the result.
     """
-    first = rows.select(vector).first()
+    with bulk_step(rows.sparkSession):
+        first = rows.select(vector).first()
     origin = np.array(first[0] if first else [])
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +43,8 @@ def correlations(rows: DataFrame, vector: str) -> DataFrame:
     schema = ", ".join([f"{name} int" for name in PAIR] + [f"{name} double" for name in SUMS])
     n, a, b, aa, bb, ab = map(F.sum, SUMS)
     corr = F.try_divide(ab - a * b / n, F.sqrt((aa - a * a / n) * (bb - b * b / n)))
-    return rows.select(vector).mapInArrow(sum_products, schema).groupBy(*PAIR).agg(corr.alias("corr"))
+    with bulk_step(rows.sparkSession):
+        return checkpoint(rows.select(vector).mapInArrow(sum_products, schema).groupBy(*PAIR).agg(corr.alias("corr")))
 
 
 def as_square_table(pairs: DataFrame, features: Sequence[str]) -> DataFrame:
