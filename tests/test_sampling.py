@@ -1,11 +1,15 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import ODD_IDS
 from tests.samples import column, failing_once, tuples
-from widescore.operators.augment import MAX_BLOCK_ROWS, augment, mixing_plan, shuffle_in_class
+from widescore.functions.matrices import to_arrow, to_numpy
+from widescore.operators.augment import MAX_BLOCK_ROWS, _column_permuter, augment, mixing_plan, shuffle_in_class
 from widescore.operators.folds import SEVEN_FOLDS_TWICE, FoldScheme, assign_folds, fold_roles, with_folds
 from widescore.operators.ordering import every_nth, range_holdout
 
@@ -122,3 +126,16 @@ def test_retried_tasks_change_neither_folds_nor_copies(spark):
 
 def test_blocks_stay_bounded_for_a_huge_class():
     assert mixing_plan(60_000_000_000) == (MAX_BLOCK_ROWS, 3)
+
+
+def test_a_task_holds_the_values_of_its_block_only_once():
+    values = np.arange(20_000 * 100.0).reshape(-1, 100)
+    block = pa.table({"id_code": np.arange(20_000), "features": to_arrow(values), "_block": np.zeros(20_000)})
+    tracemalloc.start()
+    try:
+        mixed = _column_permuter(0, "features", None)((), iter(block.to_batches(10_000)))
+        totals = sum(to_numpy(batch["features"]).sum(axis=0) for batch in mixed)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (totals == values.sum(axis=0)).all() and peak < 1.3 * values.nbytes
