@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, prose, runs_of, table_of, words_of
 from tests.samples import failing_once
-from widescore.llm import passage_matching, queries
+from widescore.llm import hidden_sources, passage_matching, queries
 from widescore.llm.arrays import offsets_of
 from widescore.llm.compact_windows import agreeing, compact_windows
 from widescore.llm.substring_dedup import remove_repeated_passages, repeated_passages
@@ -119,6 +119,25 @@ def test_near_copies_made_of_frequent_lines_match_brute_force(spark):
     assert cut_words(spark, texts) == expected
 
 
+def test_a_group_of_almost_similar_copies_is_not_paired_in_full(spark, monkeypatch):
+    passage, pairs_of, n_pairs = prose(0, 54), hidden_sources._pairs, []
+
+    def counted(suspects, holders):
+        pairs = pairs_of(suspects, holders)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(hidden_sources, "_pairs", counted)
+    # Deliberately altered copies, made up for the test. Any two reach a Jaccard of 44 / 56, just short of 0.8.
+    texts = [[*passage[:26], f"own{number}", f"edit{number}", *passage[28:]] for number in range(300)]
+    assert not any(cut_words(spark, texts))
+    assert sum(n_pairs) < len(texts)
+    # One member that lacks the two words reaches 44 / 54 with all the others.
+    texts[200] = passage[:26] + passage[28:]
+    assert cut_words(spark, texts) == [set(range(len(text) * (number >= 200))) for number, text in enumerate(texts)]
+    assert sum(n_pairs) < 2 * len(texts)
+
+
 def test_a_loop_stays_only_with_its_first_holder_however_long_later_ones_are(spark):
     loops = [unit * times for unit in (["ha"], ["tick", "tock"], prose(0, 7)) for times in (60, 400, 150)]
     texts = [[f"before{number}", *loop, f"after{number}"] for number, loop in enumerate(loops)]

@@ -48,31 +48,36 @@ def later_occurrences(
 
     ``occurrences`` gives arrays of records with ``key``, ``id`` and ``pos`` for a batch of the table, whose rows must
     come in a stable order. ``finish`` gets the later ones with ``source`` and ``source_pos`` filled in; those of one
-    array reach it together.
+    array reach it together. If the records have a field ``uses``, it then holds the total of all records of the key.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in (records for batch in batches for records in occurrences(batch) if len(records)):
             home = mix(records["id"][:1])[0] % n_buckets
             records["source"], records["source_pos"], records["home"] = records["id"], records["pos"], home
-            yield _blocks(records, np.where(_adopt_first(records), home, records["key"] % n_buckets))
+            later = _adopt_first(records, np.add)
+            if is_counted:
+                _count_once(records, later)
+            yield _blocks(records, np.where(later, home, records["key"] % n_buckets))
 
     def answer(bucket: pa.Table) -> Iterator[pa.RecordBatch]:
         records = unpack(bucket["payload"].to_pylist(), dtype)
-        later = records.compress(_adopt_first(records))
-        yield _blocks(later, later["home"])
+        later = _adopt_first(records, np.add)
+        # The very first occurrence takes the total home to those that wait for it.
+        awaited = records.compress(later | (records["uses"] > 1) if is_counted else later)
+        yield _blocks(awaited, awaited["home"])
 
     def receive(bucket: pa.Table) -> Iterator[pa.RecordBatch]:
         records = unpack(bucket["payload"].to_pylist(), dtype)
-        _adopt_first(records)
-        yield finish(records)
+        yield finish(records.compress(_adopt_first(records, np.maximum)))
 
+    is_counted = "uses" in dtype.names
     answers = map_groups(table.mapInArrow(deal, _BLOCKS), ["bucket"], answer, _BLOCKS)
     return map_groups(answers, ["bucket"], receive, schema)
 
 
-def _adopt_first(records: np.ndarray) -> np.ndarray:
-    """Give all records of a key the first source that one of them knows; say which lie after their source."""
+def _adopt_first(records: np.ndarray, pool: np.ufunc) -> np.ndarray:
+    """Give all records of a key their first known source and their pooled uses; say which lie after their source."""
     keys = np.ascontiguousarray(records["key"])
     order = np.argsort(keys)
     _, lengths = runs(keys[order])
@@ -83,9 +88,19 @@ def _adopt_first(records: np.ndarray) -> np.ndarray:
     places = np.where(sources == first, records["source_pos"][shared], np.iinfo(np.int32).max)
     records["source"][shared] = first
     records["source_pos"][shared] = np.repeat(np.minimum.reduceat(places, starts), lengths)
+    if "uses" in records.dtype.names:
+        records["uses"][shared] = np.repeat(pool.reduceat(records["uses"][shared], starts), lengths)
     return (records["source"] != records["id"]) | (records["source_pos"] != records["pos"])
 
 
+def _count_once(records: np.ndarray, later: np.ndarray) -> None:
+    """Leave the pooled uses of each key with one first occurrence; copies of a row make several."""
+    first = np.flatnonzero(~later)
+    carries = np.zeros(len(records), bool)
+    carries[first[np.unique(records["key"][first], return_index=True)[1]]] = True
+    records["uses"] *= carries
+
+
 def _blocks(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     ranked = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(records)))
     records, buckets = records.take(ranked & 0xFFFFFFFF), ranked >> 32

@@ -3,6 +3,7 @@
 Pairing all holders of a signature would be quadratic in the holders of a frequent line. So the *familiar* stretches,
 on which enough hash functions know some earlier text, are joined by Jaccard behind a lossless prefix filter: a
 *suspect* is a range whose shingles are old enough to be a near copy, and any source of it holds one of its *probes*.
+Probes are chosen by how often the stretches use them, so the members of a large group meet through their rare edits.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,9 +17,10 @@ from widescore.llm import passage_matching as matching
 from widescore.llm.first_holders import RECORDS_PER_BUCKET, later_occurrences
 from widescore.llm.frames import broadcast_if_light, bucket_count, checkpoint_bulk, in_stable_order
 from widescore.llm.hot_keys import join_entries
+from widescore.llm.key_filter import KeyFilter
 from widescore.llm.passage_matching import CHUNK, PassageParams
 from widescore.llm.texts import text_slabs
-from widescore.runtime import broadcast_if_small
+from widescore.runtime import WorkingTable, broadcast_if_small, bulk_step, shared_value
 
 # Each pass tries about this many times more holders of a probe than the one before, until all have been tried.
 _GROWTH = 16
@@ -42,13 +44,14 @@ def with_hidden_matches(
     suspects = _unsettled(_suspects(marked, familiar, params), matches, params)
     if suspects.isEmpty():
         return matches
-    holders = _holders(marked, suspects, params)
-    for turn in sorted(row.turn for row in holders.select("turn").distinct().collect()):
-        pairs = checkpoint_bulk(_pairs(suspects, holders.where(F.col("turn") == turn)))
-        if not pairs.isEmpty():
-            matches = matches.unionByName(verify(pairs))
-            if (suspects := _unsettled(suspects, matches, params)).isEmpty():
-                break
+    with WorkingTable(texts.sparkSession, "probe-holders") as store:
+        holders = _holders(marked, suspects, store, params)
+        for turn in sorted(row.turn for row in holders.select("turn").distinct().collect()):
+            pairs = checkpoint_bulk(_pairs(suspects, holders.where(F.col("turn") == turn)))
+            if not pairs.isEmpty():
+                matches = matches.unionByName(verify(pairs))
+                if (suspects := _unsettled(suspects, matches, params)).isEmpty():
+                    break
     return matches
 
 
@@ -62,7 +65,7 @@ def _suspects(marked: DataFrame, familiar: DataFrame, params: PassageParams) ->
 
     n_shingles = familiar.agg(F.sum(F.col("stop") - F.col("start") + params.width)).first()[0] or 0
     n_buckets = bucket_count(marked.sparkSession, n_shingles, RECORDS_PER_BUCKET)
-    return later_occurrences(in_stable_order(marked), stamp, matching.FINGERPRINT, n_buckets, peel, matching.SUSPECTS)
+    return later_occurrences(in_stable_order(marked), stamp, matching.SHINGLE, n_buckets, peel, matching.SUSPECTS)
 
 
 def _unsettled(suspects: DataFrame, matches: DataFrame, params: PassageParams) -> DataFrame:
@@ -89,22 +92,28 @@ def _united(cuts: str) -> Column:
     return F.aggregate(cuts, F.array().cast("array<struct<start:long,end:long>>"), extend)
 
 
-def _holders(marked: DataFrame, suspects: DataFrame, params: PassageParams) -> DataFrame:
+def _holders(marked: DataFrame, suspects: DataFrame, store: WorkingTable, params: PassageParams) -> DataFrame:
     """Every place that holds a probe, with the shingle ``before`` it and the ``turn`` in which it is tried."""
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[slab] for batch in batches for slab in text_slabs(batch["text"])):
-            yield matching.shingle_places(matching.stretch_shingles(rows, params))
-
-    probes = suspects.select("id", F.explode("probes.key").alias("key")).groupBy("key").agg(F.max("id").alias("last"))
-    places = join_entries(marked.mapInArrow(unfold, matching.PLACES), probes, ["key"])
-    places = checkpoint_bulk(places.where(F.col("id") < F.col("last")).drop("last"))
-    usage = places.groupBy("key").agg(F.count_distinct("id").alias("n_holders"), F.min("id").alias("first"))
-    lot = F.when(F.col("id") == F.col("first"), 0).otherwise(F.xxhash64("id") / 2.0**64 + 0.5)
-    turn = F.floor(F.log(float(_GROWTH), F.greatest(lot * F.col("n_holders"), F.lit(1)))).alias("turn")
-    named = [F.col(name).alias(f"source_{name}") for name in ("pos", "last_pos", "before")]
-    holders = join_entries(places, usage, ["key"]).select("key", F.col("id").alias("source"), *named, turn)
-    return checkpoint_bulk(holders)
+            places = matching.shingle_places(matching.stretch_shingles(rows, params))
+            yield places.filter(wanted.value["shingles"].admits(places["key"].to_numpy()))
+            yield from matching.bridge_places(rows, wanted.value["bridges"], params)
+
+    spark, probes = marked.sparkSession, suspects.select("id", F.inline("probes")).groupBy("key")
+    probes = checkpoint_bulk(probes.agg(F.max("id").alias("last"), F.max("anchor").alias("anchor")))
+    bridges = probes.where(F.col("anchor").isNotNull()).select(F.explode(F.array("key", "anchor")).alias("key"))
+    filters = {"shingles": KeyFilter.of(probes.where(F.col("anchor").isNull())), "bridges": KeyFilter.of(bridges)}
+    with shared_value(spark, filters) as wanted, bulk_step(spark):
+        places = join_entries(marked.mapInArrow(unfold, matching.PLACES), probes.drop("anchor"), ["key"])
+        places = store.advance(places.where(F.col("id") < F.col("last")).drop("last"))
+        usage = places.groupBy("key").agg(F.count_distinct("id").alias("n_holders"), F.min("id").alias("first"))
+        lot = F.when(F.col("id") == F.col("first"), 0).otherwise(F.xxhash64("id") / 2.0**64 + 0.5)
+        turn = F.floor(F.log(float(_GROWTH), F.greatest(lot * F.col("n_holders"), F.lit(1)))).alias("turn")
+        named = [F.col(name).alias(f"source_{name}") for name in ("pos", "last_pos", "before")]
+        holders = join_entries(places, usage, ["key"]).select("key", F.col("id").alias("source"), *named, turn)
+        return store.advance(holders)
 
 
 def _pairs(suspects: DataFrame, holders: DataFrame) -> DataFrame:
