@@ -6,11 +6,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import TaskContext
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from widescore.sources.tables import declared_schema
+from widescore.sources.tables import declared_schema, read_splits
 
 NAN = float("nan")
 
@@ -86,6 +86,25 @@ def failing_once(table: DataFrame) -> DataFrame:
     return table.mapInArrow(emit, table.schema)
 
 
+def count_reads(spark: SparkSession, monkeypatch, jobs_module: str) -> dict[str, Accumulator]:
+    """Per split, the rows that all scans of its table deliver to the jobs of a module from now on."""
+    counters = {split: spark.sparkContext.accumulator(0) for split in ("train", "test")}
+
+    def counted(table, counter):
+        def emit(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(emit, table.schema)
+
+    def read_counted(*arguments):
+        return {split: counted(table, counters[split]) for split, table in read_splits(*arguments).items()}
+
+    monkeypatch.setattr(f"{jobs_module}.read_splits", read_counted)
+    return counters
+
+
 def column(table: DataFrame, name: str, order: str = "id_code") -> list:
     """One column's values in the order of another."""
     return [row[name] for row in sorted(table.collect(), key=lambda row: row[order])]

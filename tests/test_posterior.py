@@ -5,8 +5,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.samples import PLANTED, auc_against, cells_of, column, csv_lines_in, pair_auc, tuples
+from tests.samples import PLANTED, auc_against, cells_of, column, count_reads, csv_lines_in, pair_auc, tuples
 from widescore.functions.matrices import numpy_column
+from widescore.models.cross_validation import CrossValidation
 from widescore.models.posterior import (
     CurveParams,
     PosteriorModel,
@@ -16,8 +17,10 @@ from widescore.models.posterior import (
     with_posteriors,
 )
 from widescore.operators.correlation import correlations
+from widescore.operators.folds import FoldScheme
 from widescore.plans.posterior_jobs import bayes_cv_job, bayes_job, posterior_export_job
 from widescore.sources.score_files import read_score_file
+from widescore.sources.tables import read_splits
 
 LOW_SUPPORT = CurveParams(min_support=40)
 
@@ -101,6 +104,49 @@ def test_each_fold_is_scored_by_a_model_of_the_other_folds_only(spark, planted_d
     assert auc_against(result, planted_dir, "train") == pytest.approx(pair_auc(train.target, train.expected))
 
 
+def test_folds_share_their_scans_and_a_restart_fits_none_again(spark, planted_dir, tmp_path, monkeypatch):
+    reads = count_reads(spark, monkeypatch, "widescore.plans.posterior_jobs")
+    scores = tuples(bayes_cv_job(spark, planted_dir, str(tmp_path), PLANTED, LOW_SUPPORT))
+    # Two scans cut the folds, two fit all of their models, and one scores.
+    assert (reads["train"].value, reads["test"].value) == (5 * 2000, 300)
+    assert tuples(bayes_cv_job(spark, planted_dir, str(tmp_path), PLANTED, LOW_SUPPORT)) == scores
+    assert (reads["train"].value, reads["test"].value) == (7 * 2000, 300)
+
+
+@pytest.mark.parametrize(("n_rows", "n_folds"), [(0, 2), (1, 2), (600, 3)])
+def test_folds_fitted_together_equal_those_fitted_alone_on_odd_rows(spark, tmp_path, n_rows, n_folds):
+    train = spark.range(0, n_rows, 1, 1).selectExpr(
+        "if(id = 7, NULL, string(id % 550)) AS id_code",
+        "if(id % 50 = 9, NULL, int(id % 5 = 0)) AS target",
+        "if(id % 11 = 3, double('NaN'), sin(id) + int(id % 5 = 0)) AS gappy",
+        "if(id = 4, 1D, NULL) AS lone",
+        "-0D AS constant",
+    )
+    test, features = train.drop("target"), train.columns[2:]
+    alone, together = (CrossValidation(train, test, FoldScheme(n_folds), f"{tmp_path}/{name}") for name in "ab")
+    alone.fit_each(lambda fold, seen, held_out: PosteriorModel.fit(seen, features, LOW_SUPPORT))
+    together.fit_together(lambda seen, n: PosteriorModel.fit(seen, features, LOW_SUPPORT, n), folds_at_once=2)
+    assert tuples(together.scores()) == tuples(alone.scores())
+
+
+def test_a_stop_between_groups_of_folds_keeps_the_finished_ones(spark, planted_dir, tmp_path):
+    tables = read_splits(spark, planted_dir, ["train", "test"], PLANTED).values()
+    stopped, whole = (CrossValidation(*tables, FoldScheme(2, n_repeats=2), f"{tmp_path}/{name}") for name in "ab")
+    group_sizes = []
+
+    def fit(seen, n_folds):
+        group_sizes.append(n_folds)
+        if len(group_sizes) == 2:
+            raise InterruptedError
+        return PosteriorModel.fit(seen, PLANTED, LOW_SUPPORT, n_folds)
+
+    with pytest.raises(InterruptedError):
+        stopped.fit_together(fit, folds_at_once=1)
+    stopped.fit_together(fit)
+    whole.fit_together(fit)
+    assert group_sizes == [1, 1, 3, 4] and tuples(stopped.scores()) == tuples(whole.scores())
+
+
 def test_bayes_job_writes_and_reports_everything(spark, planted_dir, tmp_path, job_log):
     now = datetime(2025, 4, 3, 9, 5)
     filled = bayes_job(spark, planted_dir, str(tmp_path), PLANTED, LOW_SUPPORT, log_every=900, now=now)

out_of_fold: fit and score the folds from shared scans

Symptom: Cross-validation read every training feature twelve times and the scoring table four times.
Evidence: Each fold ran its own scans for moments, band counts and scores: 78 scans in 54 stages and 1,890,002 rows read at 0.01 GB. At 0.08 GB it had read 16,500,016 rows in 95 CPU seconds when it passed 1,500 MB on Spark's driver and was stopped, before any scoring.
Fix: Up to four folds are fitted in the same two passes, keyed by model number, and one pass over each table scores them all. Each fold still commits its own scores, so restarts work as before.
Effect: at 1 GB of input CPU 1506 -> 993 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 2.35 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 4336 -> 2967 s, shuffle 0.90 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 53.55 -> 14.12 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1518 -> 961 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 2.35 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from widescore.columns import FEATURE, LABEL, VALUE, VECTOR
+from widescore.columns import FEATURE, LABEL, MODEL_NO, VALUE, VECTOR
 from widescore.functions.matrices import numpy_column, to_numpy
 from widescore.operators.metrics import metrics_by_position
 from widescore.operators.profile import moments
@@ -53,30 +53,34 @@ class CurveParams:
 DEFAULT_CURVES = CurveParams()
 
 
-def grid_scales(cells: DataFrame) -> DataFrame:
-    """``(feature, mean, std_pop)``: where each feature's grid lies."""
-    return moments(cells).select(FEATURE, "mean", "std_pop")
+def grid_scales(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, feature, mean, std_pop)``: where each feature's grid lies."""
+    return moments(cells, [*by, FEATURE]).select(*by, FEATURE, "mean", "std_pop")
 
 
 def band_counts(
-    cells: DataFrame, scales: DataFrame, params: CurveParams = DEFAULT_CURVES, divisors: Sequence[float] = ()
+    cells: DataFrame,
+    scales: DataFrame,
+    params: CurveParams = DEFAULT_CURVES,
+    divisors: Sequence[float] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """``(c, feature, k, x, mean, std_pop, n_pos, n_neg)``: the labelled cells of each class near each grid point.
+    """``(c, *by, feature, k, x, mean, std_pop, n_pos, n_neg)``: the labelled cells of each class near each grid point.
 
     A value covers a run of consecutive points, so it is not joined to them. Cells are counted by the first point of
     their run and the point after its last; a running sum of those entries and exits gives the count at every point.
     ``divisors`` counts several band widths in the same scan instead of ``params.c`` alone.
     """
-    divisors = divisors or [params.c]
+    divisors, keys = divisors or [params.c], [*by, FEATURE]
     scales = broadcast_if_small(scales)
     position = _grid_position(params, params.centre)
     reaches = [params.points_per_deviation / c for c in divisors]
     entries = [(F.floor(position - reach) + 1).alias(f"_entry{band}") for band, reach in enumerate(reaches)]
     exits = [F.ceil(position + reach).alias(f"_exit{band}") for band, reach in enumerate(reaches)]
     runs = (
-        cells.join(scales, FEATURE)
+        cells.join(scales, keys)
         .where(position.between(-max(reaches), params.points + max(reaches)))
-        .groupBy(FEATURE, *entries, *exits)
+        .groupBy(*keys, *entries, *exits)
         .agg(F.count_if(F.col(LABEL) == 1).alias("n_pos"), F.count_if(F.col(LABEL) == 0).alias("n_neg"))
     )
     steps = [
@@ -84,19 +88,19 @@ def band_counts(
         for band, c in enumerate(divisors)
         for edge, sign in (("_entry", 1), ("_exit", -1))
     ]
-    changes = runs.select(FEATURE, "n_pos", "n_neg", F.inline(F.array(*steps)))
+    changes = runs.select(*keys, "n_pos", "n_neg", F.inline(F.array(*steps)))
     points = (
         scales.withColumn("c", F.explode(F.lit(list(divisors))))
         .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(params.points - 1))))
         .withColumns({name: F.lit(0) for name in ("n_pos", "n_neg", "_sign")})
     )
-    up_to_point = Window.partitionBy("c", FEATURE).orderBy("k")
+    up_to_point = Window.partitionBy("c", *keys).orderBy("k")
     x = F.col("mean") + F.col("std_pop") * (F.col("k") - params.centre) / params.points_per_deviation
     return (
         points.unionByName(changes, allowMissingColumns=True)
         .withColumns({name: F.sum(F.col("_sign") * F.col(name)).over(up_to_point) for name in ("n_pos", "n_neg")})
         .where(F.col("_sign") == 0)
-        .select("c", FEATURE, "k", x.alias("x"), "mean", "std_pop", "n_pos", "n_neg")
+        .select("c", *keys, "k", x.alias("x"), "mean", "std_pop", "n_pos", "n_neg")
     )
 
 
@@ -105,10 +109,15 @@ def with_posteriors(bands: DataFrame, params: CurveParams = DEFAULT_CURVES) -> D
     return bands.withColumns({"p": _posterior(params), "odds": _posterior(params, as_odds=True)})
 
 
-def fit_curves(train: DataFrame, features: Sequence[str], params: CurveParams = DEFAULT_CURVES) -> DataFrame:
-    """The curves of a labelled wide table: its band counts with their posteriors."""
-    cells = to_cells(train, features, [LABEL])
-    return with_posteriors(band_counts(cells, grid_scales(cells), params), params).drop("c")
+def fit_curves(
+    train: DataFrame, features: Sequence[str], params: CurveParams = DEFAULT_CURVES, by: Sequence[str] = ()
+) -> DataFrame:
+    """The curves of a labelled wide table: its band counts with their posteriors.
+
+    ``by`` keeps training sets apart, such as those of folds. Each gets its own grid and curves from the same scans.
+    """
+    cells = to_cells(train, features, [*by, LABEL])
+    return with_posteriors(band_counts(cells, grid_scales(cells, by), params, by=by), params).drop("c")
 
 
 def smooth_curves(curves: DataFrame, passes: int = 50, params: CurveParams = DEFAULT_CURVES) -> DataFrame:
@@ -154,29 +163,54 @@ class PosteriorModel:
 
     The model is ``len(features) * points`` numbers. Tasks index into it row by row, so scoring needs no shuffle and
     no state, and equal rows get exactly equal scores.
+
+    With ``n_models`` it is that many models side by side. Their training rows and curves carry a ``model_no`` from 0,
+    and a row's score is an array with one element per model.
     """
 
-    def __init__(self, curves: pa.Table, features: Sequence[str], params: CurveParams, column: str = "p"):
-        self.features, self.params = features, params
+    def __init__(
+        self,
+        curves: pa.Table,
+        features: Sequence[str],
+        params: CurveParams,
+        column: str = "p",
+        n_models: int | None = None,
+    ):
+        self.features, self.params, self.n_models = features, params, n_models
         feature, k = to_numpy(curves[FEATURE]), to_numpy(curves["k"])
-        self._mean, self._deviation = np.full((2, len(features)), np.nan)
-        self._mean[feature], self._deviation[feature] = to_numpy(curves["mean"]), to_numpy(curves["std_pop"])
+        model_no = to_numpy(curves[MODEL_NO]) if n_models else 0
+        self._mean, self._deviation = np.full((2, n_models or 1, len(features)), np.nan)
+        self._mean[model_no, feature] = to_numpy(curves["mean"])
+        self._deviation[model_no, feature] = to_numpy(curves["std_pop"])
         self._deviation[self._deviation == 0] = np.nan
         # One extra point per feature holds the prior, for cells that have no place on the grid.
-        self._curves = np.full((len(features), params.points + 1), params.prior)
-        self._curves[feature, k] = to_numpy(curves[column])
+        self._curves = np.full((*self._mean.shape, params.points + 1), params.prior)
+        self._curves[model_no, feature, k] = to_numpy(curves[column])
 
     @classmethod
     def from_curves(
-        cls, curves: DataFrame, features: Sequence[str], params: CurveParams = DEFAULT_CURVES, column: str = "p"
+        cls,
+        curves: DataFrame,
+        features: Sequence[str],
+        params: CurveParams = DEFAULT_CURVES,
+        column: str = "p",
+        n_models: int | None = None,
     ) -> "PosteriorModel":
         """The model of a curve table; ``column`` may also be 'odds'."""
-        return cls(curves.select(FEATURE, "k", "mean", "std_pop", column).toArrow(), features, params, column)
+        needed = curves.select(*_model_keys(n_models), FEATURE, "k", "mean", "std_pop", column)
+        return cls(needed.toArrow(), features, params, column, n_models)
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str], params: CurveParams = DEFAULT_CURVES) -> "PosteriorModel":
+    def fit(
+        cls,
+        train: DataFrame,
+        features: Sequence[str],
+        params: CurveParams = DEFAULT_CURVES,
+        n_models: int | None = None,
+    ) -> "PosteriorModel":
         """Fit the model on a labelled wide table."""
-        return cls.from_curves(fit_curves(train, features, params), features, params)
+        curves = fit_curves(train, features, params, _model_keys(n_models))
+        return cls.from_curves(curves, features, params, n_models=n_models)
 
     def posteriors(self, table: DataFrame) -> DataFrame:
         """Replace the features of a wide table by the vector ``posteriors``."""
@@ -189,18 +223,23 @@ class PosteriorModel:
 
     def score_column(self) -> Column:
         """The score of packed rows."""
+        if self.n_models:
+            return numpy_column(self._scores_by_model, "array<double>", VECTOR)
         return numpy_column(self.score_matrix, "double", VECTOR)
 
-    def posterior_matrix(self, rows: np.ndarray) -> np.ndarray:
+    def posterior_matrix(self, rows: np.ndarray, model_no: int = 0) -> np.ndarray:
         """The posterior of every cell of one batch."""
-        params = self.params
-        position = params.points_per_deviation * (rows - self._mean) / self._deviation + (params.centre + 0.5)
+        params, mean, deviation = self.params, self._mean[model_no], self._deviation[model_no]
+        position = params.points_per_deviation * (rows - mean) / deviation + (params.centre + 0.5)
         k = np.fmin(position.clip(0, params.points - 1), params.points).astype(np.intp)
-        return self._curves[np.arange(len(self._curves)), k]
+        return self._curves[model_no][np.arange(len(self.features)), k]
 
-    def score_matrix(self, rows: np.ndarray) -> np.ndarray:
+    def score_matrix(self, rows: np.ndarray, model_no: int = 0) -> np.ndarray:
         """The score of every row of one batch."""
-        return self.params.prior * np.prod(self.posterior_matrix(rows) * (1 / self.params.prior), axis=1)
+        return self.params.prior * np.prod(self.posterior_matrix(rows, model_no) * (1 / self.params.prior), axis=1)
+
+    def _scores_by_model(self, rows: np.ndarray) -> np.ndarray:
+        return np.column_stack([self.score_matrix(rows, model_no) for model_no in range(self.n_models)])
 
 
 def smoothing_search(
@@ -228,6 +267,10 @@ def smoothing_search(
     return aucs.withColumn("_setting", setting[F.col("position")]).select("_setting.*", "auc")
 
 
+def _model_keys(n_models: int | None) -> list[str]:
+    return [MODEL_NO] if n_models else []
+
+
 def _grid_position(params: CurveParams, offset: float) -> Column:
     return F.try_divide(params.points_per_deviation * (F.col(VALUE) - F.col("mean")), F.col("std_pop")) + offset
 

@@ -87,7 +87,7 @@ def bayes_cv_job(
     curves: CurveParams = DEFAULT_CURVES,
     folds: FoldScheme = FOUR_FOLDS,
 ) -> DataFrame:
-    """Cross-validate the posterior-curve model; each fold fits its own grid and curves.
+    """Cross-validate the posterior-curve model; each fold gets its own grid and curves from shared scans.
 
     Writes and returns ``scores``, ``(split, id_code, fold_no, score)``: the held-out score of every training row and
     the mean score of every scoring row.
@@ -95,7 +95,7 @@ def bayes_cv_job(
     tables = read_splits(spark, input_dir, ["train", "test"], features)
     work_dir = work_folder(spark, input_dir, output_dir, tables, "bayes_cv", features, curves, folds)
     validation = CrossValidation(tables["train"], tables["test"], folds, work_dir)
-    validation.fit_each(lambda fold, seen, held_out: PosteriorModel.fit(seen, features, curves))
+    validation.fit_together(lambda seen, n_folds: PosteriorModel.fit(seen, features, curves, n_folds))
     return write_table(out_of_fold_scores(validation.scores()), f"{output_dir}/scores")
 
 
