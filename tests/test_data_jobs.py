@@ -4,16 +4,17 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import PLANTED, csv_lines_in, planted_rows, tuples
+from tests.samples import NAN, PLANTED, count_reads, csv_lines_in, planted_rows, tuples
 from widescore.cli import JOBS, job_arguments, main
 from widescore.columns import FEATURES
 from widescore.models.network_training import CyclicRate, NetworkParams
-from widescore.operators.features import excess_names
+from widescore.operators.features import density_names, excess_names
 from widescore.operators.folds import FoldScheme
-from widescore.operators.reshape import pack
+from widescore.operators.reshape import STRIPE_WIDTH, pack
 from widescore.operators.scores import current_scores
 from widescore.plans import dataset_jobs
 from widescore.plans.boosting_jobs import LABEL_BOOSTING
@@ -68,6 +69,34 @@ def test_gzipped_xlog_files_keep_every_digit_in_half_the_space(spark, planted_di
         assert small.stat().st_size < plain.stat().st_size / 2
 
 
+@pytest.fixture
+def odd_features(tmp_path):
+    """Writes three stripes of features under null and repeated ids, with an empty scoring table, and names them."""
+    columns = {name: [place, place + 1.0, place + 1.0, place + 4.0, NAN] for place, name in enumerate(FEATURES)}
+    columns |= {"var_0": [0.0, -0.0, 0.0, None, 0.0], "var_1": pa.nulls(5, pa.float64())}
+    train = pa.table({"id_code": ["a", "b", "b", None, "c"], "target": np.zeros(5, np.int32), **columns})
+    pq.write_table(train, tmp_path / "train_rows.parquet")
+    pq.write_table(train.drop_columns("target").slice(0, 0), tmp_path / "test_rows.parquet")
+    return FEATURES[: 3 * STRIPE_WIDTH]
+
+
+def test_densities_are_read_in_stripes_only_to_count_the_bins(spark, tmp_path, odd_features, monkeypatch, capsys):
+    reads = count_reads(spark, monkeypatch, "widescore.plans.dataset_jobs")
+    dataset_jobs.density_encode_job(spark, str(tmp_path), f"{tmp_path}/out", odd_features, bins=2).explain()
+    assert reads["train"].value == (1 + 3 + 1) * 5
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
+def test_every_odd_row_keeps_its_densities_in_both_forms(spark, tmp_path, odd_features):
+    cells = dataset_jobs.density_encode_job(spark, str(tmp_path), f"{tmp_path}/out", odd_features, bins=2)
+    rows = [("a", 2.0, 0.375), ("b", 2.0, 0.375), ("b", 2.0, 0.375), ("c", 2.0, None), (None, None, 0.125)]
+    wide = [(id_code, constant, None, *[varied] * (len(odd_features) - 2)) for id_code, constant, varied in rows]
+    long = [("train", row[0], *cell) for row in wide for cell in zip(odd_features, row[1:], strict=True)]
+    assert tuples(cells) == sorted(long, key=repr)
+    train, test = (spark.read.parquet(f"{tmp_path}/out/{split}_density") for split in ("train", "test"))
+    assert tuples(train.select("id_code", *density_names(odd_features))) == wide and test.isEmpty()
+
+
 def test_real_files_are_numbered_line_by_line_across_blocks(spark, data_dir, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "20000")
     lines = pd.read_parquet(f"{data_dir}/csv_lines.parquet").sort_values("line_no")
