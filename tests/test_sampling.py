@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import ODD_IDS
-from tests.samples import column, failing_once, tuples
+from tests.samples import NAN, column, failing_once, shuffled_bytes, tuples
 from widescore.functions.matrices import to_arrow, to_numpy
 from widescore.operators.augment import MAX_BLOCK_ROWS, _column_permuter, augment, mixing_plan, shuffle_in_class
 from widescore.operators.folds import SEVEN_FOLDS_TWICE, FoldScheme, assign_folds, fold_roles, with_folds
@@ -124,6 +124,38 @@ def test_retried_tasks_change_neither_folds_nor_copies(spark):
     assert tuples(failing_once(augment(failing_once(rows)))) == tuples(augment(rows))
 
 
+def packed(spark, values):
+    """The rows of a matrix as packed rows, a tenth of them positive, with a null id, a repeated id and a null label."""
+    ids = [None, *(f"c{number:06d}" for number in range(1, len(values)))]
+    labels = pa.array([None if number == 1 else int(number % 10 == 0) for number in range(len(values))], pa.int32())
+    rows = pa.table({"id_code": ids, "target": labels, "features": values.tolist()})
+    return spark.createDataFrame(pa.concat_tables([rows, rows.slice(2, 1)]))
+
+
+@pytest.mark.parametrize(("n_rows", "odd_share"), [(300, 0.1), (5000, 0), (5000, 0.1), (5000, 1)])
+def test_values_of_any_precision_arrive_unchanged_in_the_same_places(spark, many_pieces, n_rows, odd_share):
+    random = np.random.default_rng(0)
+    odd = [-0.0, NAN, np.inf, -np.inf, 1e308, -5e-324, 1 / 3, 0.00005, 2048.0001, 2.0**24 + 1, np.nextafter(0.1, 1)]
+    shape = (n_rows, 4)
+    values = np.where(random.random(shape) < odd_share, random.choice(odd, shape), random.normal(0, 20, shape).round(4))
+    # A third added to each row's number keeps these tracers in double precision all the way.
+    numbers = np.indices(shape)[0] + 1 / 3
+    traced, moved = (augment(packed(spark, own)).collect() for own in (numbers, values))
+    expected = []
+    for *slot, origins in traced:
+        found = values[np.array(origins, int), range(4)].tolist()
+        expected.append((*slot, [None if slot[0] > 0 and np.isnan(value) else value for value in found]))
+    assert sorted(repr(tuple(row)) for row in moved) == sorted(map(repr, expected))
+
+
+def test_measurements_are_dealt_in_about_half_the_bytes_of_doubles(spark):
+    values = np.random.default_rng(0).normal(0, 20, (3000, 200)).round(4)
+    enlarged, before = augment(packed(spark, values), positive_copies=1), shuffled_bytes(spark)
+    enlarged.write.format("noop").mode("overwrite").save()
+    _, passes = mixing_plan(len(values))
+    assert shuffled_bytes(spark) - before < 0.6 * passes * values.nbytes
+
+
 def test_blocks_stay_bounded_for_a_huge_class():
     assert mixing_plan(60_000_000_000) == (MAX_BLOCK_ROWS, 3)
 
